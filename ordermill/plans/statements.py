@@ -1,7 +1,7 @@
 """The plans' results, stated independently in DuckDB's SQL over the snapshot tables.
 
 ``sql/NAME.sql`` states the plan of that name in the plainest way, with no regard for scale. A line
-``-- uses: a, b`` makes other statements, or the shared ones in ``sql/parts``, available as tables.
+``-- uses: a, b as c`` makes other statements, or the shared ones in ``sql/parts``, available as tables.
 """
 
 import re
@@ -22,11 +22,11 @@ def statement(name: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
-def _with_dependencies(name: str) -> dict[str, str]:
+def _with_dependencies(name: str, alias: str | None = None) -> dict[str, str]:
     own = _FOLDER / f"{name}.sql"
     text = (own if own.is_file() else _FOLDER / "parts" / f"{name}.sql").read_text(encoding="utf-8")
     steps: dict[str, str] = {}
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in line.split(", "):
-            steps |= _with_dependencies(used)
-    return steps | {name: text}
+            steps |= _with_dependencies(*used.split(" as "))
+    return steps | {alias or name: text}
