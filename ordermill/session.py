@@ -1,8 +1,11 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
 import sys
-from collections.abc import Callable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_preferences: Counter = Counter()
+_preferences_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit decides where it runs."""
@@ -23,10 +29,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_unless_configured(spark: SparkSession, key: str, value: str) -> None:
-    """Replace one of Spark's defaults, but never a value that somebody chose."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+@contextmanager
+def preferring(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Replace some of Spark's defaults while any thread is inside such a block. Values that somebody chose stay."""
+    with _preferences_lock:
+        taken = [key for key in settings if _preferences[spark, key] or spark.conf.get(key, None) is None]
+        for key in taken:
+            _preferences[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _preferences_lock:
+            for key in taken:
+                _preferences[spark, key] -= 1
+                if not _preferences[spark, key]:
+                    del _preferences[spark, key]
+                    spark.conf.unset(key)
 
 
 def ship_by_value(module_name: str) -> None:

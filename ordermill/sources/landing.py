@@ -92,7 +92,8 @@ class LandingZone:
         first, last = objects.agg(F.min("modified_micros"), F.max("modified_micros")).first()
         if first is None:
             return self.spark.sql("SELECT '' AS file, 0L AS split, 0L AS position, '' AS line WHERE false")
-        text = self.spark.read.text(f"{self.root}/{folder}", lineSep="\n", recursiveFileLookup=True)
+        with paths.listing(self.spark):
+            text = self.spark.read.text(f"{self.root}/{folder}", lineSep="\n", recursiveFileLookup=True)
         since, until = first // 1_000_000, last // 1_000_000 + 1
         return text.where(
             f"_metadata.file_modification_time >= timestamp_seconds({since})"
@@ -113,7 +114,8 @@ class LandingZone:
         """``object_name``, ``size_bytes`` and ``content_sha256`` of every object, read from the files themselves."""
         objects = self.objects()
         paths.make_folder(self.spark, self.root)
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
+        with paths.listing(self.spark):
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
         digests = files.select(
             self.stored_name(F.col("_metadata.file_path")).alias("stored_name"),
             F.sha2("content", 256).alias("digest"),

@@ -1,7 +1,11 @@
 """Questions about paths, answered by the file systems that Spark itself uses."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import SparkSession
 
+from ordermill.session import preferring, task_slots
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in Hadoop's form."""
@@ -25,3 +29,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
+
+
+def listing(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark lists folders in one wave of tasks, instead of starting a task for every folder."""
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))})

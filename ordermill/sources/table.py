@@ -4,16 +4,18 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import without
 from ordermill.schemas import Schema, ddl
-from ordermill.session import concurrently
+from ordermill.session import concurrently, preferring
 from ordermill.sources import paths
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Few bytes can still make hundreds of partition files, which one task would open one after the other.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ class Table:
         if not self.exists() or (partitions is not None and not partitions):
             return self._no_rows()
         derived = {self.layout.partition: "string"} if self.layout.derived_from else {}
-        rows = self.spark.read.schema(ddl(self.layout.schema | derived)).parquet(self.path)
+        with paths.listing(self.spark):
+            rows = self.spark.read.schema(ddl(self.layout.schema | derived)).parquet(self.path)
         if partitions is not None:
             wanted = ", ".join(f"'{value}'" for value in partitions)
             rows = rows.where(f"string({self.layout.partition}) IN ({wanted})")
@@ -67,23 +70,24 @@ class Table:
         if not paths.exists(self.spark, anchor):
             self._no_rows().drop(self.layout.partition).write.mode("append").parquet(anchor)
         typed = ", ".join(f"CAST({column} AS {self.layout.schema[column]}) AS {column}" for column in columns)
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {typed} FROM parquet.`{self.path}`")
-        return self.spark.table(name)
+        with paths.listing(self.spark):
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {typed} FROM parquet.`{self.path}`")
+            return self.spark.table(name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the existing files alone."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They must not be computed from this table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._write(rows, "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into.
 
         Spark stages the new files and swaps them in partition by partition, so ``rows`` may be read from this table.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(rows, "overwrite", scope="dynamic")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Make ``rows`` the whole content of the given partitions; those without a row end up empty.
@@ -123,15 +127,18 @@ class Table:
         columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.layout.schema.items())
         return self.spark.sql(f"SELECT {columns} WHERE false")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
         layout = self.layout
         checks = {name: f"coalesce({name}, raise_error('{layout.name}: {name} is null'))" for name in layout.required}
-        casts = (f"CAST({checks.get(name, name)} AS {kind}) AS {name}" for name, kind in layout.schema.items())
-        rows = rows.selectExpr(*casts)
-        if layout.partition is None:
-            return (rows.sortWithinPartitions(*layout.cluster) if layout.cluster else rows).write
+        columns = [f"CAST({checks.get(name, name)} AS {kind}) AS {name}" for name, kind in layout.schema.items()]
         if layout.derived_from:
-            rows = rows.withColumn(layout.partition, F.expr(layout.derived_from))
-        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        arranged = rows.hint("rebalance", layout.partition).sortWithinPartitions(layout.partition, *layout.cluster)
-        return arranged.write.partitionBy(layout.partition)
+            columns.append(f"{layout.derived_from} AS {layout.partition}")
+        rows = rows.selectExpr(*columns)
+        partitioning = [layout.partition] if layout.partition else []
+        if partitioning:
+            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
+            rows = rows.hint("rebalance", *partitioning)
+        if order := [*partitioning, *layout.cluster]:
+            rows = rows.sortWithinPartitions(*order)
+        with preferring(self.spark, _MANY_WRITERS):
+            rows.write.option("partitionOverwriteMode", scope).parquet(self.path, mode, partitioning or None)

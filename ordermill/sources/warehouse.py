@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.session import set_unless_configured, task_slots
 from ordermill.sources import paths
 from ordermill.sources.table import Layout, Table
 
@@ -61,8 +60,6 @@ class Warehouse:
         self.daily_revenue = self.table(DAILY_REVENUE)
         self.dim_product = self.table(DIM_PRODUCT)
         self.dim_store = self.table(DIM_STORE)
-        # By default Spark starts one task per partition folder each time a table is opened.
-        set_unless_configured(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(task_slots(spark)))
 
     def table(self, layout: Layout) -> Table:
         """Any table of this warehouse."""

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermill.schemas import Schema, ddl
-from ordermill.session import set_unless_configured
+from ordermill.session import preferring
 from ordermill.sources import paths, scratch
 from ordermill.sources.warehouse import Warehouse
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row may be dropped for being late, so state never expires and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
@@ -25,11 +31,9 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
 
     It looks for input every ``interval``, such as ``"1 minute"``; without one it takes what is there and stops.
     """
-    # No row may be dropped for being late, so state never expires and must not live on the heap.
-    set_unless_configured(warehouse.spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    set_unless_configured(warehouse.spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).trigger(**trigger).start()
+    with preferring(warehouse.spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).trigger(**trigger).start()
 
 
 def per_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
