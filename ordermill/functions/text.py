@@ -13,12 +13,7 @@ WHITE_SPACE = (
 # The punctuation after which a new word starts in title case.
 WORD_DELIMITERS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
-
-def _any_of(characters: str) -> str:
-    return "[" + "".join(f"\\u{ord(character):04x}" for character in characters) + "]"
-
-
-_WORD_BREAK = _any_of(WORD_DELIMITERS + WHITE_SPACE.replace(" ", ""))
+_WORD_BREAK = "[" + "".join(f"\\{mark}" for mark in WORD_DELIMITERS) + r"\p{IsWhite_Space}]"
 
 
 def trim(text: Column | str) -> Column:
@@ -29,13 +24,15 @@ def trim(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise each word, so that ``USB-C chef's`` becomes ``Usb-C Chef's``.
 
-    ``initcap`` starts a word only after a blank, so every other word break is lent one for the duration of the call.
+    ``initcap`` starts a word only after a blank, so in any but the plainest text each word break is lent one for
+    the duration of the call.
     """
-    spaced = F.regexp_replace(text, _WORD_BREAK, "$0 ")
-    return F.regexp_replace(F.initcap(spaced), f"({_WORD_BREAK}) ", "$1")
+    is_plain = F.rlike(text, F.lit(r"\A[a-zA-Z 0-9]*+\z"))
+    spaced = F.initcap(F.regexp_replace(text, _WORD_BREAK, "$0 "))
+    return F.when(is_plain, F.initcap(text)).otherwise(F.regexp_replace(spaced, f"({_WORD_BREAK}) ", "$1"))
 
 
 def fold_spelling(text: Column | str) -> Column:
     """The form shared by all spellings that differ only in case or spacing. Null becomes ``''``."""
-    squeezed = F.regexp_replace(trim(text), _any_of(WHITE_SPACE) + "+", " ")
+    squeezed = F.regexp_replace(trim(text), r"\p{IsWhite_Space}+", " ")
     return F.coalesce(F.lower(squeezed), F.lit(""))

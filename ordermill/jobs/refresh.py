@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.marts import core, incremental
 from ordermill.session import concurrently
+from ordermill.sources import paths
 from ordermill.sources.warehouse import Warehouse
 
 ORDER_VIEW = "fct_orders"
@@ -38,9 +39,15 @@ def update_marts(warehouse: Warehouse, load_dates: Collection[date]) -> None:
     )
 
 
-def publish_order_view(warehouse: Warehouse, name: str = ORDER_VIEW) -> DataFrame:
+def publish_order_view(warehouse: Warehouse, name: str = ORDER_VIEW) -> None:
     """Register the order lines without personal data as a view that shows each change to silver at once."""
-    return warehouse.silver.publish_view(name, core.ORDER_VIEW_COLUMNS)
+    warehouse.silver.publish_view(name, core.ORDER_VIEW_COLUMNS)
+
+
+def order_view(warehouse: Warehouse, name: str = ORDER_VIEW) -> DataFrame:
+    """What the published order view shows now."""
+    with paths.listing(warehouse.spark):
+        return warehouse.spark.table(name)
 
 
 def mart_totals(warehouse: Warehouse) -> DataFrame:
@@ -55,7 +62,7 @@ def mart_totals(warehouse: Warehouse) -> DataFrame:
             "last_sold_date",
         ),
         "dim_store": (warehouse.dim_store.read(), "bigint(NULL)", "total_revenue", "first_order_date", "last_order_date"),
-        ORDER_VIEW: (publish_order_view(warehouse), "quantity", "revenue", "order_date", "order_date"),
+        ORDER_VIEW: (order_view(warehouse), "quantity", "revenue", "order_date", "order_date"),
     }
     totals = (
         rows.selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.sketches import distinct_sketch
 from ordermill.marts.core import FACT_KEY
-from ordermill.operators.joins import fan_out
+from ordermill.operators.partitioning import fan_out
 from ordermill.schemas import MONEY
 from ordermill.sources.table import Layout
 

@@ -59,7 +59,7 @@ def export_arrivals(
 def record_export_alerts(alerts: Table, arrivals: DataFrame) -> DataFrame:
     """Keep one alert record for each late or missing day among ``arrivals``, and return the arrivals."""
     arrivals = materialize(arrivals)
-    alerts.merge(arrivals.where("status <> 'on_time'"), arrivals.select("export_date"))
+    alerts.merge(arrivals, ["export_date"], delete_when="status = 'on_time'")
     return arrivals
 
 

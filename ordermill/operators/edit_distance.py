@@ -12,7 +12,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import fan_out, lookup
+from ordermill.operators.joins import lookup
+from ordermill.operators.partitioning import fan_out
 from ordermill.sources.scratch import materialize
 
 MAX_DISTANCE = 2

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import fan_out, lookup, matching, without
+from ordermill.operators.joins import lookup, matching, without
+from ordermill.operators.partitioning import fan_out
 from ordermill.operators.ranking import first_per_group
 from ordermill.sources.scratch import materialize
 

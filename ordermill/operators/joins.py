@@ -1,11 +1,11 @@
-"""Joins and repartitioning for inputs in which one key may hold a large share of the rows."""
+"""Joins for inputs in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.session import task_slots
+SIEVE_WORDS = 1 << 22
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,10 +31,15 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti")
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over the whole cluster before a step that multiplies them.
+def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with some row of ``keys``, and few others, without shuffling ``rows``.
 
-    Adaptive execution sizes partitions by the bytes that enter a step and would leave such work to a few tasks.
+    This thins out a long history before it is joined to a short batch. The keys are folded into a Bloom filter of
+    at most ``SIEVE_WORDS`` 64-bit words, which bounds the broadcast however many keys there are. Beyond some tens
+    of millions of keys it merely lets more rows through.
     """
-    spark = rows.sparkSession
-    return rows.repartition(max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({digest}, {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {place}) & 63))" for place in (46, 52, 58))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.components import connected_components
-from ordermill.operators.joins import fan_out, lookup, without
+from ordermill.operators.joins import lookup, without
+from ordermill.operators.partitioning import fan_out
 from ordermill.operators.ranking import first_per_group, top_per_group
 from ordermill.sources.scratch import materialize
 

@@ -57,7 +57,9 @@ def revenue_by_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and return the live view of stored silver that hides personal data."""
-    return refresh.publish_order_view(Snapshot(spark, folder).warehouse("silver"))
+    warehouse = Snapshot(spark, folder).warehouse("silver")
+    refresh.publish_order_view(warehouse)
+    return refresh.order_view(warehouse)
 
 
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import among
 from ordermill.functions.text import title_case, trim
-from ordermill.operators.joins import lookup, matching
+from ordermill.operators.joins import lookup, matching, sieve
+from ordermill.operators.partitioning import spread
 from ordermill.operators.ranking import first_per_group, row_numbers
 from ordermill.quality.rules import Policy
 from ordermill.schemas import SOURCE_COLUMNS
@@ -42,7 +43,7 @@ def mark_repeats(raw: DataFrame, policy: Policy, earlier_keys: DataFrame | None
     place = F.struct(*COPY_ORDER)
     repeated = keys.groupBy(*LINE_KEY).agg(F.min(place).alias("first_copy"), F.count("*").alias("copies"))
     first_copies = materialize(repeated.where("copies > 1").drop("copies"))
-    marked = lookup(raw.withColumn("product_key", _product_key(policy)), first_copies, LINE_KEY)
+    marked = lookup(spread(raw).withColumn("product_key", _product_key(policy)), first_copies, LINE_KEY)
     is_repeat = F.col("first_copy").isNotNull() & (F.col("first_copy") != place)
     return marked.withColumn("is_repeat", is_repeat).drop("product_key", "first_copy")
 
@@ -104,7 +105,11 @@ def orders_in_other_loads(raw: DataFrame, silver: DataFrame) -> DataFrame:
     Both sides are reduced to one row per order and date first, so the calendar bounds what one order can join.
     """
     incoming = raw.groupBy("load_date", "order_id").agg(F.count("*").alias("raw_lines"))
-    stored = silver.groupBy(F.col("load_date").alias("other_load"), "order_id").agg(F.count("*").alias("lines"))
+    stored = (
+        sieve(silver, raw.select("order_id"))
+        .groupBy(F.col("load_date").alias("other_load"), "order_id")
+        .agg(F.count("*").alias("lines"))
+    )
     return (
         incoming.join(stored, "order_id")
         .where("other_load <> load_date")

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import fan_out
+from ordermill.operators.joins import sieve
+from ordermill.operators.partitioning import fan_out
 from ordermill.session import ship_by_value
 from ordermill.sources import object_store, paths, scratch
 
@@ -13,10 +14,11 @@ ship_by_value(object_store.__name__)
 
 INCOMING = "incoming"
 ARCHIVE = "archive"
+CSV_GLOB = "*.[cC][sS][vV]"
 
 
 def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def _object_name(stored_name: str) -> Column:
@@ -84,26 +86,29 @@ class LandingZone:
         return scratch.materialize(described)
 
     def lines(self, folder: str, objects: DataFrame) -> DataFrame:
-        """The text lines of at least the given objects below ``folder``, read in parallel splits.
+        """The text lines of at least the given CSV objects below ``folder``, read in parallel splits.
 
-        ``file`` is the file's URL. A line's place in it is given by its ``split`` and, within that, ``position``.
-        Files modified before or after all of ``objects`` are not opened.
+        ``file`` is the object's stored name. A line's place in it is given by its ``split`` and, within that,
+        ``position``. Files modified before or after all of ``objects`` are not opened.
         """
         first, last = objects.agg(F.min("modified_micros"), F.max("modified_micros")).first()
         if first is None:
             return self.spark.sql("SELECT '' AS file, 0L AS split, 0L AS position, '' AS line WHERE false")
         with paths.listing(self.spark):
-            text = self.spark.read.text(f"{self.root}/{folder}", lineSep="\n", recursiveFileLookup=True)
+            text = self.spark.read.text(
+                f"{self.root}/{folder}", lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_GLOB
+            )
         since, until = first // 1_000_000, last // 1_000_000 + 1
-        return text.where(
+        lines = text.where(
             f"_metadata.file_modification_time >= timestamp_seconds({since})"
             f" AND _metadata.file_modification_time <= timestamp_seconds({until})"
-        ).selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
+        ).select(
+            self.stored_name(F.col("_metadata.file_path")).alias("file"),
+            F.expr("_metadata.file_block_start AS split"),
+            F.expr("monotonically_increasing_id() AS position"),
+            F.expr("value AS line"),
         )
+        return sieve(lines, objects.selectExpr("stored_name AS file"))
 
     def stored_name(self, url: Column) -> Column:
         """The path below the landing folder of a file URL that Spark reports."""
@@ -112,17 +117,8 @@ class LandingZone:
 
     def checksums(self) -> DataFrame:
         """``object_name``, ``size_bytes`` and ``content_sha256`` of every object, read from the files themselves."""
-        objects = self.objects()
-        paths.make_folder(self.spark, self.root)
-        with paths.listing(self.spark):
-            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
-        digests = files.select(
-            self.stored_name(F.col("_metadata.file_path")).alias("stored_name"),
-            F.sha2("content", 256).alias("digest"),
-        )
-        return objects.join(digests, "stored_name", "left").selectExpr(
-            "object_name", "size_bytes", "coalesce(digest, sha2('', 256)) AS content_sha256"
-        )
+        objects = fan_out(self.objects().select("object_name", "size_bytes", "stored_name"), "stored_name")
+        return objects.mapInArrow(partial(object_store.add_digests, self.root), object_store.DIGESTS).drop("stored_name")
 
     def move(self, objects: DataFrame, new_name: Column) -> None:
         """Give listed objects a new name. All are copied before any is removed, so a rerun finishes the move."""

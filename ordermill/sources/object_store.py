@@ -3,6 +3,7 @@
 The module is shipped to the executors by value, so they need only PyArrow.
 """
 
+import hashlib
 import posixpath
 import re
 import uuid
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyarrow import compute, fs
 
 LISTING = "stored_name string, is_folder boolean, size_bytes bigint, modified_micros bigint"
+DIGESTS = "object_name string, size_bytes bigint, stored_name string, content_sha256 string"
 
 # Spark skips names that start with a dot or an underscore, and Hadoop refuses colons and empty path segments.
 ESCAPE_CODES = "2E|5F|2F|3A|25"
@@ -54,6 +56,19 @@ def expand_folders(root: str, recursive: bool, batches: Iterable[pa.RecordBatch]
             yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
+def add_digests(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each listed file's SHA-256. Files are read piece by piece, so their size does not matter."""
+    folder = _open(root)
+
+    def digest(name: str) -> str:
+        with folder.open_input_stream(name, compression=None) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    for batch in batches:
+        digests = [digest(name) for name in batch["stored_name"].to_pylist()]
+        yield batch.append_column("content_sha256", pa.array(digests, pa.string()))
+
+
 def put(root: str, objects: Iterable[tuple[str, bytes]]) -> None:
     """Write ``(object name, content)`` pairs."""
     folder = _open(root)

@@ -1,5 +1,6 @@
 """Questions about paths, answered by the file systems that Spark itself uses."""
 
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing_below(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those of the named entries that ``folder`` has."""
+    file_system, location = locate(spark, folder)
+    return [f"{folder}/{name}" for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
+def write_options(path: str) -> dict[str, str]:
+    """Writer options for a qualified path. On a mounted disk they spare each file its checksum side file."""
+    without_side_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    return without_side_files if path.startswith("file:") else {}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = locate(spark, path)

@@ -1,6 +1,6 @@
 """A folder of Parquet files with a declared schema, changed only through Spark's own writer."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,6 +38,11 @@ class Layout:
     cluster: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
 
+    @property
+    def partition_sql(self) -> str | None:
+        """The SQL that gives a row's partition."""
+        return self.derived_from or self.partition
+
 
 class Table:
     """Reads and writes one table. A table that was never written reads as empty."""
@@ -53,26 +58,26 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones. Read again after a write."""
-        if not self.exists() or (partitions is not None and not partitions):
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = self._stored_folders(partitions)
+        if not folders:
             return self._no_rows()
         derived = {self.layout.partition: "string"} if self.layout.derived_from else {}
         with paths.listing(self.spark):
-            rows = self.spark.read.schema(ddl(self.layout.schema | derived)).parquet(self.path)
-        if partitions is not None:
-            wanted = ", ".join(f"'{value}'" for value in partitions)
-            rows = rows.where(f"string({self.layout.partition}) IN ({wanted})")
+            rows = self.spark.read.schema(ddl(self.layout.schema | derived)).option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*self.layout.schema)
 
-    def publish_view(self, name: str, columns: Collection[str]) -> DataFrame:
+    def publish_view(self, name: str, columns: Collection[str]) -> None:
         """Register a session view of some columns. It is kept as SQL text, so every query lists the files anew."""
         # A path in SQL takes its schema from the files, and the table may not have any yet.
-        anchor = f"{self.path}/{self.layout.partition}={NULL_PARTITION}"
-        if not paths.exists(self.spark, anchor):
+        if not self._stored_folders([NULL_PARTITION]):
+            anchor = f"{self.path}/{self.layout.partition}={NULL_PARTITION}"
             self._no_rows().drop(self.layout.partition).write.mode("append").parquet(anchor)
         typed = ", ".join(f"CAST({column} AS {self.layout.schema[column]}) AS {column}" for column in columns)
         with paths.listing(self.spark):
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {typed} FROM parquet.`{self.path}`")
-            return self.spark.table(name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the existing files alone."""
@@ -103,26 +108,35 @@ class Table:
 
     def empty_partitions(self, partitions: Collection) -> None:
         """Overwrite the given partitions with no rows, which a dynamic overwrite cannot express."""
-        folders = (f"{self.path}/{self.layout.partition}={value}" for value in partitions)
-        stored = [folder for folder in folders if paths.exists(self.spark, folder)]
-        if stored:
+        if stored := self._stored_folders(partitions):
             nothing = self._no_rows().drop(self.layout.partition)
             concurrently(self.spark, *(partial(nothing.write.mode("overwrite").parquet, folder) for folder in stored))
 
-    def merge(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace the stored rows that match ``keys`` by ``rows``, rewriting only the partitions of those keys.
+    def merge(self, changes: DataFrame, key: Sequence[str], delete_when: str = "false") -> None:
+        """Insert or update one row for each of ``changes``, rewriting only the partitions they fall into.
 
-        A key without a stored row is an insert and one without a new row is a delete.
+        A change that meets the SQL condition ``delete_when`` removes the row with its key instead. ``changes`` are
+        read several times: materialize anything costly first.
         """
-        partitions = self.partitions_of(keys)
-        kept = without(self.read(partitions), keys)
-        self.replace_partitions(kept.unionByName(rows.selectExpr(*self.layout.schema)), partitions)
+        survivors = changes.groupBy(F.expr(self.layout.partition_sql)).agg(F.expr(f"bool_or(NOT ({delete_when}))"))
+        stays_filled = dict(survivors.collect())
+        if not stays_filled:
+            return
+        kept = without(self.read(stays_filled), changes.select(*key))
+        rows = kept.unionByName(changes.where(f"NOT ({delete_when})").selectExpr(*self.layout.schema))
+        if all(stays_filled.values()):
+            self.overwrite_partitions(rows)
+        else:
+            self.replace_partitions(rows, stays_filled)
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that ``rows`` belong to: days, months or a fixed number of buckets."""
-        values = rows.selectExpr(self.layout.derived_from or self.layout.partition).distinct()
+        values = rows.selectExpr(self.layout.partition_sql).distinct()
         return {value for (value,) in values.collect()}
 
+    def _stored_folders(self, partitions: Collection) -> list[str]:
+        return paths.existing_below(self.spark, self.path, {f"{self.layout.partition}={value}" for value in partitions})
+
     def _no_rows(self) -> DataFrame:
         columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.layout.schema.items())
         return self.spark.sql(f"SELECT {columns} WHERE false")
@@ -140,5 +154,6 @@ class Table:
             rows = rows.hint("rebalance", *partitioning)
         if order := [*partitioning, *layout.cluster]:
             rows = rows.sortWithinPartitions(*order)
-        with preferring(self.spark, _MANY_WRITERS):
-            rows.write.option("partitionOverwriteMode", scope).parquet(self.path, mode, partitioning or None)
+        writer = rows.write.options(partitionOverwriteMode=scope, **paths.write_options(self.path))
+        with preferring(self.spark, _MANY_WRITERS if layout.partition in layout.schema else {}):
+            writer.parquet(self.path, mode, partitioning or None)

@@ -76,7 +76,7 @@ def maintain_daily_revenue(silver: DataFrame, warehouse: Warehouse, interval: st
             F.expr("count_if(NOT is_order) AS unique_customers"),
         )
     )
-    writer = runtime.per_batch(fact, lambda changed, _: warehouse.daily_revenue.merge(changed, changed.select(*FACT_KEY)))
+    writer = runtime.per_batch(fact, lambda changed, _: warehouse.daily_revenue.merge(changed, FACT_KEY))
     return runtime.start(writer.outputMode("update"), warehouse, "daily_revenue", interval)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermill.schemas import Schema, ddl
-from ordermill.session import preferring
+from ordermill.session import preferring, task_slots
 from ordermill.sources import paths, scratch
 from ordermill.sources.warehouse import Warehouse
 
@@ -17,6 +17,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -32,7 +34,8 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
     It looks for input every ``interval``, such as ``"1 minute"``; without one it takes what is there and stops.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with preferring(warehouse.spark, _STATE_ON_DISK):
+    one_store_per_core = {"spark.sql.shuffle.partitions": str(task_slots(warehouse.spark))}
+    with preferring(warehouse.spark, _STATE_ON_DISK | one_store_per_core):
         return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).trigger(**trigger).start()
 
 
