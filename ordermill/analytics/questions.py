@@ -56,16 +56,6 @@ class Question:
     filters: dict[str, str] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class Marts:
-    """All that a question can reach. None of it holds personal data."""
-
-    daily_revenue: DataFrame
-    dim_product: DataFrame
-    dim_store: DataFrame
-    order_lines: DataFrame
-
-
 def understand(text: str, today: date) -> Question:
     """Fill the slots from a question such as ``Top 3 products in state "CA" by units last month``."""
     rest = text
@@ -99,7 +89,7 @@ def understand(text: str, today: date) -> Question:
     return Question(measure, dimension, period, int(count[0]) if count else TOP_N, least, filters)
 
 
-def answer(question: Question, marts: Marts) -> DataFrame:
+def answer(question: Question, marts: core.Marts) -> DataFrame:
     """``answer_rank``, ``subject``, ``measure``, ``value`` and ``value_text``, and the ``mart`` that was read."""
     mart, values = _values(question, marts)
     subject = F.col(question.dimension).cast("string") if question.dimension else F.lit("total")
@@ -116,7 +106,7 @@ def answer(question: Question, marts: Marts) -> DataFrame:
     )
 
 
-def _values(question: Question, marts: Marts) -> tuple[str, DataFrame]:
+def _values(question: Question, marts: core.Marts) -> tuple[str, DataFrame]:
     """The measure per subject from the smallest mart that gives it exactly; distinct counts do not add up."""
     measure, keys = question.measure, [question.dimension] if question.dimension else []
     lifetime = question.period is None and not question.filters

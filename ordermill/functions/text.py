@@ -14,6 +14,7 @@ WHITE_SPACE = (
 WORD_DELIMITERS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
 _WORD_BREAK = "[" + "".join(f"\\{mark}" for mark in WORD_DELIMITERS) + r"\p{IsWhite_Space}]"
+_PLAIN_TITLE = r"\A(?:[A-Z0-9][a-z0-9']*+(?:[ &(),./-]++|\z))*+\z"
 
 
 def trim(text: Column | str) -> Column:
@@ -24,12 +25,12 @@ def trim(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise each word, so that ``USB-C chef's`` becomes ``Usb-C Chef's``.
 
-    ``initcap`` starts a word only after a blank, so in any but the plainest text each word break is lent one for
-    the duration of the call.
+    ``initcap`` starts a word only after a blank, so each word break is lent one for the duration of the call.
+    Plain text that is in title case already, as most is, skips all that.
     """
-    is_plain = F.rlike(text, F.lit(r"\A[a-zA-Z 0-9]*+\z"))
+    is_done = F.rlike(text, F.lit(_PLAIN_TITLE))
     spaced = F.initcap(F.regexp_replace(text, _WORD_BREAK, "$0 "))
-    return F.when(is_plain, F.initcap(text)).otherwise(F.regexp_replace(spaced, f"({_WORD_BREAK}) ", "$1"))
+    return F.when(is_done, text).otherwise(F.regexp_replace(spaced, f"({_WORD_BREAK}) ", "$1"))
 
 
 def fold_spelling(text: Column | str) -> Column:

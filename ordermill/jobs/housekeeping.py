@@ -12,10 +12,11 @@ from ordermill.sources.landing import INCOMING, LandingZone
 from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import Warehouse
 
-INCOMING_RETENTION_DAYS = 7
+RAW_DAYS = 90
+INCOMING_DAYS = 7
 
 
-def expire_raw(warehouse: Warehouse, today: date, retention_days: int = raw_table.RETENTION_DAYS) -> DataFrame:
+def expire_raw(warehouse: Warehouse, today: date, retention_days: int = RAW_DAYS) -> DataFrame:
     """Enforce the raw table's retention and report each load date's age and its rows before and after."""
     raw = warehouse.raw
     before = materialize(
@@ -34,7 +35,7 @@ def expire_raw(warehouse: Warehouse, today: date, retention_days: int = raw_tabl
 
 
 def expire_incoming(
-    landing: LandingZone, runs: DataFrame, now: datetime, retention_days: int = INCOMING_RETENTION_DAYS
+    landing: LandingZone, runs: DataFrame, now: datetime, retention_days: int = INCOMING_DAYS
 ) -> DataFrame:
     """Expire the objects that have waited ``retention_days`` in the incoming folder.
 

@@ -50,6 +50,12 @@ def order_view(warehouse: Warehouse, name: str = ORDER_VIEW) -> DataFrame:
         return warehouse.spark.table(name)
 
 
+def stored_marts(warehouse: Warehouse) -> core.Marts:
+    """The marts as they lie in the warehouse, for questions to read."""
+    tables = (warehouse.daily_revenue, warehouse.dim_product, warehouse.dim_store)
+    return core.Marts(*(table.read() for table in tables), core.order_lines(warehouse.silver.read()))
+
+
 def mart_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, units, revenue and date range of each stored mart. After a refresh all four agree on the last three."""
     marts = {

@@ -1,5 +1,7 @@
 """The star schema: the daily revenue fact, the product and store dimensions, and the order-line view."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,16 @@ FACT_KEY = ("order_date", "store_name", "category")
 ORDER_VIEW_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name not in PERSONAL_COLUMNS)
 
 
+@dataclass(frozen=True)
+class Marts:
+    """All that a business question can reach. None of it holds personal data."""
+
+    daily_revenue: DataFrame
+    dim_product: DataFrame
+    dim_store: DataFrame
+    order_lines: DataFrame
+
+
 def sales_measures() -> list[Column]:
     """Orders, units, revenue and customers of a group of lines. Only units and revenue add up across groups."""
     return [
@@ -65,3 +77,8 @@ def dim_store(silver: DataFrame, *finer: str) -> DataFrame:
 def order_lines(silver: DataFrame) -> DataFrame:
     """Every line, without personal data, flags or audit columns."""
     return silver.selectExpr(*ORDER_VIEW_COLUMNS)
+
+
+def derive_marts(silver: DataFrame) -> Marts:
+    """All four marts, computed from silver when they are read."""
+    return Marts(daily_revenue(silver), dim_product(silver), dim_store(silver), order_lines(silver))

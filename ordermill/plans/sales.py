@@ -186,8 +186,7 @@ def answer_business_question(
     spark: SparkSession, folder: str, asked: Sequence[str] = EVERYDAY_QUESTIONS, today: date = REPORTING_DAY
 ) -> DataFrame:
     """The answers to plain-language questions, one block of rows per ``question``. Nothing is written."""
-    lines = _lines(spark, folder)
-    marts = questions.Marts(core.daily_revenue(lines), core.dim_product(lines), core.dim_store(lines), lines)
+    marts = core.derive_marts(Snapshot(spark, folder).silver)
     answers = (
         questions.answer(questions.understand(text, today), marts).select(F.lit(text).alias("question"), "*")
         for text in asked

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.functions.dates import Period
 from ordermill.session import concurrently, task_slots
-from ordermill.sources import scratch
+from ordermill.sources import paths, scratch
 from ordermill.sources.landing import LandingZone
 from ordermill.sources.warehouse import Warehouse
 
@@ -32,23 +32,31 @@ TABLES = {
 }
 
 
-def _table(name: str) -> property:
+def _table(name: str, in_warehouse: str | None = None) -> property:
     def read(self: "Snapshot") -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        if in_warehouse and not paths.exists(self.spark, path):
+            live = Warehouse(self.spark, self.folder)
+            if live.exists():
+                return getattr(live, in_warehouse).read()
+        return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(path)
 
     return property(read, doc=f"The snapshot's ``{name}`` table.")
 
 
 class Snapshot:
-    """Reads a snapshot, and makes working copies of it in this run's scratch folder. It never changes the snapshot."""
+    """Reads a snapshot, and makes working copies of it in this run's scratch folder. It never changes the snapshot.
+
+    A warehouse folder serves as a snapshot of its ledger, raw, silver and dead letter, so reports run on it too.
+    """
 
     landing_files = _table("landing_files")
     file_events = _table("file_events")
-    ledger = _table("processed_events")
     status_updates = _table("status_updates")
-    raw = _table("orders_raw")
-    silver = _table("orders_silver")
-    dead_letter = _table("orders_dead_letter")
+    ledger = _table("processed_events", "ledger")
+    raw = _table("orders_raw", "raw")
+    silver = _table("orders_silver", "silver")
+    dead_letter = _table("orders_dead_letter", "dead_letter")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -61,6 +61,10 @@ class Warehouse:
         self.dim_product = self.table(DIM_PRODUCT)
         self.dim_store = self.table(DIM_STORE)
 
+    def exists(self) -> bool:
+        """Whether any load has reached this folder."""
+        return bool(paths.existing_below(self.spark, self.root, (LEDGER.name, RAW.name, SILVER.name)))
+
     def table(self, layout: Layout) -> Table:
         """Any table of this warehouse."""
         return Table(self.spark, self.root, layout)
