@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -34,20 +34,16 @@ class Segmentation:
 def segment(rows: DataFrame, k: int, seed: int = 0) -> Segmentation:
     """Cluster rows by their ``profile``, an array of doubles, keeping the best of several starts.
 
-    Equal profiles are trained on once, with their number as weight, so a crowd of copies costs nothing.
+    Equal profiles are trained on once, with their number as weight, so a crowd of copies costs nothing. Up to
+    ``k`` different profiles simply get a segment each.
     """
-    spark = rows.sparkSession
     rows = materialize(rows)
-    features = array_to_vector(F.col("profile"))
-    points = materialize(rows.groupBy("profile").agg(F.count("*").alias("weight"))).withColumn("features", features)
-    if points.isEmpty():
-        assigned = rows.withColumns({"features": features, "segment": F.lit(0)})
+    points = materialize(rows.groupBy("profile").agg(F.count("*").alias("weight")))
+    if points.count() <= k:
+        own_segments = points.selectExpr("profile", "row_number() OVER (ORDER BY profile) - 1 AS segment")
+        assigned = _with_features(rows).join(F.broadcast(own_segments), "profile")
     else:
-        common = {"k": k, "maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "weightCol": "weight", "predictionCol": "segment"}
-        starts = (KMeans(initMode=mode, seed=seed + number, **common) for number, mode in enumerate(STARTS))
-        models = concurrently(spark, *(partial(start.fit, points) for start in starts))
-        best = min(models, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))
-        assigned = best.transform(rows.withColumn("features", features))
+        assigned = _best_model(_with_features(points), k, seed).transform(_with_features(rows))
     segments = materialize(
         assigned.groupBy("segment").agg(
             F.count("*").alias("size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
@@ -58,3 +54,14 @@ def segment(rows: DataFrame, k: int, seed: int = 0) -> Segmentation:
         *rows.columns, "segment", f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square)) AS distance"
     )
     return Segmentation(members, segments)
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("profile")))
+
+
+def _best_model(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    common = {"k": k, "maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "weightCol": "weight", "predictionCol": "segment"}
+    starts = (KMeans(initMode=mode, seed=seed + number, **common) for number, mode in enumerate(STARTS))
+    models = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))

@@ -2,18 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ordermill import schemas
 from ordermill.plans.snapshot import TABLES
+from ordermill.sources.landing import LandingZone
 
 TODAY = date(2026, 12, 3)
 NOON = datetime(2026, 12, 1, 12, tzinfo=UTC)
@@ -44,10 +47,16 @@ def december(day: int) -> date:
     return date(2026, 12, day)
 
 
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given tuples."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def frame(spark: SparkSession, schema: schemas.Schema, rows: list[dict]) -> DataFrame:
     """A DataFrame of the given rows; columns that a row leaves out are null."""
-    values = [tuple(row.get(name) for name in schema) for row in rows]
-    return spark.createDataFrame(spark.sparkContext.parallelize(values, 2), schemas.ddl(schema))
+    return table(spark, schemas.ddl(schema), [tuple(row.get(name) for name in schema) for row in rows])
 
 
 def raw_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -61,7 +70,29 @@ def silver_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     typed = {"order_date": date(2026, 11, 30), "quantity": 2, "dq_flags": []}
     audit = {"source_file": "a.csv", "load_date": december(1), "loaded_at": NOON}
     lines = [GOOD_CELLS | typed | audit | row for row in rows]
-    return frame(spark, schemas.SILVER, [line | {n: Decimal(line[n]) for n in ("unit_price", "revenue")} for line in lines])
+    priced = [line | {name: Decimal(line[name]) for name in ("unit_price", "revenue")} for line in lines]
+    return frame(spark, schemas.SILVER, priced)
+
+
+def event(event_id: str, object_name: str, minute: int = 0, generation: str = "1") -> dict:
+    """A delivery that announces an upload some minutes after noon."""
+    upload = {"bucket_name": "bucket", "generation": generation, "time_created": NOON + timedelta(minutes=minute)}
+    return {"event_id": event_id, "object_name": object_name} | upload
+
+
+def run(pipeline_id: str, file_name: str, status: str = "SUCCESS", **other) -> dict:
+    """A ledger row of a run that started at noon."""
+    identities = {"dedupe_key": f"bucket/incoming/{file_name}/1", "file_name": file_name}
+    progress = {"pipeline_id": pipeline_id, "pipeline_status": status, "processed_at": NOON}
+    return event(f"event-of-{pipeline_id}", f"incoming/{file_name}") | identities | progress | other
+
+
+def upload(landing: LandingZone, contents: dict[str, str]) -> None:
+    landing.upload(table(landing.spark, "object_name string, content string", contents.items()))
+
+
+def object_names(landing: LandingZone) -> list[str]:
+    return [name for (name,) in tuples(landing.objects(), "object_name")]
 
 
 def csv_text(*rows: dict) -> str:
