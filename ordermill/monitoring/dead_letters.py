@@ -9,9 +9,19 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_per_group
 from ordermill.quality.rules import STANDARD, Policy
 from ordermill.schemas import SOURCE_COLUMNS, ddl
+from ordermill.sources import paths
 
 LOOKBACK_DAYS = 7
 
+# The CSV dialect of the feed: quotes are doubled and padding is kept.
+_SOURCE_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def reasons(dead_letter: DataFrame) -> DataFrame:
     """One row per rejected line and ``reason``."""
@@ -26,7 +36,8 @@ def reasons_by_day(dead_letter: DataFrame, today: date, days: int = LOOKBACK_DAY
 
 def top_reasons(dead_letter: DataFrame, today: date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Recent reasons by frequency; equal counts share a rank. The window sees one row per quality rule."""
-    counts = reasons_by_day(dead_letter, today, days).groupBy("reason").agg(F.expr("sum(count_rejected) AS count_rejected"))
+    daily = reasons_by_day(dead_letter, today, days)
+    counts = daily.groupBy("reason").agg(F.expr("sum(count_rejected) AS count_rejected"))
     return counts.withColumn("reason_rank", F.expr("rank() OVER (ORDER BY count_rejected DESC)"))
 
 
@@ -70,15 +81,11 @@ def root_causes(dead_letter: DataFrame, n: int = 5, policy: Policy = STANDARD) -
 
 def export_for_repair(dead_letter: DataFrame, folder: str) -> DataFrame:
     """Write the rejected rows as source-shaped CSV files, by load date, into a new folder; return those rows."""
+    spark = dead_letter.sparkSession
     rows = with_source_fields(dead_letter).select("load_date", "source_file", "failure_reasons", *SOURCE_COLUMNS)
-    rows.select("load_date", *SOURCE_COLUMNS).hint("rebalance", "load_date").write.partitionBy("load_date").csv(
-        folder,
-        header=True,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = rows.select("load_date", *SOURCE_COLUMNS).hint("rebalance", "load_date").write.partitionBy("load_date")
+    with paths.writing_many(spark):
+        writer.options(**_SOURCE_CSV, **paths.write_options(paths.qualified(spark, folder))).csv(folder)
     return rows
 
 

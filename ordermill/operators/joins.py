@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.partitioning import fan_out
+from ordermill.sources.scratch import materialize
+
 SIEVE_WORDS = 1 << 22
+TILE_ROWS = 512
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,3 +47,19 @@ def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {place}) & 63))" for place in (46, 52, 58))
     words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str) -> DataFrame:
+    """The inner join of two sides that both repeat their keys, without leaving a crowded key to one task.
+
+    Such a key can be small in bytes, so that adaptive execution overlooks it, and still hold most of the work. Its
+    ``right`` rows are cut into tiles of about ``TILE_ROWS`` by ``right_id``, and its ``left`` rows visit every tile.
+    """
+    sizes = right.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {TILE_ROWS})) AS _tiles"))
+    crowded = materialize(sizes.where("_tiles > 1"))
+    if not crowded.isEmpty():
+        left = lookup(left, crowded, keys).withColumn("_tile", F.expr("explode(sequence(0, nvl(_tiles, 1) - 1))"))
+        right = lookup(right, crowded, keys).withColumn("_tile", F.expr(f"pmod(hash({right_id}), nvl(_tiles, 1))"))
+        keys = [*keys, "_tile"]
+    # Spark estimates an exploded side at its size before the explosion, and might broadcast it without the hint.
+    return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), list(keys)).drop("_tile", "_tiles")

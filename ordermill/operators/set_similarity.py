@@ -5,86 +5,103 @@ Popular items make the number of such pairs grow with the square of a group, so
 * Members with the same set become one *profile*, named after the smallest of them.
 * Small profiles meet in one bucket per subset. All profiles of one size in a bucket are equally alike, as far as
   that subset goes, so each is linked to the first few only. That loses neither a best match nor a connection.
-* Larger profiles, which are seldom alike, meet on a few of their rarest items and are then compared.
+* Larger profiles, which are seldom alike, meet on a few of their rarest items and are then compared. Where many
+  meet, the comparisons are cut into tiles and spread over the cluster.
 * Profiles too large to hold in an array are compared row by row, among themselves.
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.components import connected_components
-from ordermill.operators.joins import lookup, without
+from ordermill.operators.joins import lookup, tiled_join, without
 from ordermill.operators.partitioning import fan_out
 from ordermill.operators.ranking import first_per_group, top_per_group
-from ordermill.sources.scratch import materialize
+from ordermill.session import concurrently
+from ordermill.sources.scratch import materialize, materialize_all
 
 SMALL_SET = 6
 LARGEST_ARRAY = 128
 # Up to which size of the larger set how many items make a signature. Fewer items mean fewer but coarser signatures.
 SIGNATURE_ITEMS = ((24, 3), (LARGEST_ARRAY, 2))
-# Above this size a look-alike is sought by sketches. Each finds an alike pair with a chance of 9.6% at least.
-SKETCHED_SET = 12
+# Above this size a look-alike is sought by sketches. Each finds an alike pair with a chance of 10% at least.
+SKETCHED_SET = 16
 SKETCHES = 36
 
 _ALIKE = "shared >= 2 AND 3 * shared >= size + other_size"
+_SIZES_FIT = "(other_size < size OR (other_size = size AND other < profile)) AND 2 * other_size >= size"
 _JACCARD = "shared / (size + other_size - shared) AS jaccard"
 _LINK = ("group", "profile", "other", "shared", "size", "other_size")
 
 
+class _Signatures(NamedTuple):
+    """Sets with one ``signature`` per row, in the role of a pair's larger and of its smaller set."""
+
+    larger: DataFrame
+    smaller: DataFrame
+
+
 @dataclass(frozen=True)
 class Profiles:
     """The distinct item sets of each group.
 
     Attributes:
         members: ``group``, ``member``, ``profile`` and the ``size`` of its set.
-        sets: ``group``, ``profile``, ``size``, ``copies`` and ``items`` as numbers, rarest first.
-        oversized: ``group``, ``profile``, ``size`` and one ``item`` per row, for sets beyond ``LARGEST_ARRAY``.
+        shared_sets: ``group``, ``profile`` and ``size`` of the sets that several members have.
+        sets: ``group``, ``profile``, ``size`` and ``items`` as numbers, rarest first, up to ``LARGEST_ARRAY``.
+        big_sets: the same with one ``item`` per row, for sets of more than half of ``LARGEST_ARRAY``.
     """
 
     members: DataFrame
+    shared_sets: DataFrame
     sets: DataFrame
-    oversized: DataFrame
+    big_sets: DataFrame
 
 
 def build_profiles(holdings: DataFrame) -> Profiles:
-    """Profiles from three columns: a group, a member and an item. Repeats do not matter."""
+    """Profiles from three columns: a group, a member and an item. Repeats do not matter.
+
+    Equal sets are recognised by a 128-bit fingerprint, which can be summed up piece by piece for a set of any size.
+    """
     held = materialize(holdings.toDF("group", "member", "name").distinct())
     by_rarity = held.groupBy("name").count().orderBy("count", "name")
-    numbers = materialize(by_rarity.select("name", F.monotonically_increasing_id().alias("item")))
-    numbered = lookup(held, numbers, ["name"]).drop("name")
-    member = ["group", "member"]
-    too_large = materialize(held.groupBy(*member).agg(F.expr("int(count(*)) AS size")).where(f"size > {LARGEST_ARRAY}"))
-    lists = materialize(
-        without(numbered, too_large.select(*member))
-        .groupBy(*member)
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where("size(items) > 1")
+    fingerprint = F.expr("struct(bit_xor(xxhash64(1, name)), bit_xor(xxhash64(2, name))) AS fingerprint")
+    numbers, members = materialize_all(
+        by_rarity.select("name", F.monotonically_increasing_id().alias("item")),
+        held.groupBy("group", "member").agg(F.expr("int(count(*)) AS size"), fingerprint).where("size > 1"),
     )
-    sets = materialize(
-        lists.groupBy("group", "items")
-        .agg(F.min("member").alias("profile"), F.count("*").alias("copies"))
-        .withColumn("size", F.size("items"))
+    same_set = ["group", "size", "fingerprint"]
+    names = materialize(members.groupBy(*same_set).agg(F.min("member").alias("profile"), F.count("*").alias("copies")))
+    contents = lookup(held.withColumnRenamed("member", "profile"), names, ["group", "profile"], "inner")
+    contents = lookup(contents, numbers, ["name"])
+    sets = (
+        contents.where(f"size <= {LARGEST_ARRAY}")
+        .groupBy("group", "profile", "size")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    members = lookup(lists, sets, ["group", "items"]).select(*member, "profile", "size")
+    big = contents.where(f"2 * size > {LARGEST_ARRAY}").select("group", "profile", "size", "item")
     return Profiles(
-        members.unionByName(too_large.withColumn("profile", F.col("member"))),
-        sets,
-        lookup(numbered, too_large, member, "inner").withColumnRenamed("member", "profile"),
+        lookup(members, names, same_set).select("group", "member", "profile", "size"),
+        names.where("copies > 1").select("group", "profile", "size"),
+        *materialize_all(sets, big),
     )
 
 
 def nearest(profiles: Profiles, n: int) -> DataFrame:
     """Each member's ``n`` most alike members, exactly; ties go to the smaller ``match``."""
     best_first = [F.desc("jaccard"), "match"]
-    links = _subset_links(profiles.sets, n + 1).unionByName(_both_ways(_larger_pairs(profiles)))
-    closest = top_per_group(_scored(links), ["group", "profile"], [F.desc("jaccard"), "other"], n, "rank").drop("rank")
+    small, larger = _links(profiles, n + 1, _exact_signatures(profiles.sets))
+    scored = _scored(small.unionByName(_both_ways(larger)))
+    closest = top_per_group(scored, ["group", "profile"], [F.desc("jaccard"), "other"], n, "rank").drop("rank")
+    twins = profiles.shared_sets.selectExpr("group", "profile", "profile AS other", "size AS shared", "1D AS jaccard")
     delegates = top_per_group(profiles.members, ["group", "profile"], ["member"], n + 1, "rank").selectExpr(
         "group", "profile AS other", "member AS match"
     )
-    offers = closest.unionByName(_twins(profiles.sets)).join(delegates, ["group", "other"])
+    offers = closest.unionByName(twins).join(delegates, ["group", "other"])
     shortlists = (
         top_per_group(offers, ["group", "profile"], best_first, n + 1, "rank")
         .groupBy("group", "profile")
@@ -104,14 +121,14 @@ def look_alikes(profiles: Profiles) -> DataFrame:
     Sets beyond ``SKETCHED_SET`` items get a fixed number of min-hash sketches in place of their many signatures.
     Only a pair with such a set can be missed, with a chance below 3%.
     """
-    sets = profiles.sets
-    pairs = [_signature_pairs(sets, SMALL_SET, SKETCHED_SET, 3), _sketch_pairs(sets), _oversized_pairs(profiles)]
-    links = _subset_links(sets, 2).unionByName(_both_ways(reduce(DataFrame.unionByName, pairs)))
+    signatures = [_rare_item_signatures(profiles.sets, SMALL_SET, SKETCHED_SET, 3), _sketches(profiles.sets)]
+    small, larger = _links(profiles, 2, signatures)
+    links = small.unionByName(_both_ways(larger))
     # A subset link may understate what a pair shares, but a profile's best link never does.
     best = first_per_group(links.selectExpr("*", _JACCARD), ["group", "profile"], [F.desc("jaccard"), "other"])
     followers = profiles.members.where("member <> profile")
     seconds = first_per_group(followers, ["group", "profile"], ["member"])
-    unique = without(best, sets.where("copies > 1").select("group", "profile"))
+    unique = without(best, profiles.shared_sets.select("group", "profile"))
     return (
         followers.selectExpr("group", "member", "profile AS match", "bigint(size) AS shared", "1D AS jaccard")
         .union(seconds.selectExpr("group", "profile", "member", "size", "1D"))
@@ -121,12 +138,13 @@ def look_alikes(profiles: Profiles) -> DataFrame:
 
 def communities(profiles: Profiles) -> DataFrame:
     """For each member that is like another: the smallest member and the size of its chain of alike members."""
-    links = _subset_links(profiles.sets, 1).unionByName(_larger_pairs(profiles))
+    links = DataFrame.unionByName(*_links(profiles, 1, _exact_signatures(profiles.sets)))
     # The group's length leads the node name, so that no two groups can produce the same name.
     prefix = "length(group), ':', group"
     components = connected_components(links.selectExpr(f"concat({prefix}, profile)", f"concat({prefix}, other)"))
+    members = profiles.members.withColumn("node", F.expr(f"concat({prefix}, profile)"))
     placed = materialize(
-        lookup(profiles.members.withColumn("node", F.expr(f"concat({prefix}, profile)")), components, ["node"]).selectExpr(
+        lookup(members, components, ["node"]).selectExpr(
             "group", "member", f"coalesce(substr(component, length(concat({prefix})) + 1), profile) AS community"
         )
     )
@@ -134,40 +152,47 @@ def communities(profiles: Profiles) -> DataFrame:
     return lookup(placed, sizes, ["group", "community"], "inner")
 
 
+def _links(profiles: Profiles, leaders: int, signatures: list[_Signatures]) -> tuple[DataFrame, DataFrame]:
+    """The links of small profiles to their ``leaders``, and the alike pairs with a larger one, each at least once."""
+    small, signed, oversized = concurrently(
+        profiles.sets.sparkSession,
+        lambda: materialize(_subset_links(profiles.sets, leaders)),
+        lambda: materialize(_signature_pairs(signatures)),
+        lambda: materialize(_oversized_pairs(profiles.big_sets)),
+    )
+    return small, signed.unionByName(oversized)
+
+
 def _subset_links(sets: DataFrame, leaders: int) -> DataFrame:
     """Link each small profile to the first ``leaders`` profiles of every size that one of its subsets makes alike."""
-    subsets = materialize(
+    # The hash passes over nulls, so a subset has the same fingerprint wherever its items stand in a set.
+    chosen = ", ".join(f"if(getbit(mask, {place}) = 1, items[{place}], NULL)" for place in range(SMALL_SET))
+    bucket = {f"bucket_{half}": F.expr(f"xxhash64({half}, group, {chosen})") for half in (1, 2)}
+    subsets = (
         fan_out(sets.where(F.col("size") <= SMALL_SET), "profile")
         .withColumn("mask", F.expr("explode(sequence(3, shiftleft(1, size) - 1))"))
-        .where("bit_count(mask) >= 2 AND 2 * bit_count(mask) >= size")
-        .selectExpr(
-            "concat(array_join(filter(items, (item, place) -> getbit(mask, place) = 1), ','), ':', group) AS bucket",
-            "group",
-            "profile",
-            "size",
-            "bigint(bit_count(mask)) AS shared",
-        )
+        .withColumn("shared", F.expr("bigint(bit_count(mask))"))
+        .where("shared >= 2 AND 2 * shared >= size")
+        .withColumns(bucket)
     )
-    first = top_per_group(subsets, ["bucket", "size"], ["profile"], leaders, "rank")
-    others = first.selectExpr("bucket", "profile AS other", "size AS other_size")
-    return subsets.join(others, "bucket").where(f"profile <> other AND {_ALIKE}").select(*_LINK)
+    first = top_per_group(subsets.select(*bucket, "size", "profile"), [*bucket, "size"], ["profile"], leaders, "rank")
+    others = first.selectExpr(*bucket, "profile AS other", "size AS other_size")
+    return subsets.join(others.hint("merge"), list(bucket)).where(f"profile <> other AND {_ALIKE}").select(*_LINK)
 
 
-def _larger_pairs(profiles: Profiles) -> DataFrame:
-    """All alike pairs whose larger set is not small, at least once each."""
+def _exact_signatures(sets: DataFrame) -> list[_Signatures]:
     bounds = (SMALL_SET, *(largest for largest, _ in SIGNATURE_ITEMS))
-    tiers = [_signature_pairs(profiles.sets, above, *tier) for above, tier in zip(bounds, SIGNATURE_ITEMS)]
-    return reduce(DataFrame.unionByName, [*tiers, _oversized_pairs(profiles)])
+    return [_rare_item_signatures(sets, above, *tier) for above, tier in zip(bounds, SIGNATURE_ITEMS)]
 
 
-def _signature_pairs(sets: DataFrame, above: int, largest: int, width: int) -> DataFrame:
-    """The alike pairs whose larger set has more than ``above`` and at most ``largest`` items.
+def _rare_item_signatures(sets: DataFrame, above: int, largest: int, width: int) -> _Signatures:
+    """Signatures that bring together every alike pair whose larger set has over ``above`` to ``largest`` items.
 
     If two sets must share ``k`` items, the ``width`` rarest of those are followed by ``k - width`` more in both. So
     it is enough to meet on combinations of ``width`` items that leave out each set's ``k - width`` commonest.
     """
 
-    def signatures(rows: DataFrame, must_share: str) -> DataFrame:
+    def signed(rows: DataFrame, must_share: str) -> DataFrame:
         rows = fan_out(rows, "profile").selectExpr(
             "*", "xxhash64(group) AS signature", f"slice(items, 1, size - int({must_share}) + {width}) AS rest"
         )
@@ -175,46 +200,43 @@ def _signature_pairs(sets: DataFrame, above: int, largest: int, width: int) -> D
             rows = rows.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
                 *sets.columns, "xxhash64(signature, item) AS signature", "slice(rest, place + 2, size) AS rest"
             )
-        return rows
+        return rows.drop("rest")
 
     in_tier = sets.where(f"size <= {largest}")
-    larger = signatures(in_tier.where(f"size > {above}"), "ceil(size / 2)")
-    smaller = signatures(in_tier.where(f"2 * size > {above}"), f"ceil((size + greatest(size, {above + 1})) / 3)")
-    return _compare(larger, smaller)
+    return _Signatures(
+        larger=signed(in_tier.where(f"size > {above}"), "ceil(size / 2)"),
+        smaller=signed(in_tier.where(f"2 * size > {above}"), f"ceil((size + greatest(size, {above + 1})) / 3)"),
+    )
 
 
-def _sketch_pairs(sets: DataFrame) -> DataFrame:
-    """Most alike pairs whose larger set is beyond ``SKETCHED_SET``: they meet on their first three items in a shuffle."""
+def _sketches(sets: DataFrame) -> _Signatures:
+    """Signatures for pairs with a set beyond ``SKETCHED_SET``: the first three items in each of many shuffles."""
     first_three = "slice(sort_array(transform(items, item -> xxhash64(shuffle, item))), 1, 3)"
     sketches = (
         fan_out(sets.where(f"2 * size > {SKETCHED_SET}"), "profile")
         .withColumn("shuffle", F.expr(f"explode(sequence(1, {SKETCHES}))"))
-        .withColumn("signature", F.expr(f"xxhash64(group, {first_three})"))
+        .selectExpr(*sets.columns, f"xxhash64(group, {first_three}) AS signature")
     )
-    return _compare(sketches.where(f"size > {SKETCHED_SET}"), sketches)
+    return _Signatures(larger=sketches.where(f"size > {SKETCHED_SET}"), smaller=sketches)
 
 
-def _compare(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+def _signature_pairs(signatures: list[_Signatures]) -> DataFrame:
+    larger, smaller = (reduce(DataFrame.unionByName, side) for side in zip(*signatures))
     others = smaller.selectExpr("group", "signature", "profile AS other", "size AS other_size", "items AS other_items")
     return (
-        # Spark estimates an exploded side at its size before the explosion, and might broadcast it.
-        larger.join(others.hint("merge"), ["signature", "group"])
-        .where("(other_size < size OR (other_size = size AND other < profile)) AND 2 * other_size >= size")
+        tiled_join(larger, others, ["signature", "group"], "other")
+        .where(_SIZES_FIT)
         .withColumn("shared", F.expr("bigint(size(array_intersect(items, other_items)))"))
         .where(_ALIKE)
         .select(*_LINK)
     )
 
 
-def _oversized_pairs(profiles: Profiles) -> DataFrame:
-    """The alike pairs with a set beyond ``LARGEST_ARRAY``. Only sets of at least half that size can be in one."""
-    big_enough = profiles.sets.where(f"2 * size > {LARGEST_ARRAY}").withColumn("item", F.explode("items"))
-    others = big_enough.select(*profiles.oversized.columns).unionByName(profiles.oversized)
+def _oversized_pairs(big_sets: DataFrame) -> DataFrame:
+    others = big_sets.selectExpr("group", "item", "profile AS other", "size AS other_size")
     return (
-        profiles.oversized.join(
-            others.selectExpr("group", "item", "profile AS other", "size AS other_size").hint("merge"), ["item", "group"]
-        )
-        .where("(other_size < size OR (other_size = size AND other < profile)) AND 2 * other_size >= size")
+        tiled_join(big_sets.where(f"size > {LARGEST_ARRAY}"), others, ["item", "group"], "other")
+        .where(_SIZES_FIT)
         .groupBy("group", "profile", "other", "size", "other_size")
         .agg(F.count("*").alias("shared"))
         .where(_ALIKE)
@@ -223,19 +245,9 @@ def _oversized_pairs(profiles: Profiles) -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(
-        "group",
-        "shared",
-        "stack(2, profile, size, other, other_size, other, other_size, profile, size) AS (profile, size, other, other_size)",
-    )
+    return pairs.union(pairs.select("group", "other", "profile", "shared", "other_size", "size"))
 
 
 def _scored(links: DataFrame) -> DataFrame:
     merged = links.groupBy("group", "profile", "other", "size", "other_size").agg(F.max("shared").alias("shared"))
     return merged.selectExpr("group", "profile", "other", "shared", _JACCARD)
-
-
-def _twins(sets: DataFrame) -> DataFrame:
-    return sets.where("copies > 1").selectExpr(
-        "group", "profile", "profile AS other", "bigint(size) AS shared", "1D AS jaccard"
-    )

@@ -32,18 +32,23 @@ def existing_below(spark: SparkSession, folder: str, names: Iterable[str]) -> li
     return [f"{folder}/{name}" for name in names if file_system.exists(location.suffix(f"/{name}"))]
 
 
-def write_options(path: str) -> dict[str, str]:
-    """Writer options for a qualified path. On a mounted disk they spare each file its checksum side file."""
-    without_side_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-    return without_side_files if path.startswith("file:") else {}
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
+def write_options(path: str) -> dict[str, str]:
+    """Writer options for a qualified path. On a mounted disk they spare each file its checksum side file."""
+    plain_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    return plain_files if path.startswith("file:") else {}
+
+
 def listing(spark: SparkSession) -> AbstractContextManager:
     """A block in which Spark lists folders in one wave of tasks, instead of starting a task for every folder."""
     return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))})
+
+
+def writing_many(spark: SparkSession) -> AbstractContextManager:
+    """A block in which few bytes still get many tasks, because one task would open their files one by one."""
+    return preferring(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})

@@ -1,6 +1,7 @@
 """A folder of Parquet files with a declared schema, changed only through Spark's own writer."""
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,13 +10,11 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import without
 from ordermill.schemas import Schema, ddl
-from ordermill.session import concurrently, preferring
+from ordermill.session import concurrently
 from ordermill.sources import paths
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Few bytes can still make hundreds of partition files, which one task would open one after the other.
-_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 @dataclass(frozen=True)
@@ -65,9 +64,9 @@ class Table:
         if not folders:
             return self._no_rows()
         derived = {self.layout.partition: "string"} if self.layout.derived_from else {}
+        reader = self.spark.read.schema(ddl(self.layout.schema | derived)).option("basePath", self.path)
         with paths.listing(self.spark):
-            rows = self.spark.read.schema(ddl(self.layout.schema | derived)).option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*self.layout.schema)
+            return reader.parquet(*folders).selectExpr(*self.layout.schema)
 
     def publish_view(self, name: str, columns: Collection[str]) -> None:
         """Register a session view of some columns. It is kept as SQL text, so every query lists the files anew."""
@@ -155,5 +154,5 @@ class Table:
         if order := [*partitioning, *layout.cluster]:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.options(partitionOverwriteMode=scope, **paths.write_options(self.path))
-        with preferring(self.spark, _MANY_WRITERS if layout.partition in layout.schema else {}):
+        with paths.writing_many(self.spark) if layout.partition in layout.schema else nullcontext():
             writer.parquet(self.path, mode, partitioning or None)

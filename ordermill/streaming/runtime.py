@@ -35,7 +35,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     one_store_per_core = {"spark.sql.shuffle.partitions": str(task_slots(warehouse.spark))}
-    with preferring(warehouse.spark, _STATE_ON_DISK | one_store_per_core):
+    with preferring(warehouse.spark, _STATE_ON_DISK | one_store_per_core), paths.listing(warehouse.spark):
         return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).trigger(**trigger).start()
 
 

@@ -19,6 +19,14 @@ def test_lookups_match_null_keys(spark):
     assert tuples(joins.without(rows, keys), "n") == [(2,)]
 
 
+def test_a_tiled_join_gives_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 5)
+    rows = [("hot" if n % 3 else f"key {n % 7}", n) for n in range(60)]
+    left, right = (table(spark, f"key string, {side} int", rows) for side in ("a", "b"))
+    expected = sorted((key, a, b) for key, a in rows for other_key, b in rows if key == other_key)
+    assert tuples(joins.tiled_join(left, right, ["key"], "b")) == expected
+
+
 def test_the_sieve_keeps_every_match_and_little_else(spark):
     kept = {n for (n,) in joins.sieve(spark.range(100_000), spark.range(0, 100_000, 100)).collect()}
     assert set(range(0, 100_000, 100)) <= kept
