@@ -1,6 +1,6 @@
 """Answers to plain-language sales questions, read from the marts.
 
-Key words fill the slots of one saved, read-only query: a measure, what to rank, a period and exact filters. The
+Key words pick a saved, read-only query and fill its slots: a measure, what to rank, a period and exact filters. The
 question's text never becomes SQL. A word that fills no slot leads to a question back instead of a guess.
 """
 
@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.analytics import bundles, categories, products, summaries
 from ordermill.analytics.scope import TOP_N, restrict
 from ordermill.functions.dates import Period
 from ordermill.functions.money import usd_text
@@ -34,10 +35,21 @@ MEASURE_WORDS = {
     "revenue": r"revenue|sales|spend|spent",
 }
 FILLER_WORDS = frozenset(
-    "a are best by did do for greatest had has have highest how in is lifetime many me most much of our sell selling "
-    "show sold the top total was we were what which who".split()
+    "a are best by did do for frequently from greatest had has have highest how in is lifetime many me most much of "
+    "our recently s sell selling show sold the top total was we were what which who".split()
 )
 _DAY = r"(\d{4}-\d{2}-\d{2})"
+_UNQUOTED = r'(?=[^"]*(?:"[^"]*"[^"]*)*\Z)'
+
+# The phrases that ask for a report of its own, what its rows are about, and how it follows from lines and today.
+SAVED_REPORTS = (
+    (r"trending", "product_name", products.trending),
+    (r"(?:haven't|have not) sold", "product_name", lambda lines, today: products.stale(core.dim_product(lines), today)),
+    (r"(?:bought|ordered) together", "product_name", lambda lines, _: bundles.frequent_sets(lines)),
+    (r"compare yesterday to last week", "category", summaries.yesterday_against_week_before),
+    (r"margins?", "category", lambda lines, _: categories.margins(lines)),
+    (r'all orders|(?<=" )order', None, lambda lines, _: lines),
+)
 
 
 class UnclearQuestion(ValueError):
@@ -56,6 +68,15 @@ class Question:
     filters: dict[str, str] = field(default_factory=dict)
 
 
+def reply(text: str, today: date, marts: core.Marts) -> DataFrame:
+    """The saved report that a question asks for, or else the total or ranking of :func:`answer`."""
+    for phrase, subject, report in SAVED_REPORTS:
+        rest, found = re.subn(rf"\b(?:{phrase})\b{_UNQUOTED}", " ", text, flags=re.IGNORECASE)
+        if found and (scope := understand(rest, today)).dimension in (None, subject):
+            return report(restrict(marts.order_lines, scope.period, **scope.filters), today)
+    return answer(understand(text, today), marts)
+
+
 def understand(text: str, today: date) -> Question:
     """Fill the slots from a question such as ``Top 3 products in state "CA" by units last month``."""
     rest = text
@@ -69,7 +90,7 @@ def understand(text: str, today: date) -> Question:
     filters = {name: found[1] for name, word in DIMENSION_WORDS.items() if (found := take(rf'(?:{word}) "([^"]*)"'))}
     period = None
     if found := take(rf"(?:between|from) {_DAY} (?:and|to) {_DAY}") or take(rf"on {_DAY}"):
-        period = Period(date.fromisoformat(found[1]), date.fromisoformat(found[found.lastindex]))
+        period = Period(_day(found[1]), _day(found[found.lastindex]))
     elif found := take(r"last (\d+) days"):
         period = Period.days_before(today, int(found[1]))
     elif take("last week"):
@@ -106,13 +127,21 @@ def answer(question: Question, marts: core.Marts) -> DataFrame:
     )
 
 
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise UnclearQuestion(f"Which day do you mean by {text}?") from None
+
+
 def _values(question: Question, marts: core.Marts) -> tuple[str, DataFrame]:
     """The measure per subject from the smallest mart that gives it exactly; distinct counts do not add up."""
     measure, keys = question.measure, [question.dimension] if question.dimension else []
     lifetime = question.period is None and not question.filters
     additive = measure in ("revenue", "units")
     if lifetime and keys == ["product_name"] and additive:
-        return "dim_product", marts.dim_product.selectExpr(*keys, "total_revenue AS revenue", "total_units_sold AS units")
+        totals = marts.dim_product.selectExpr(*keys, "total_revenue AS revenue", "total_units_sold AS units")
+        return "dim_product", totals
     if lifetime and keys == ["store_name"] and measure in ("revenue", "orders"):
         return "dim_store", marts.dim_store.selectExpr(*keys, "total_revenue AS revenue", "total_orders AS orders")
     if additive and {*keys, *question.filters} <= set(core.FACT_KEY):

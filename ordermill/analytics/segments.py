@@ -66,7 +66,8 @@ def by_behaviour(lines: DataFrame, warehouse: Warehouse, today: date, k: int = S
     )
     logs = {name: f"log1p(greatest(double({name}), 0))" for name in BEHAVIOUR}
     moments = ", ".join(
-        f"struct('{name}' AS feature, avg({log}) AS mean, if(min({log}) < max({log}), stddev_pop({log}), 0) AS deviation)"
+        f"""struct('{name}' AS feature, avg({log}) AS mean,
+            if(min({log}) < max({log}), stddev_pop({log}), 0) AS deviation)"""
         for name, log in logs.items()
     )
     scaling = warehouse.table(BEHAVIOUR_SCALING)

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.analytics.scope import total
+from ordermill.analytics.scope import total, with_state
 from ordermill.functions.text import fold_spelling
 from ordermill.operators.components import connected_components
 from ordermill.operators.edit_distance import close_pairs
 from ordermill.operators.joins import lookup
-from ordermill.operators.ranking import top_per_group
+from ordermill.operators.ranking import first_per_group, top_per_group
 from ordermill.sources.scratch import materialize
 
 RARE_BELOW = Fraction("0.001")
@@ -52,8 +52,36 @@ def anomalies(
     )
 
 
+def misspelled_states(silver: DataFrame) -> DataFrame:
+    """The state values of which most lines go to zip areas that are usually written with one other state.
+
+    This also finds swapped letters such as ``AC`` for ``CA``, which the rule on a code's length lets pass. A zip
+    area is the first three digits, so there are a thousand at most; lines without a readable zip do not count.
+    """
+    addressed = with_state(silver).where(F.col("shipping_zip").rlike(r"\A[0-9]{5}"))
+    areas = _lines_by(addressed, F.expr("left(shipping_zip, 3) AS area"), "shipping_state")
+    usual = first_per_group(areas, ["area"], [F.desc("lines"), "shipping_state"])
+    return (
+        areas.join(F.broadcast(usual.selectExpr("area", "shipping_state AS likely_state")), "area")
+        .groupBy("shipping_state", "likely_state")
+        .agg(F.expr("sum(lines) AS lines"), F.expr("sum(revenue) AS revenue"))
+        .groupBy("shipping_state")
+        .agg(
+            F.expr("max_by(likely_state, lines) AS likely_state"),
+            F.expr("sum(lines) AS line_count"),
+            F.expr("sum(revenue) AS revenue"),
+            F.expr("max(lines) / sum(lines) AS agreement"),
+        )
+        .where("likely_state <> shipping_state AND agreement > 0.5")
+    )
+
+
+def _lines_by(lines: DataFrame, *keys: str | Column) -> DataFrame:
+    return lines.groupBy(*keys).agg(F.expr("count(*) AS lines"), F.expr("sum(revenue) AS revenue"))
+
+
 def _product_names(lines: DataFrame) -> DataFrame:
-    return materialize(lines.groupBy("product_name").agg(F.count("*").alias("lines"), F.expr("sum(revenue) AS revenue")))
+    return materialize(_lines_by(lines, "product_name"))
 
 
 def likely_typos(lines: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from ordermill.marts import core
 from ordermill.operators.joins import lookup
 
 
-def day_against_week_before(lines: DataFrame, day: date) -> DataFrame:
-    """Each category's sales on a day beside those on the same weekday a week earlier."""
+def yesterday_against_week_before(lines: DataFrame, today: date) -> DataFrame:
+    """Each category's sales of yesterday beside those of the same weekday a week earlier."""
+    day = today - timedelta(1)
     on_day = F.col("order_date") == day
     return (
         lines.where(among("order_date", [day, day - timedelta(7)]))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
 from ordermill.analytics import questions
-from ordermill.functions.dates import Period
+from ordermill.functions.dates import Period, distinct_dates
 from ordermill.ingest import ledger
 from ordermill.jobs import housekeeping, loader, recovery, refresh, screen
 from ordermill.jobs.loader import Loader
@@ -53,12 +53,14 @@ def load(
 def watch(spark: SparkSession, landing: str, warehouse: str, policy: Policy, interval: str | None = None) -> None:
     """Load files as they land, looking at every interval (such as "1 minute"), or else until none is left."""
     job = Loader(LandingZone(spark, landing), Warehouse(spark, warehouse), policy=policy, incremental_marts=True)
-    files.watch(job, interval).awaitTermination()
+    files.watch(job, interval)
 
 
-def replay(spark: SparkSession, landing: str, warehouse: str, today: date, policy: Policy) -> DataFrame:
+def replay(
+    spark: SparkSession, landing: str, warehouse: str, today: date, policy: Policy, only: Sequence[str] = ()
+) -> DataFrame:
     """Load files that were fixed and uploaded again, although the ledger knows their names."""
-    return recovery.replay_known_files(_loader(spark, landing, warehouse, today, policy))
+    return recovery.replay_known_files(_loader(spark, landing, warehouse, today, policy), only)
 
 
 def resume(spark: SparkSession, landing: str, warehouse: str, today: date, policy: Policy) -> DataFrame:
@@ -72,13 +74,19 @@ def restore(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
 
 
 def screen_date(spark: SparkSession, warehouse: str, load_date: date, today: date, policy: Policy) -> DataFrame:
-    """Screen or replay one load date, replacing its silver and dead-letter rows."""
-    return screen.run_load_date(Warehouse(spark, warehouse), load_date, today, policy)
+    """Screen or replay one load date, replacing its silver and dead-letter rows, and update the marts."""
+    tables = Warehouse(spark, warehouse)
+    counters = screen.run_load_date(tables, load_date, today, policy)
+    refresh.update_marts(tables, [load_date])
+    return counters
 
 
 def backfill(spark: SparkSession, warehouse: str, today: date, policy: Policy, loads: Period = Period()) -> DataFrame:
-    """Screen a range of load dates, by default all, with the outcome of screening them day by day."""
-    return screen.backfill(Warehouse(spark, warehouse), today, loads, policy)
+    """Screen a range of load dates, by default all, as if day by day, and update the marts."""
+    tables = Warehouse(spark, warehouse)
+    counters = screen.backfill(tables, today, loads, policy)
+    refresh.update_marts(tables, distinct_dates(counters))
+    return counters
 
 
 def rebuild(spark: SparkSession, warehouse: str, today: date, policy: Policy) -> DataFrame:
@@ -131,7 +139,7 @@ def check_export(spark: SparkSession, warehouse: str, events: str, today: date)
 
 def ask(spark: SparkSession, warehouse: str, question: str, today: date) -> DataFrame:
     """Answer a plain-language sales question from the stored marts."""
-    return questions.answer(questions.understand(question, today), refresh.stored_marts(Warehouse(spark, warehouse)))
+    return questions.reply(question, today, refresh.stored_marts(Warehouse(spark, warehouse)))
 
 
 COMMANDS = (

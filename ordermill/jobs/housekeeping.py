@@ -19,9 +19,8 @@ INCOMING_DAYS = 7
 def expire_raw(warehouse: Warehouse, today: date, retention_days: int = RAW_DAYS) -> DataFrame:
     """Enforce the raw table's retention and report each load date's age and its rows before and after."""
     raw = warehouse.raw
-    before = materialize(
-        raw.read().groupBy("load_date").agg(F.expr("count(DISTINCT source_file) AS files"), F.count("*").alias("before"))
-    )
+    loads = raw.read().groupBy("load_date")
+    before = materialize(loads.agg(F.expr("count(DISTINCT source_file) AS files"), F.count("*").alias("before")))
     expired = raw_table.expire(raw, today, retention_days)
     after = raw.read().groupBy("load_date").agg(F.count("*").alias("after"))
     return before.join(after, "load_date", "left").select(

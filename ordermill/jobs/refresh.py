@@ -58,27 +58,28 @@ def stored_marts(warehouse: Warehouse) -> core.Marts:
 
 def mart_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, units, revenue and date range of each stored mart. After a refresh all four agree on the last three."""
-    marts = {
-        "fct_daily_revenue": (warehouse.daily_revenue.read(), "units", "revenue", "order_date", "order_date"),
-        "dim_product": (
-            warehouse.dim_product.read(),
-            "total_units_sold",
-            "total_revenue",
-            "first_sold_date",
-            "last_sold_date",
-        ),
-        "dim_store": (warehouse.dim_store.read(), "bigint(NULL)", "total_revenue", "first_order_date", "last_order_date"),
-        ORDER_VIEW: (order_view(warehouse), "quantity", "revenue", "order_date", "order_date"),
-    }
+    fact, products, stores, lines = concurrently(
+        warehouse.spark,
+        warehouse.daily_revenue.read,
+        warehouse.dim_product.read,
+        warehouse.dim_store.read,
+        partial(order_view, warehouse),
+    )
     totals = (
-        rows.selectExpr(
-            f"'{mart}' AS mart",
-            "count(*) AS row_count",
-            f"sum({units}) AS units",
-            f"sum({revenue}) AS revenue",
-            f"min({first}) AS first_date",
-            f"max({last}) AS last_date",
-        )
-        for mart, (rows, units, revenue, first, last) in marts.items()
+        _totals("fct_daily_revenue", fact, "units", "revenue", "order_date", "order_date"),
+        _totals("dim_product", products, "total_units_sold", "total_revenue", "first_sold_date", "last_sold_date"),
+        _totals("dim_store", stores, "bigint(NULL)", "total_revenue", "first_order_date", "last_order_date"),
+        _totals(ORDER_VIEW, lines, "quantity", "revenue", "order_date", "order_date"),
     )
     return reduce(DataFrame.unionByName, totals)
+
+
+def _totals(mart: str, rows: DataFrame, units: str, revenue: str, first: str, last: str) -> DataFrame:
+    return rows.selectExpr(
+        f"'{mart}' AS mart",
+        "count(*) AS row_count",
+        f"sum({units}) AS units",
+        f"sum({revenue}) AS revenue",
+        f"min({first}) AS first_date",
+        f"max({last}) AS last_date",
+    )

@@ -36,12 +36,9 @@ def sales_by_grain(silver: DataFrame) -> DataFrame:
     without another shuffle.
     """
     sales = [F.sum("units").alias("units"), F.sum("amount").alias("amount")]
+    order_and_customer = "stack(2, true, order_id, quantity, revenue, false, customer_id, NULL, NULL)"
     visits = (
-        silver.selectExpr(
-            "order_date",
-            "store_name",
-            "stack(2, true, order_id, quantity, revenue, false, customer_id, NULL, NULL) AS (is_order, id, units, amount)",
-        )
+        silver.selectExpr("order_date", "store_name", f"{order_and_customer} AS (is_order, id, units, amount)")
         .where("is_order OR id IS NOT NULL")
         .groupBy("is_order", "id", "order_date", "store_name")
         .agg(*sales)

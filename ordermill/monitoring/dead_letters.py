@@ -56,7 +56,8 @@ def with_source_fields(dead_letter: DataFrame, fields: tuple[str, ...] = SOURCE_
     parsed = F.from_json("raw_row", schema, {"columnNameOfCorruptRecord": "_unreadable", "allowSingleQuotes": "false"})
     # Behind a generator the JSON is parsed once; as a plain column it would be parsed again for each filter on it.
     rows = dead_letter.withColumn("parsed", F.explode_outer(F.array(parsed)))
-    cells = (f"if(parsed._unreadable IS NULL, parsed.{name}, NULL) AS {name}" for name in fields)
+    readable = r"parsed._unreadable IS NULL AND (endswith(raw_row, '}') OR raw_row RLIKE r'}\s+\z')"
+    cells = (f"if({readable}, parsed.{name}, NULL) AS {name}" for name in fields)
     return rows.selectExpr(*dead_letter.columns, *cells)
 
 

@@ -55,7 +55,9 @@ def reject_rate_trend(silver: DataFrame, dead_letter: DataFrame, days: int = 7)
 
 def flag_counts(silver: DataFrame) -> DataFrame:
     """Per load date and stored flag: the lines that carry it, their revenue and their share of the date's lines."""
-    combinations = silver.groupBy("load_date", "dq_flags").agg(F.count("*").alias("lines"), F.expr("sum(revenue) AS revenue"))
+    combinations = silver.groupBy("load_date", "dq_flags").agg(
+        F.expr("count(*) AS lines"), F.expr("sum(revenue) AS revenue")
+    )
     return (
         combinations.withColumn("all_lines", F.sum("lines").over(Window.partitionBy("load_date")))
         .withColumn("flag", F.explode(F.array_distinct("dq_flags")))

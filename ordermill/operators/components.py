@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         parents = links.groupBy("node").agg(F.min("parent").alias("grandparent"), F.count("*").alias("parents"))
         chained = lookup(links, parents.withColumnRenamed("node", "parent"), ["parent"])
-        unsettled = chained.where("grandparent IS NOT NULL").select("node").union(parents.where("parents > 1").select("node"))
-        if unsettled.isEmpty():
+        in_a_chain = chained.where("grandparent IS NOT NULL").select("node")
+        if in_a_chain.union(parents.where("parents > 1").select("node")).isEmpty():
             roots = links.selectExpr("parent AS node", "parent").distinct()
             return links.unionByName(roots).withColumnRenamed("parent", "component")
         shortened = chained.selectExpr("node", "coalesce(grandparent, parent) AS parent")

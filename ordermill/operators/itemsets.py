@@ -91,7 +91,8 @@ def repeated_pairs(held: DataFrame) -> DataFrame:
 
     largest = first_per_group(large, ["group"], [F.desc("size"), "basket"]).select(*basket)
     tile = F.expr(f"pmod(xxhash64(item), coalesce(size, 0) div {TILE_ITEMS} + 1)")
-    tiles = materialize(_item_lists(lookup(without(held, largest), large, basket).withColumn("tile", tile), [*basket, "tile"]))
+    expanded = lookup(without(held, largest), large, basket)
+    tiles = materialize(_item_lists(expanded.withColumn("tile", tile), [*basket, "tile"]))
     later = tiles.where("tile > 0").selectExpr(*basket, "tile AS later_tile", "items AS later_items")
     across = (
         fan_out(tiles.join(later, basket).where("tile < later_tile"), *basket, "tile", "later_tile")

@@ -52,7 +52,7 @@ def trending_products(spark: SparkSession, folder: str, today: date = REPORTING_
 
 def stale_products(spark: SparkSession, folder: str, today: date = REPORTING_DAY) -> DataFrame:
     """The products that have not sold for more than thirty days."""
-    return products.stale(core.dim_product(_lines(spark, folder)), today)
+    return products.stale(Snapshot(spark, folder).marts.dim_product, today)
 
 
 def top_products_per_category(
@@ -117,7 +117,7 @@ def product_state_mom(
 
 def store_ranking(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
     """The best and the worst stores by lifetime revenue."""
-    return stores.best_and_worst(core.dim_store(_lines(spark, folder)), n)
+    return stores.best_and_worst(Snapshot(spark, folder).marts.dim_store, n)
 
 
 def top_stores_by_day(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
@@ -139,7 +139,7 @@ def store_day_orders(
 
 def day_vs_last_week(spark: SparkSession, folder: str, today: date = REPORTING_DAY) -> DataFrame:
     """Yesterday against the same weekday a week earlier, by category."""
-    return summaries.day_against_week_before(_lines(spark, folder), today - timedelta(1))
+    return summaries.yesterday_against_week_before(_lines(spark, folder), today)
 
 
 def last_month_summary(spark: SparkSession, folder: str, today: date = REPORTING_DAY) -> DataFrame:
@@ -177,6 +177,11 @@ def name_typos(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.likely_typos(_lines(spark, folder))
 
 
+def state_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipping states that are probably misspelled, with the state that their zip codes point to."""
+    return spelling.misspelled_states(Snapshot(spark, folder).silver)
+
+
 def product_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each product name's canonical spelling, and the revenue that its spellings split."""
     return spelling.canonical_names(_lines(spark, folder))
@@ -186,7 +191,7 @@ def answer_business_question(
     spark: SparkSession, folder: str, asked: Sequence[str] = EVERYDAY_QUESTIONS, today: date = REPORTING_DAY
 ) -> DataFrame:
     """The answers to plain-language questions, one block of rows per ``question``. Nothing is written."""
-    marts = core.derive_marts(Snapshot(spark, folder).silver)
+    marts = Snapshot(spark, folder).marts
     answers = (
         questions.answer(questions.understand(text, today), marts).select(F.lit(text).alias("question"), "*")
         for text in asked

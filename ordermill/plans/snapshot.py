@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.functions.dates import Period
+from ordermill.jobs import refresh
+from ordermill.marts import core
 from ordermill.session import concurrently, task_slots
 from ordermill.sources import paths, scratch
 from ordermill.sources.landing import LandingZone
@@ -62,6 +64,12 @@ class Snapshot:
         self.spark = spark
         self.folder = folder
 
+    @property
+    def marts(self) -> core.Marts:
+        """The stored marts of a warehouse. A snapshot has none, so they are derived from its silver."""
+        live = Warehouse(self.spark, self.folder)
+        return refresh.stored_marts(live) if live.daily_revenue.exists() else core.derive_marts(self.silver)
+
     def warehouse(self, *tables: str) -> Warehouse:
         """A new warehouse that starts with copies of the named ones of raw, silver, dead_letter and ledger."""
         warehouse = Warehouse(self.spark, scratch.new_path(self.spark, "warehouse"))

@@ -90,14 +90,9 @@ class Policy:
 
     def broken(self, severity: Severity) -> Column:
         """The codes of the rules of one severity that a typed line breaks; empty, never null, for a clean line."""
-        # Joining short arrays stays in generated code, which filtering one array with a lambda would leave.
-        nothing = F.expr("CAST(array() AS array<string>)")
-        findings = (
-            F.when(F.expr(rule.broken_when), F.array(F.lit(rule.code))).otherwise(nothing)
-            for rule in self.rules
-            if rule.severity == severity
-        )
-        return F.concat(nothing, *findings)
+        graded = (rule for rule in self.rules if rule.severity == severity)
+        findings = F.array(*(F.when(F.expr(rule.broken_when), rule.code) for rule in graded))
+        return F.array_compact(findings.cast("array<string>"))
 
 
 STANDARD = Policy()

@@ -75,7 +75,8 @@ class LandingZone:
         if self.inventory is None:
             files = files.withColumns({"generation": F.lit(None), "time_created": F.lit(None)})
         else:
-            files = files.join(self.inventory.select("object_name", "generation", "time_created"), "object_name", "left")
+            uploads = self.inventory.select("object_name", "generation", "time_created")
+            files = files.join(uploads, "object_name", "left")
         described = files.selectExpr(
             "object_name",
             "coalesce(generation, string(modified_micros)) AS generation",
@@ -119,7 +120,8 @@ class LandingZone:
     def checksums(self) -> DataFrame:
         """``object_name``, ``size_bytes`` and ``content_sha256`` of every object, read from the files themselves."""
         objects = fan_out(self.objects().select("object_name", "size_bytes", "stored_name"), "stored_name")
-        return objects.mapInArrow(partial(object_store.add_digests, self.root), object_store.DIGESTS).drop("stored_name")
+        digests = objects.mapInArrow(partial(object_store.add_digests, self.root), object_store.DIGESTS)
+        return digests.drop("stored_name")
 
     def move(self, objects: DataFrame, new_name: Column) -> None:
         """Give listed objects a new name. All are copied before any is removed, so a rerun finishes the move."""

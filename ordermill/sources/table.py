@@ -12,6 +12,7 @@ from ordermill.operators.joins import without
 from ordermill.schemas import Schema, ddl
 from ordermill.session import concurrently
 from ordermill.sources import paths
+from ordermill.sources.scratch import materialize
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -52,9 +53,13 @@ class Table:
         self.path = f"{root}/{layout.name}"
 
     def exists(self) -> bool:
-        """Whether the table was ever written."""
+        """Whether the table was ever created or written."""
         return paths.exists(self.spark, self.path)
 
+    def create(self) -> None:
+        """Make the table's folder unless it is there. The schema needs no storing: the layout declares it."""
+        paths.make_folder(self.spark, self.path)
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones. Read again after a write."""
         if partitions is None:
@@ -83,8 +88,20 @@ class Table:
         self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. They must not be computed from this table."""
-        self._write(rows, "overwrite")
+        """Make ``rows`` the whole content.
+
+        A partitioned table keeps its old rows until the new files are written, so a failed job does not empty it.
+        """
+        if self.layout.partition and self.exists():
+            rows = materialize(rows.selectExpr(*self.layout.schema))
+            self.replace_partitions(rows, self.partitions_of(rows.unionByName(self.read())))
+        else:
+            self._write(rows, "overwrite")
+
+    def truncate(self) -> None:
+        """Leave the table without rows."""
+        if self.exists():
+            self._write(self._no_rows(), "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into.

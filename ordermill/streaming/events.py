@@ -88,9 +88,8 @@ def alert_on_slow_loads(
     uploads = runtime.first_sightings(events.select("event_id", "time_created")).withColumn(
         "salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))")
     )
-    ended = finished_runs(runs).selectExpr(
-        "pipeline_id", "event_id", "file_name", "processed_at", "updated_at", f"pmod(hash(pipeline_id), {JOIN_SALTS}) AS salt"
-    )
+    salt = f"pmod(hash(pipeline_id), {JOIN_SALTS}) AS salt"
+    ended = finished_runs(runs).selectExpr("pipeline_id", "event_id", "file_name", "processed_at", "updated_at", salt)
     alerts = (
         ended.join(uploads, ["event_id", "salt"])
         .withColumn("queued_seconds", seconds_between("time_created", "processed_at"))

@@ -16,8 +16,14 @@ STREAM = "landing_folder"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch(loader: Loader, interval: str | None = None) -> StreamingQuery:
-    """Take each batch of arriving files through ledger, raw table, screening, marts and archive.
+def watch(loader: Loader, interval: str | None = None) -> None:
+    """Load arriving files, looking every ``interval`` until the stream is stopped, or else until none is left."""
+    with paths.listing(loader.warehouse.spark):
+        start(loader, interval).awaitTermination()
+
+
+def start(loader: Loader, interval: str | None = None) -> StreamingQuery:
+    """Start taking each batch of arriving files through ledger, raw table, screening, marts and archive.
 
     The stream carries only the files' names; their content is read by the loader, in parallel splits.
     """

@@ -55,13 +55,13 @@ def test_text_readers(spark, function):
 
 
 def test_quotients_are_rounded_once(spark):
-    cases = {("0.009999999", 2): Decimal("0.00"), ("0.01", 2): Decimal("0.01"), ("10", 3): Decimal("3.33"), ("1", 0): None}
+    cases = {("0.009999999", 2): 0, ("0.01", 2): Decimal("0.01"), ("10", 3): Decimal("3.33"), ("1", 0): None}
     rows = table(spark, "amount decimal(38,9), n bigint", [(Decimal(amount), n) for amount, n in cases])
     assert [value for (value,) in rows.select(money.rounded_quotient("amount", "n", 2)).collect()] == [*cases.values()]
 
 
 def test_money_and_shares_are_formatted_for_people(spark):
-    amounts = [(Decimal(part), Decimal(whole)) for part, whole in (("1234.495", "1234.495"), ("-3.1", "0"), ("1", "16"))]
+    amounts = [map(Decimal, pair) for pair in (("1234.495", "1234.495"), ("-3.1", "0"), ("1", "16"))]
     rows = table(spark, "part decimal(38,9), whole decimal(38,9)", amounts)
     texts = rows.select(money.usd_text("part"), money.percent_text("part", "whole")).collect()
     assert [tuple(row) for row in texts] == [("$1,234.50", "100.0%"), ("-$3.10", None), ("$1.00", "6.3%")]

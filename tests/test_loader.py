@@ -26,7 +26,8 @@ def test_files_reach_the_marts_once_and_a_fixed_file_can_be_replayed(landing, wa
         (EXPORT, "SUCCESS", december(1), 2, 1, 1, Decimal(10), ARCHIVED),
     ]
     assert object_names(landing) == [ARCHIVED, "incoming/bad.csv"]
-    assert tuples(warehouse.ledger.read(), "file_name", "pipeline_status") == [("bad.csv", "FAILED"), (EXPORT, "SUCCESS")]
+    statuses = dict(tuples(warehouse.ledger.read(), "file_name", "pipeline_status"))
+    assert statuses == {"bad.csv": "FAILED", EXPORT: "SUCCESS"}
     assert set(tuples(refresh.mart_totals(warehouse), "revenue")) == {(10,)}
 
     upload(landing, {f"incoming/{EXPORT}": csv_text({}, {"order_id": "B"})})

@@ -25,6 +25,7 @@ def test_exported_files_give_back_the_rejected_cells(spark, tmp_path):
 
 
 def test_unreadable_json_counts_as_null_and_null_differs_from_empty(spark):
-    rows = rejected(spark, '{"quantity": "x", ', "[]", '{"quantity": null}', '{"quantity": ""}', '{"quantity": " x"}')
+    unreadable = '{"quantity": "x", ', '{"quantity": "x"} and more', "[]", ""
+    rows = rejected(spark, *unreadable, "{}", '{"quantity": null}', '{"quantity": ""}', '{"quantity": " x"}\n')
     causes = tuples(dead_letters.root_causes(rows), "value_rank", "raw_value", "row_count", "share")
-    assert causes == [(1, None, 3, 0.6), (2, "", 1, 0.2), (3, " x", 1, 0.2)]
+    assert causes == [(1, None, 6, 0.75), (2, "", 1, 0.125), (3, " x", 1, 0.125)]

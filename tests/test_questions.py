@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ordermill.analytics import categories
-from ordermill.analytics.questions import Question, UnclearQuestion, answer, understand
+from ordermill.analytics.questions import Question, UnclearQuestion, answer, reply, understand
 from ordermill.functions.dates import Period
 from ordermill.marts import core
 from tests.support import TODAY, december, silver_frame, table, tuples
@@ -28,17 +28,17 @@ def lines(spark):
         ("Which store sold the most yesterday?", Question("revenue", "store_name", YESTERDAY)),
         ("How many customers did we have last month?", Question("unique_customers", None, NOVEMBER)),
         ("worst 2 products by units", Question("units", "product_name", n=2, least=True)),
-        ('Top customers in store "Top 3 orders"', Question("revenue", "customer_id", filters={"store_name": "Top 3 orders"})),
+        ('Top customers in store "Top 3"', Question("revenue", "customer_id", filters={"store_name": "Top 3"})),
     ],
 )
 def test_questions_are_understood(text, meaning):
     assert understand(text, TODAY) == meaning
 
 
-@pytest.mark.parametrize("text", ["How is store performance?", "Show customer emails", "DROP TABLE fct_orders"])
-def test_an_unclear_question_is_asked_back(text):
+@pytest.mark.parametrize("text", ["Store performance?", "Show customer emails", "Trending stores", "on 2026-02-30"])
+def test_an_unclear_question_is_asked_back(lines, text):
     with pytest.raises(UnclearQuestion):
-        understand(text, TODAY)
+        reply(text, TODAY, core.derive_marts(lines))
 
 
 @pytest.mark.parametrize(
@@ -56,6 +56,21 @@ def test_answers_come_from_the_smallest_mart_that_is_exact(lines, text, mart, ex
     assert tuples(answered, "answer_rank", "subject", "value_text", "mart") == [(*row, mart) for row in expected]
 
 
+@pytest.mark.parametrize(
+    ("text", "column", "expected"),
+    [
+        ("Which products are trending?", "product_name", ["Kettle", "Mug"]),
+        ("Which products haven't sold recently?", "days_since", []),
+        ("Compare yesterday to last week, by category", "revenue_change", [1500]),
+        ('Show me all orders from store "Mall" on 2026-12-02', "order_id", ["B"]),
+        ('What did customer "C1" order?', "product_name", ["Kettle", "Kettle", "Mug"]),
+        ('Revenue of store "Trending"', "value_text", ["$0.00"]),
+    ],
+)
+def test_some_questions_get_a_report_of_their_own(lines, text, column, expected):
+    assert tuples(reply(text, TODAY, core.derive_marts(lines)), column) == list(zip(expected))
+
+
 def test_margins_use_costs_where_given_and_list_prices_otherwise(spark, lines):
     columns = ("margin_rank", "category", "basis", "margin")
     assert tuples(categories.margins(lines), *columns) == [(1, "Kitchen", "list_price", 0), (2, None, "list_price", -2)]

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ordermill.sources import paths, scratch
 from ordermill.sources.table import Layout
@@ -28,6 +29,16 @@ def test_merge_inserts_updates_and_deletes_within_the_partitions_it_touches(spar
     assert data_files(f"{stored.path}/day=2026-12-03") == untouched
 
 
+def test_an_overwrite_replaces_everything_or_nothing(spark, warehouse):
+    stored = warehouse.table(STOCK)
+    stored.overwrite(stock(spark, (1, "old", 1), (2, "old", 2)))
+    with pytest.raises(PySparkException):
+        stored.overwrite(stored.read().withColumn("units", F.raise_error("lost").cast("bigint")))
+    assert tuples(stored.read(), "item") == [("old",), ("old",)]
+    stored.overwrite(stock(spark, (2, "new", 3), (3, "new", 4)))
+    assert tuples(stored.read(), "item", "units") == [("new", 3), ("new", 4)]
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="outside"):
         warehouse.table(STOCK).replace_partitions(stock(spark, (2, "stray", 1)), [december(1)])

@@ -93,10 +93,10 @@ def test_a_slow_load_is_reported_once_whichever_side_comes_first(spark, warehous
 def test_the_watcher_lets_an_invalid_file_block_its_name_and_goes_on(landing, warehouse, run_twice):
     job = Loader(landing, warehouse, TODAY, incremental_marts=True)
     upload(landing, {"incoming/orders_20261201.csv": csv_text({}), "incoming/extra.csv": ""})
-    run_twice(lambda: files.watch(job))
+    run_twice(lambda: files.start(job))
     later = {"incoming/eu/extra.csv": csv_text({"order_id": "X"})}
     upload(landing, later | {"incoming/orders_20261202.csv": csv_text({}, {"order_id": "B"})})
-    files.watch(job).awaitTermination()
+    files.watch(job)
     assert tuples(warehouse.silver.read(), "order_id", "load_date") == [("A", december(1)), ("B", december(2))]
     assert tuples(warehouse.dead_letter.read(), "failure_reasons") == [([SEEN_PREVIOUSLY],)]
     assert tuples(warehouse.ledger.read(), "pipeline_status") == [("FAILED",), ("SUCCESS",), ("SUCCESS",)]
