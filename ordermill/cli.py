@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
@@ -84,22 +85,27 @@ def _policy(options: argparse.Namespace) -> Policy:
     return replace(STANDARD.regraded(severities), duplicate_key=options.duplicate_key)
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one sub-command and print or store its result. Returns the exit status."""
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(ordermill.__name__).setLevel(logging.INFO)
+def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     wanted = inspect.signature(options.function).parameters
     values = {name: value for name, value in vars(options).items() if name in wanted}
     if "policy" in wanted:
         values["policy"] = _policy(options)
-    try:
-        result = options.function(spark or build_session(), **values)
-    except UnclearQuestion as question:
-        print(question, file=sys.stderr)
-        return 2
+    result = options.function(spark, **values)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
         result.show(options.show, truncate=False)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one sub-command, in a session of its own unless one is given, and return the exit status."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(ordermill.__name__).setLevel(logging.INFO)
+    try:
+        with nullcontext(spark) if spark else build_session() as session:
+            _execute(session, options)
+    except UnclearQuestion as question:
+        print(question, file=sys.stderr)
+        return 2
     return 0

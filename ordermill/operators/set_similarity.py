@@ -25,12 +25,12 @@ from ordermill.session import concurrently
 from ordermill.sources.scratch import materialize, materialize_all
 
 SMALL_SET = 6
+MEDIUM_SET = 24
 LARGEST_ARRAY = 128
-# Up to which size of the larger set how many items make a signature. Fewer items mean fewer but coarser signatures.
-SIGNATURE_ITEMS = ((24, 3), (LARGEST_ARRAY, 2))
-# Above this size a look-alike is sought by sketches. Each finds an alike pair with a chance of 10% at least.
-SKETCHED_SET = 16
-SKETCHES = 36
+# Beyond this many sets, chance meetings on two items cost more than the further signatures that a third one takes.
+FEW_SETS = 2_000_000
+# Each sketch finds an alike pair with a set beyond MEDIUM_SET with a chance of 11% at least.
+SKETCHES = 32
 
 _ALIKE = "shared >= 2 AND 3 * shared >= size + other_size"
 _SIZES_FIT = "(other_size < size OR (other_size = size AND other < profile)) AND 2 * other_size >= size"
@@ -94,7 +94,7 @@ def build_profiles(holdings: DataFrame) -> Profiles:
 def nearest(profiles: Profiles, n: int) -> DataFrame:
     """Each member's ``n`` most alike members, exactly; ties go to the smaller ``match``."""
     best_first = [F.desc("jaccard"), "match"]
-    small, larger = _links(profiles, n + 1, _exact_signatures(profiles.sets))
+    small, larger = _links(profiles, n + 1, _large_set_signatures(profiles.sets))
     scored = _scored(small.unionByName(_both_ways(larger)))
     closest = top_per_group(scored, ["group", "profile"], [F.desc("jaccard"), "other"], n, "rank").drop("rank")
     twins = profiles.shared_sets.selectExpr("group", "profile", "profile AS other", "size AS shared", "1D AS jaccard")
@@ -118,11 +118,10 @@ def nearest(profiles: Profiles, n: int) -> DataFrame:
 def look_alikes(profiles: Profiles) -> DataFrame:
     """One alike member for nearly every member that has one. No match is false.
 
-    Sets beyond ``SKETCHED_SET`` items get a fixed number of min-hash sketches in place of their many signatures.
+    Sets beyond ``MEDIUM_SET`` items get a fixed number of min-hash sketches in place of their many signatures.
     Only a pair with such a set can be missed, with a chance below 3%.
     """
-    signatures = [_rare_item_signatures(profiles.sets, SMALL_SET, SKETCHED_SET, 3), _sketches(profiles.sets)]
-    small, larger = _links(profiles, 2, signatures)
+    small, larger = _links(profiles, 2, _sketches(profiles.sets))
     links = small.unionByName(_both_ways(larger))
     # A subset link may understate what a pair shares, but a profile's best link never does.
     best = first_per_group(links.selectExpr("*", _JACCARD), ["group", "profile"], [F.desc("jaccard"), "other"])
@@ -138,7 +137,7 @@ def look_alikes(profiles: Profiles) -> DataFrame:
 
 def communities(profiles: Profiles) -> DataFrame:
     """For each member that is like another: the smallest member and the size of its chain of alike members."""
-    links = DataFrame.unionByName(*_links(profiles, 1, _exact_signatures(profiles.sets)))
+    links = DataFrame.unionByName(*_links(profiles, 1, _large_set_signatures(profiles.sets)))
     # The group's length leads the node name, so that no two groups can produce the same name.
     prefix = "length(group), ':', group"
     components = connected_components(links.selectExpr(f"concat({prefix}, profile)", f"concat({prefix}, other)"))
@@ -152,8 +151,10 @@ def communities(profiles: Profiles) -> DataFrame:
     return lookup(placed, sizes, ["group", "community"], "inner")
 
 
-def _links(profiles: Profiles, leaders: int, signatures: list[_Signatures]) -> tuple[DataFrame, DataFrame]:
+def _links(profiles: Profiles, leaders: int, large: _Signatures) -> tuple[DataFrame, DataFrame]:
     """The links of small profiles to their ``leaders``, and the alike pairs with a larger one, each at least once."""
+    width = 2 if profiles.sets.count() <= FEW_SETS else 3
+    signatures = [_rare_item_signatures(profiles.sets, SMALL_SET, MEDIUM_SET, width), large]
     small, signed, oversized = concurrently(
         profiles.sets.sparkSession,
         lambda: materialize(_subset_links(profiles.sets, leaders)),
@@ -180,9 +181,8 @@ def _subset_links(sets: DataFrame, leaders: int) -> DataFrame:
     return subsets.join(others.hint("merge"), list(bucket)).where(f"profile <> other AND {_ALIKE}").select(*_LINK)
 
 
-def _exact_signatures(sets: DataFrame) -> list[_Signatures]:
-    bounds = (SMALL_SET, *(largest for largest, _ in SIGNATURE_ITEMS))
-    return [_rare_item_signatures(sets, above, *tier) for above, tier in zip(bounds, SIGNATURE_ITEMS)]
+def _large_set_signatures(sets: DataFrame) -> _Signatures:
+    return _rare_item_signatures(sets, MEDIUM_SET, LARGEST_ARRAY, 2)
 
 
 def _rare_item_signatures(sets: DataFrame, above: int, largest: int, width: int) -> _Signatures:
@@ -210,14 +210,14 @@ def _rare_item_signatures(sets: DataFrame, above: int, largest: int, width: int)
 
 
 def _sketches(sets: DataFrame) -> _Signatures:
-    """Signatures for pairs with a set beyond ``SKETCHED_SET``: the first three items in each of many shuffles."""
+    """Signatures for pairs with a set beyond ``MEDIUM_SET``: the first three items in each of many shuffles."""
     first_three = "slice(sort_array(transform(items, item -> xxhash64(shuffle, item))), 1, 3)"
     sketches = (
-        fan_out(sets.where(f"2 * size > {SKETCHED_SET}"), "profile")
+        fan_out(sets.where(f"2 * size > {MEDIUM_SET}"), "profile")
         .withColumn("shuffle", F.expr(f"explode(sequence(1, {SKETCHES}))"))
         .selectExpr(*sets.columns, f"xxhash64(group, {first_three}) AS signature")
     )
-    return _Signatures(larger=sketches.where(f"size > {SKETCHED_SET}"), smaller=sketches)
+    return _Signatures(larger=sketches.where(f"size > {MEDIUM_SET}"), smaller=sketches)
 
 
 def _signature_pairs(signatures: list[_Signatures]) -> DataFrame:

@@ -7,7 +7,7 @@ WITH against_history AS (
           AND (h.load_date > t.load_date OR h.load_date NOT IN (SELECT load_date FROM screened_dates))
     ) AS held
     FROM tagged t
-), judged AS (
+), decided AS (
     SELECT *, held OR EXISTS (
         SELECT 1 FROM against_history e
         WHERE e.order_id = t.order_id AND e.load_date < t.load_date AND len(e.own_reasons) = 0 AND NOT e.held
@@ -16,4 +16,4 @@ WITH against_history AS (
 )
 SELECT *, if(seen, list_append(own_reasons, 'duplicate_order_id_seen_previously'), own_reasons) AS failure_reasons,
        len(own_reasons) = 0 AND NOT seen AS is_accepted
-FROM judged
+FROM decided

@@ -39,7 +39,7 @@ def mark_repeats(raw: DataFrame, policy: Policy, earlier_keys: DataFrame | None
     """
     keys = line_keys(raw, policy)
     if earlier_keys is not None:
-        keys = keys.unionByName(earlier_keys)
+        keys = keys.unionByName(sieve(earlier_keys, keys.select(*LINE_KEY)))
     place = F.struct(*COPY_ORDER)
     repeated = keys.groupBy(*LINE_KEY).agg(F.min(place).alias("first_copy"), F.count("*").alias("copies"))
     first_copies = materialize(repeated.where("copies > 1").drop("copies"))

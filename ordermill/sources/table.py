@@ -1,7 +1,6 @@
 """A folder of Parquet files with a declared schema, changed only through Spark's own writer."""
 
 from collections.abc import Collection, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -171,5 +170,5 @@ class Table:
         if order := [*partitioning, *layout.cluster]:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.options(partitionOverwriteMode=scope, **paths.write_options(self.path))
-        with paths.writing_many(self.spark) if layout.partition in layout.schema else nullcontext():
+        with paths.writing_many(self.spark):
             writer.parquet(self.path, mode, partitioning or None)

@@ -1,5 +1,6 @@
 """Streams over order lines: screening, the daily fact and the rejection monitor."""
 
+import itertools
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,18 +32,22 @@ def screen(
 ) -> StreamingQuery:
     """Split raw lines, arriving in load order, into silver and dead letter. A batch may end anywhere.
 
-    Each line is judged once. The stream's memory is in tables: ``SEEN_LINES`` for copies within a load date, and
+    Each line is screened once. The stream's memory is in tables: ``SEEN_LINES`` for copies within a load date, and
     silver itself for orders accepted before.
     """
     seen_lines = warehouse.table(SEEN_LINES)
+    batches_since_start = itertools.count()
 
     def split(batch: DataFrame, _batch_id: int) -> None:
+        may_be_repeat = next(batches_since_start) == 0
         load_dates = distinct_dates(batch)
         if not load_dates:
             return
 
         def append_missing(table: Table, rows: DataFrame) -> None:
-            table.append(without(rows, table.read(load_dates).select("source_file", "row_ordinal")))
+            if may_be_repeat:
+                rows = without(rows, table.read(load_dates).select("source_file", "row_ordinal"))
+            table.append(rows)
 
         # Silver rows of later dates can only be this batch's own, from an attempt that was stopped.
         history = warehouse.silver.read().where(F.col("load_date") <= load_dates[0])

@@ -23,9 +23,9 @@ _STATE_ON_DISK = {
 
 
 def read_feed(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream with a declared schema."""
+    """The Parquet files that appear anywhere below a folder, as a stream with a declared schema."""
     paths.make_folder(spark, folder)
-    return spark.readStream.schema(ddl(schema)).parquet(folder)
+    return spark.readStream.schema(ddl(schema)).parquet(folder, recursiveFileLookup=True)
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from ordermill.analytics import customers, segments
+from ordermill.operators import joins, set_similarity
 from tests.brute_force import best_k_means_cost, distances, smallest_linked
 from tests.support import TODAY, silver_frame, table, tuples
 
@@ -45,7 +46,11 @@ def alike(product_sets) -> dict[tuple[str, str], dict[str, tuple[int, float]]]:
     return dict(found)
 
 
-def test_the_most_similar_customers_are_exact(purchases, alike):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_the_most_similar_customers_are_exact(purchases, alike, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(set_similarity, "FEW_SETS", 0)
+        monkeypatch.setattr(joins, "TILE_ROWS", 3)
     expected = [
         (*buyer, rank, other, *matches[other])
         for buyer, matches in alike.items()
