@@ -68,9 +68,9 @@ def resume(spark: SparkSession, landing: str, warehouse: str, today: date, polic
     return recovery.resume_unfinished(_loader(spark, landing, warehouse, today, policy))
 
 
-def restore(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+def restore(spark: SparkSession, landing: str, warehouse: str, loads: Period = Period()) -> DataFrame:
     """Reload archived files whose raw rows have expired or been lost."""
-    return recovery.restore_from_archive(LandingZone(spark, landing), Warehouse(spark, warehouse))
+    return recovery.restore_from_archive(LandingZone(spark, landing), Warehouse(spark, warehouse), loads)
 
 
 def screen_date(spark: SparkSession, warehouse: str, load_date: date, today: date, policy: Policy) -> DataFrame:

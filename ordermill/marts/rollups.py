@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.sketches import distinct_sketch
 from ordermill.marts.core import FACT_KEY
-from ordermill.operators.partitioning import fan_out
 from ordermill.schemas import MONEY
 from ordermill.sources.table import Layout
 
@@ -32,30 +31,34 @@ def sales_by_grain(silver: DataFrame) -> DataFrame:
     """Exact sales per day, week and month, for each store and for all stores (null ``store_name``).
 
     Grouping sets with two distinct counts would shuffle every line eighteen times. Here each order and each
-    customer is reduced to its days and stores and brought to one task, where all six groupings are made distinct
-    without another shuffle.
+    customer is reduced to its set of days, which the calendar bounds, and counts once in every period of those days.
     """
-    sales = [F.sum("units").alias("units"), F.sum("amount").alias("amount")]
-    order_and_customer = "stack(2, true, order_id, quantity, revenue, false, customer_id, NULL, NULL)"
-    visits = (
-        silver.selectExpr("order_date", "store_name", f"{order_and_customer} AS (is_order, id, units, amount)")
-        .where("is_order OR id IS NOT NULL")
-        .groupBy("is_order", "id", "order_date", "store_name")
-        .agg(*sales)
+    days = (
+        silver.selectExpr("order_date", "store_name", "stack(2, true, order_id, false, customer_id) AS (is_order, id)")
+        .where("id IS NOT NULL")
+        .withColumn("store_name", F.expr(_STORE_AND_ALL))
+        .groupBy("id", "is_order", "store_name")
+        .agg(F.collect_set("order_date").alias("days"))
+    )
+    sales = (
+        silver.groupBy("order_date", "store_name")
+        .agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+        .withColumn("store_name", F.expr(_STORE_AND_ALL))
+        .withColumn("days", F.array("order_date"))
     )
-    periods = """stack(3, 'day', order_date, 'week', trunc(order_date, 'week'), 'month', trunc(order_date, 'month'))
-        AS (grain, period_start)"""
+    periods = """stack(3,
+        'day', days,
+        'week', array_distinct(transform(days, day -> trunc(day, 'week'))),
+        'month', array_distinct(transform(days, day -> trunc(day, 'month')))) AS (grain, starts)"""
     return (
-        fan_out(visits, "id")
+        days.unionByName(sales, allowMissingColumns=True)
         .selectExpr("*", periods)
-        .withColumn("store_name", F.expr(_STORE_AND_ALL))
-        .groupBy("is_order", "id", "grain", "period_start", "store_name")
-        .agg(*sales)
+        .withColumn("period_start", F.explode_outer("starts"))
         .groupBy("grain", "period_start", "store_name")
         .agg(
             F.expr("count_if(is_order) AS orders"),
             F.expr("sum(units) AS units"),
-            F.expr("sum(amount) AS revenue"),
+            F.expr("sum(revenue) AS revenue"),
             F.expr("count_if(NOT is_order) AS unique_customers"),
         )
     )

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_per_group
 from ordermill.quality.rules import STANDARD, Policy
 from ordermill.schemas import SOURCE_COLUMNS, ddl

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import MICROS_PER_SECOND, Period, micros_between, seconds_between, utc_date
 from ordermill.ingest import ledger, routing
+from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import row_numbers
 from ordermill.sources.landing import INCOMING
 from ordermill.sources.scratch import materialize
@@ -91,6 +92,22 @@ def run_health(runs: DataFrame, now: datetime) -> DataFrame:
     return outcomes.withColumns(rates).join(daily_percentiles(timings, "run_date"), "run_date", "left")
 
 
+def ingestion_latency(events: DataFrame, runs: DataFrame, target_seconds: int = INGESTION_TARGET_SECONDS) -> DataFrame:
+    """Per UTC day of upload: how long files took from landing to loaded, and the share that beat the target."""
+    uploads = events.select("event_id", "time_created").distinct()
+    timings = materialize(
+        lookup(finished_runs(runs), uploads, ["event_id"], "inner").select(
+            utc_date("time_created").alias("upload_date"),
+            seconds_between("time_created", "updated_at").alias("seconds"),
+        )
+    )
+    days = timings.groupBy("upload_date").agg(
+        F.expr("count(*) AS loads"), F.count_if(F.col("seconds") < target_seconds).alias("within_target")
+    )
+    on_target = days.withColumn("target_share", F.expr("within_target / loads"))
+    return on_target.join(daily_percentiles(timings, "upload_date"), "upload_date")
+
+
 def finished_runs(runs: DataFrame) -> DataFrame:
     """The successful runs whose end is known."""
     return runs.where(ledger.has_succeeded() & F.col("updated_at").isNotNull())

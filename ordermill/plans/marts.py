@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import distinct_dates
 from ordermill.jobs import refresh
 from ordermill.marts import core, history, incremental, rollups
+from ordermill.operators.partitioning import spread
 from ordermill.plans.snapshot import Snapshot
 from ordermill.sources.scratch import materialize
 from ordermill.sources.table import Layout
@@ -52,7 +53,7 @@ def customer_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by day, week and month, per store and overall, with exact distinct counts."""
-    return rollups.sales_by_grain(Snapshot(spark, folder).silver)
+    return rollups.sales_by_grain(spread(Snapshot(spark, folder).silver))
 
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:

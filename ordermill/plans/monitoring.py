@@ -75,6 +75,12 @@ def run_health(spark: SparkSession, folder: str, now: datetime = END_OF_LOADING_
     return service_levels.run_health(Snapshot(spark, folder).ledger, now)
 
 
+def ingestion_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's time from upload to loaded, and the share of loads within the five-minute target."""
+    snapshot = Snapshot(spark, folder)
+    return service_levels.ingestion_latency(snapshot.file_events, snapshot.ledger)
+
+
 def daily_export_deadline(
     spark: SparkSession, folder: str, since: date = FEED_START, today: date = LOADING_DAY
 ) -> DataFrame:

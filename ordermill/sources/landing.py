@@ -1,5 +1,6 @@
 """The folder or bucket in which CSV files land and are archived."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ ship_by_value(object_store.__name__)
 
 INCOMING = "incoming"
 ARCHIVE = "archive"
-CSV_GLOB = "*.[cC][sS][vV]"
+CSV_GLOB = "*[cC][sS][vV]"
 
 
 def _percent_decode(text: Column) -> Column:
@@ -54,21 +55,22 @@ class LandingZone:
         files = objects.select("object_name", F.col("content").cast("binary"))
         fan_out(files, "object_name").foreachPartition(partial(object_store.put, self.root))
 
-    def objects(self, folder: str = "") -> DataFrame:
+    def objects(self, folder: str = "", levels: int = 1) -> DataFrame:
         """The objects now below ``folder``, without hidden files.
 
-        Spark's file sources cannot supply this list: they leave out empty files, which the loader must report.
+        The sub-folders that lie ``levels`` deep are dealt out to tasks. Spark's file sources cannot supply this
+        list: they leave out empty files, which the loader must report.
         """
-        start = self.spark.range(0, 1, 1, 1).select(
+        entries = self.spark.range(0, 1, 1, 1).select(
             F.lit(folder).alias("stored_name"),
             F.expr("true AS is_folder"),
             F.expr("bigint(NULL) AS size_bytes"),
             F.expr("bigint(NULL) AS modified_micros"),
         )
-        top = start.mapInArrow(partial(object_store.expand_folders, self.root, False), object_store.LISTING)
-        entries = fan_out(top, "stored_name").mapInArrow(
-            partial(object_store.expand_folders, self.root, True), object_store.LISTING
-        )
+        one_level, all_levels = (partial(object_store.expand_folders, self.root, deep) for deep in (False, True))
+        for _ in range(levels):
+            entries = fan_out(entries.mapInArrow(one_level, object_store.LISTING), "stored_name")
+        entries = entries.mapInArrow(all_levels, object_store.LISTING)
         files = entries.where("NOT is_folder AND stored_name NOT RLIKE '(^|/)[._]'").withColumn(
             "object_name", _object_name("stored_name")
         )
@@ -87,8 +89,8 @@ class LandingZone:
         )
         return scratch.materialize(described)
 
-    def lines(self, folder: str, objects: DataFrame) -> DataFrame:
-        """The text lines of at least the given CSV objects below ``folder``, read in parallel splits.
+    def lines(self, folders: Sequence[str], objects: DataFrame) -> DataFrame:
+        """The text lines of at least the given CSV objects below ``folders``, read in parallel splits.
 
         ``file`` is the object's stored name. A line's place in it is given by its ``split`` and, within that,
         ``position``. Files modified before or after all of ``objects`` are not opened.
@@ -96,10 +98,9 @@ class LandingZone:
         first, last = objects.agg(F.min("modified_micros"), F.max("modified_micros")).first()
         if first is None:
             return self.spark.sql("SELECT '' AS file, 0L AS split, 0L AS position, '' AS line WHERE false")
+        roots = [f"{self.root}/{folder}" for folder in folders]
         with paths.listing(self.spark):
-            text = self.spark.read.text(
-                f"{self.root}/{folder}", lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_GLOB
-            )
+            text = self.spark.read.text(roots, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_GLOB)
         since, until = first // 1_000_000, last // 1_000_000 + 1
         lines = text.where(
             f"_metadata.file_modification_time >= timestamp_seconds({since})"

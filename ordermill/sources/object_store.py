@@ -16,9 +16,10 @@ from pyarrow import compute, fs
 LISTING = "stored_name string, is_folder boolean, size_bytes bigint, modified_micros bigint"
 DIGESTS = "object_name string, size_bytes bigint, stored_name string, content_sha256 string"
 
-# Spark skips names that start with a dot or an underscore, and Hadoop refuses colons and empty path segments.
+# Spark skips names that start with a dot or an underscore or end in ._COPYING_, and Hadoop refuses colons and empty
+# path segments.
 ESCAPE_CODES = "2E|5F|2F|3A|25"
-_UNSTORABLE = re.compile(rf"(?<![^/])[._/]|/\Z|:|%(?={ESCAPE_CODES})")
+_UNSTORABLE = re.compile(rf"(?<![^/])[._/]|(?<=\._COPYING)_|/\Z|:|%(?={ESCAPE_CODES})")
 
 
 def stored_name(object_name: str) -> str:

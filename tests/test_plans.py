@@ -37,5 +37,17 @@ def test_plan_matches_its_statement_in_any_time_zone(name, results, folder):
     assert_same_rows(results[name].result(), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "part", "columns", "condition"),
+    [
+        ("ledger_admit", "admitted_events", ["object_name", "file_name"], "true"),
+        ("dead_letter_load", "backlog", ["source_file", "row_ordinal", "failure_reasons"], "NOT is_accepted"),
+    ],
+)
+def test_a_plan_that_stamps_the_time_matches_in_its_other_columns(spark, folder, name, part, columns, condition):
+    query = f"SELECT {', '.join(columns)} FROM ({statements.statement(part)}) WHERE {condition}"
+    assert_same_rows(PLANS[name](spark, folder).select(*columns).toArrow(), connect(folder).sql(query).to_arrow_table())
+
+
 def test_every_statement_belongs_to_a_plan():
     assert set(statements.names()) <= PLANS.keys()
