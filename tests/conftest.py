@@ -10,11 +10,18 @@ from ordermill.sources import scratch
 from ordermill.sources.landing import LandingZone
 from ordermill.sources.warehouse import Warehouse
 
+SMALL_JOBS = {
+    "spark.default.parallelism": "4",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    local = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", local | {"spark.default.parallelism": "4"})
+    session = build_session("local[*]", SMALL_JOBS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

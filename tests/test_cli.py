@@ -1,33 +1,72 @@
 """The command line, from landed files to answers."""
 
+from collections.abc import Callable
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from ordermill import cli
+from ordermill import cli, schemas
 from ordermill.functions.dates import Period
 from ordermill.quality.rules import REVENUE_MISMATCH
-from tests.support import csv_text, tuples
+from tests.support import NOON, csv_text, december, event, frame, raw_frame, run, tuples
 
+EXPORT = "orders_20261201.csv"
 
-def test_a_day_in_operation(spark, tmp_path, capsys):
-    def command(*words) -> str:
+
+@pytest.fixture
+def command(spark, capsys) -> Callable[..., str]:
+    def printed(*words) -> str:
         assert cli.main([str(word) for word in words], spark) == 0
         return capsys.readouterr().out
 
-    bucket, warehouse = tmp_path / "bucket", tmp_path / "warehouse"
-    (bucket / "incoming").mkdir(parents=True)
-    (bucket / "incoming" / "orders_20261201.csv").write_text(csv_text({}, {"order_id": "B", "revenue": "7"}))
-    site = ("--warehouse", warehouse, "--today", "2026-12-03")
+    return printed
+
+
+@pytest.fixture
+def bucket(tmp_path) -> Path:
+    incoming = tmp_path / "bucket" / "incoming"
+    incoming.mkdir(parents=True)
+    (incoming / EXPORT).write_text(csv_text({}, {"order_id": "B", "revenue": "7"}))
+    return incoming.parent
 
+
+def test_from_landed_files_to_answers_under_changing_rules(spark, command, bucket, warehouse, tmp_path):
+    site = ("--warehouse", warehouse.root, "--today", "2026-12-03")
     assert "SUCCESS" in command("load", "--landing", bucket, *site)
     assert "$17.00" in command("ask", *site, "--question", "How did we do last month?")
     command("rebuild", *site, "--block", REVENUE_MISMATCH)
     assert "$10.00" in command("ask", *site, "--question", "How did we do last month?")
-    command("run", "dead_letter_top_reasons", warehouse, "--today", "2026-12-03", "--output", tmp_path / "report")
+    command("run", "dead_letter_top_reasons", warehouse.root, "--today", "2026-12-03", "--output", tmp_path / "report")
     assert tuples(spark.read.parquet(str(tmp_path / "report"))) == [(REVENUE_MISMATCH, 1, 1)]
 
 
+def test_screening_commands_keep_the_marts_current(spark, command, warehouse):
+    warehouse.raw.append(raw_frame(spark, [{"order_id": f"O{day}", "load_date": december(day)} for day in (1, 2, 3)]))
+    command("backfill", "--warehouse", warehouse.root, "--loads", "..2026-12-02")
+    assert tuples(warehouse.dim_store.read(), "total_orders") == [(2,)]
+    command("screen-date", "--warehouse", warehouse.root, "--load-date", "2026-12-03")
+    assert tuples(warehouse.dim_store.read(), "total_orders") == [(3,)]
+
+
+def test_housekeeping_commands(spark, command, bucket, warehouse, tmp_path):
+    site = ("--warehouse", warehouse.root)
+    events, updates = str(tmp_path / "events"), str(tmp_path / "updates")
+    frame(spark, schemas.FILE_EVENTS, [event("e", f"incoming/{EXPORT}")]).write.parquet(events)
+    frame(spark, schemas.STATUS_UPDATES, [run("r", EXPORT, updated_at=NOON)]).write.parquet(updates)
+    warehouse.ledger.append(frame(spark, schemas.LEDGER, [run("r", EXPORT, "IN_PROGRESS")]))
+    warehouse.raw.append(raw_frame(spark, [{}]))
+
+    assert "|ok " in command("validate", "--landing", bucket)
+    assert "|late " in command("check-export", *site, "--events", events, "--today", "2026-12-01")
+    assert "SUCCESS" in command("update-statuses", *site, "--updates", updates)
+    assert "|true " in command("list-orphans", *site, "--landing", bucket, "--now", "2999-01-01")
+    command("add-column", *site, "--name", "channel")
+    assert tuples(warehouse.raw.read(), "order_id", "channel") == [("A", None)]
+    command("expire-raw", *site, "--today", "2026-12-03", "--days", 2)
+    assert warehouse.raw.read().isEmpty()
+
+
 def test_an_unclear_question_ends_with_a_question_back(spark, tmp_path, capsys):
     assert cli.main(["ask", "--warehouse", str(tmp_path), "--question", "Any news?"], spark) == 2
     assert "What do you mean" in capsys.readouterr().err
