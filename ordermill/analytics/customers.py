@@ -58,7 +58,7 @@ def most_similar(lines: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def look_alikes(lines: DataFrame) -> DataFrame:
-    """One truly alike customer of the same state for nearly everybody who has one."""
+    """One alike customer of the same state for everybody who has one."""
     matches = set_similarity.look_alikes(_product_sets(lines))
     return matches.toDF("shipping_state", "customer_id", "match_id", "shared", "jaccard")
 

@@ -2,8 +2,8 @@
 
 Cut the shorter text of such a pair into five segments. Two edits touch at most two of them, so the other three
 occur unchanged in the longer text, at known offsets. Texts that agree on three segments form a block. Small blocks
-are compared directly. A crowded block, such as that of many names with the same long ending, is cut again on the two
-segments that were left out, until it is small or nothing is left to cut. No pair is lost on the way.
+are compared directly. A crowded block, such as that of many names with the same long ending, is cut again on what
+differs in the two segments that were left out, until it is small or nothing is left to cut. No pair is lost on the way.
 """
 
 from functools import reduce
@@ -28,11 +28,35 @@ def close_pairs(texts: DataFrame) -> DataFrame:
     found = []
     while True:
         members = materialize(_sized(_cut(fan_out(members, "text"))))
-        crowded = F.expr(f"block_size > {BLOCK_LIMIT} AND length(rest) - surplus > {MAX_DISTANCE}")
-        found.append(_compare(members.where(~crowded)))
-        members = members.where(crowded)
-        if members.isEmpty():
+        found.append(_compare(members.where(F.col("block_size") <= BLOCK_LIMIT)))
+        crowded = members.where(F.col("block_size") > BLOCK_LIMIT)
+        if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found).distinct()
+        crowded = materialize(_narrow(crowded))
+        all_are_close = F.expr(f"length(rest) - surplus <= {MAX_DISTANCE}")
+        found.append(_compare(crowded.where(all_are_close)))
+        members = crowded.where(~all_are_close)
+
+
+def _narrow(members: DataFrame) -> DataFrame:
+    """Take off each ``rest`` the beginning and the ending that its whole block shares, which changes no distance.
+
+    Blocks that thereby become equal are merged.
+    """
+
+    def shared_start(text: str) -> str:
+        """What the least and the greatest text begin with, all begin with."""
+        differs = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> NOT (a <=> b))"
+        return f"int(array_position(array_append({differs}, true), true) - 1)"
+
+    ends = members.groupBy("block").agg(
+        F.expr(f"{shared_start('rest')} AS head"), F.expr(f"{shared_start('reverse(rest)')} AS tail")
+    )
+    middle = F.expr("substr(rest, head + 1, greatest(length(rest) - head - tail, surplus))")
+    member = ["text", "surplus", "is_anchor", "rest"]
+    narrowed = lookup(members, ends, ["block"]).withColumn("rest", middle)
+    contents = narrowed.groupBy("block").agg(F.sum(F.xxhash64(*member).cast("decimal(28,0)")).alias("content"))
+    return lookup(narrowed, contents, ["block"]).select(*member, F.xxhash64("content").alias("block")).distinct()
 
 
 def _cut(members: DataFrame) -> DataFrame:
@@ -75,6 +99,7 @@ def _sized(members: DataFrame) -> DataFrame:
 
 
 def _compare(members: DataFrame) -> DataFrame:
+    members = fan_out(members, "block")
     anchors = members.where("is_anchor").selectExpr("block", "text AS anchor")
     return (
         members.join(anchors, "block")

@@ -5,20 +5,19 @@ Popular items make the number of such pairs grow with the square of a group, so
 * Members with the same set become one *profile*, named after the smallest of them.
 * Small profiles meet in one bucket per subset. All profiles of one size in a bucket are equally alike, as far as
   that subset goes, so each is linked to the first few only. That loses neither a best match nor a connection.
-* Larger profiles, which are seldom alike, meet on a few of their rarest items and are then compared. Where many
-  meet, the comparisons are cut into tiles and spread over the cluster.
+* Larger profiles, which are seldom alike, meet on a few of their rarest items and are then compared. Where a crowd
+  meets, near copies stand in for each other in the same way, and what is left is spread over the cluster in tiles.
 * Profiles too large to hold in an array are compared row by row, among themselves.
 """
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.components import connected_components
-from ordermill.operators.joins import lookup, tiled_join, without
+from ordermill.operators.joins import lookup, matching, tiled_join, without
 from ordermill.operators.partitioning import fan_out
 from ordermill.operators.ranking import first_per_group, top_per_group
 from ordermill.session import concurrently
@@ -29,8 +28,7 @@ MEDIUM_SET = 24
 LARGEST_ARRAY = 128
 # Beyond this many sets, chance meetings on two items cost more than the further signatures that a third one takes.
 FEW_SETS = 2_000_000
-# Each sketch finds an alike pair with a set beyond MEDIUM_SET with a chance of 11% at least.
-SKETCHES = 32
+CROWD = 256
 
 _ALIKE = "shared >= 2 AND 3 * shared >= size + other_size"
 _SIZES_FIT = "(other_size < size OR (other_size = size AND other < profile)) AND 2 * other_size >= size"
@@ -38,13 +36,6 @@ _JACCARD = "shared / (size + other_size - shared) AS jaccard"
 _LINK = ("group", "profile", "other", "shared", "size", "other_size")
 
 
-class _Signatures(NamedTuple):
-    """Sets with one ``signature`` per row, in the role of a pair's larger and of its smaller set."""
-
-    larger: DataFrame
-    smaller: DataFrame
-
-
 @dataclass(frozen=True)
 class Profiles:
     """The distinct item sets of each group.
@@ -94,8 +85,7 @@ def build_profiles(holdings: DataFrame) -> Profiles:
 def nearest(profiles: Profiles, n: int) -> DataFrame:
     """Each member's ``n`` most alike members, exactly; ties go to the smaller ``match``."""
     best_first = [F.desc("jaccard"), "match"]
-    small, larger = _links(profiles, n + 1, _large_set_signatures(profiles.sets))
-    scored = _scored(small.unionByName(_both_ways(larger)))
+    scored = _scored(alike_links(profiles, n + 1))
     closest = top_per_group(scored, ["group", "profile"], [F.desc("jaccard"), "other"], n, "rank").drop("rank")
     twins = profiles.shared_sets.selectExpr("group", "profile", "profile AS other", "size AS shared", "1D AS jaccard")
     delegates = top_per_group(profiles.members, ["group", "profile"], ["member"], n + 1, "rank").selectExpr(
@@ -116,13 +106,8 @@ def nearest(profiles: Profiles, n: int) -> DataFrame:
 
 
 def look_alikes(profiles: Profiles) -> DataFrame:
-    """One alike member for nearly every member that has one. No match is false.
-
-    Sets beyond ``MEDIUM_SET`` items get a fixed number of min-hash sketches in place of their many signatures.
-    Only a pair with such a set can be missed, with a chance below 3%.
-    """
-    small, larger = _links(profiles, 2, _sketches(profiles.sets))
-    links = small.unionByName(_both_ways(larger))
+    """One alike member for every member that has one. This takes far fewer links than :func:`nearest`."""
+    links = alike_links(profiles, 2)
     # A subset link may understate what a pair shares, but a profile's best link never does.
     best = first_per_group(links.selectExpr("*", _JACCARD), ["group", "profile"], [F.desc("jaccard"), "other"])
     followers = profiles.members.where("member <> profile")
@@ -137,7 +122,7 @@ def look_alikes(profiles: Profiles) -> DataFrame:
 
 def communities(profiles: Profiles) -> DataFrame:
     """For each member that is like another: the smallest member and the size of its chain of alike members."""
-    links = DataFrame.unionByName(*_links(profiles, 1, _large_set_signatures(profiles.sets)))
+    links = alike_links(profiles, 1)
     # The group's length leads the node name, so that no two groups can produce the same name.
     prefix = "length(group), ':', group"
     components = connected_components(links.selectExpr(f"concat({prefix}, profile)", f"concat({prefix}, other)"))
@@ -151,17 +136,15 @@ def communities(profiles: Profiles) -> DataFrame:
     return lookup(placed, sizes, ["group", "community"], "inner")
 
 
-def _links(profiles: Profiles, leaders: int, large: _Signatures) -> tuple[DataFrame, DataFrame]:
-    """The links of small profiles to their ``leaders``, and the alike pairs with a larger one, each at least once."""
-    width = 2 if profiles.sets.count() <= FEW_SETS else 3
-    signatures = [_rare_item_signatures(profiles.sets, SMALL_SET, MEDIUM_SET, width), large]
-    small, signed, oversized = concurrently(
+def alike_links(profiles: Profiles, leaders: int) -> DataFrame:
+    """Links from each profile to alike ones. One is left out only where ``leaders`` earlier ones are as alike."""
+    parts = concurrently(
         profiles.sets.sparkSession,
         lambda: materialize(_subset_links(profiles.sets, leaders)),
-        lambda: materialize(_signature_pairs(signatures)),
-        lambda: materialize(_oversized_pairs(profiles.big_sets)),
+        lambda: materialize(_signature_links(profiles.sets, leaders)),
+        lambda: materialize(_both_ways(_oversized_pairs(profiles.big_sets))),
     )
-    return small, signed.unionByName(oversized)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _subset_links(sets: DataFrame, leaders: int) -> DataFrame:
@@ -181,55 +164,57 @@ def _subset_links(sets: DataFrame, leaders: int) -> DataFrame:
     return subsets.join(others.hint("merge"), list(bucket)).where(f"profile <> other AND {_ALIKE}").select(*_LINK)
 
 
-def _large_set_signatures(sets: DataFrame) -> _Signatures:
-    return _rare_item_signatures(sets, MEDIUM_SET, LARGEST_ARRAY, 2)
-
-
-def _rare_item_signatures(sets: DataFrame, above: int, largest: int, width: int) -> _Signatures:
-    """Signatures that bring together every alike pair whose larger set has over ``above`` to ``largest`` items.
+def _signatures(sets: DataFrame, above: int, largest: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """Signatures of the larger and of the smaller set of pairs whose larger set has ``above + 1`` to ``largest`` items.
 
     If two sets must share ``k`` items, the ``width`` rarest of those are followed by ``k - width`` more in both. So
     it is enough to meet on combinations of ``width`` items that leave out each set's ``k - width`` commonest.
+    ``rest`` holds the items that follow a signature.
     """
 
     def signed(rows: DataFrame, must_share: str) -> DataFrame:
-        rows = fan_out(rows, "profile").selectExpr(
-            "*", "xxhash64(group) AS signature", f"slice(items, 1, size - int({must_share}) + {width}) AS rest"
-        )
-        for _ in range(width):
-            rows = rows.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
+        rows = fan_out(rows, "profile").selectExpr("*", "xxhash64(group) AS signature", "items AS rest")
+        for chosen in range(1, width + 1):
+            choices = f"slice(rest, 1, size(rest) - int({must_share}) + {chosen})"
+            rows = rows.selectExpr("*", f"posexplode({choices}) AS (place, item)").selectExpr(
                 *sets.columns, "xxhash64(signature, item) AS signature", "slice(rest, place + 2, size) AS rest"
             )
-        return rows.drop("rest")
+        return rows
 
     in_tier = sets.where(f"size <= {largest}")
-    return _Signatures(
-        larger=signed(in_tier.where(f"size > {above}"), "ceil(size / 2)"),
-        smaller=signed(in_tier.where(f"2 * size > {above}"), f"ceil((size + greatest(size, {above + 1})) / 3)"),
+    return (
+        signed(in_tier.where(f"size > {above}"), "ceil(size / 2)"),
+        signed(in_tier.where(f"2 * size > {above}"), f"ceil((size + greatest(size, {above + 1})) / 3)"),
     )
 
 
-def _sketches(sets: DataFrame) -> _Signatures:
-    """Signatures for pairs with a set beyond ``MEDIUM_SET``: the first three items in each of many shuffles."""
-    first_three = "slice(sort_array(transform(items, item -> xxhash64(shuffle, item))), 1, 3)"
-    sketches = (
-        fan_out(sets.where(f"2 * size > {MEDIUM_SET}"), "profile")
-        .withColumn("shuffle", F.expr(f"explode(sequence(1, {SKETCHES}))"))
-        .selectExpr(*sets.columns, f"xxhash64(group, {first_three}) AS signature")
-    )
-    return _Signatures(larger=sketches.where(f"size > {MEDIUM_SET}"), smaller=sketches)
+def _signature_links(sets: DataFrame, leaders: int) -> DataFrame:
+    """Link the profiles of pairs whose larger set is not small.
 
+    A pair meets on the rarest items it shares, so whatever else it shares lies in both ``rest``. Profiles of one
+    size and ``rest`` are therefore equally good there, and in a crowd only the first ``leaders`` of them are offered.
+    """
+    width = 2 if sets.count() <= FEW_SETS else 3
+    tiers = _signatures(sets, SMALL_SET, MEDIUM_SET, width), _signatures(sets, MEDIUM_SET, LARGEST_ARRAY, 2)
+    larger, smaller = (DataFrame.unionByName(*role) for role in zip(*tiers, strict=True))
+    bucket = ["signature", "group"]
+    as_other = [*bucket, "profile AS other", "size AS other_size", "items AS other_items"]
 
-def _signature_pairs(signatures: list[_Signatures]) -> DataFrame:
-    larger, smaller = (reduce(DataFrame.unionByName, side) for side in zip(*signatures))
-    others = smaller.selectExpr("group", "signature", "profile AS other", "size AS other_size", "items AS other_items")
-    return (
-        tiled_join(larger, others, ["signature", "group"], "other")
-        .where(_SIZES_FIT)
-        .withColumn("shared", F.expr("bigint(size(array_intersect(items, other_items)))"))
-        .where(_ALIKE)
-        .select(*_LINK)
-    )
+    crowded = materialize(smaller.groupBy("signature").count().where(f"count > {CROWD}").drop("count"))
+    uncrowded = without(smaller, crowded).selectExpr(*as_other).hint("merge")
+    links = _both_ways(_compare(larger.join(uncrowded, bucket).where(_SIZES_FIT)))
+    if crowded.isEmpty():
+        return links
+
+    crowds = materialize(matching(larger.unionByName(smaller), crowded).distinct())
+    offered = materialize(top_per_group(crowds, [*bucket, "size", "rest"], ["profile"], leaders, "rank"))
+    met = tiled_join(crowds, offered.selectExpr(*as_other), bucket, "other").where("profile <> other")
+    return links.unionByName(_compare(met).distinct())
+
+
+def _compare(met: DataFrame) -> DataFrame:
+    shared = F.expr("bigint(size(array_intersect(items, other_items)))")
+    return met.withColumn("shared", shared).where(_ALIKE).select(*_LINK)
 
 
 def _oversized_pairs(big_sets: DataFrame) -> DataFrame:
@@ -245,7 +230,8 @@ def _oversized_pairs(big_sets: DataFrame) -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.union(pairs.select("group", "other", "profile", "shared", "other_size", "size"))
+    ends = "stack(2, profile, size, other, other_size, other, other_size, profile, size)"
+    return pairs.selectExpr("group", "shared", f"{ends} AS (profile, size, other, other_size)")
 
 
 def _scored(links: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def similar_customers(spark: SparkSession, folder: str, n: int = TOP_N) -> DataF
 
 
 def similar_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """One true look-alike for nearly every customer who has one."""
+    """Any one true look-alike for every customer who has one, without ranking all of them."""
     return customers.look_alikes(Snapshot(spark, folder).silver)
 
 

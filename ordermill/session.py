@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MIN_CLUSTER_SLOTS = 200
 
 _preferences: Counter = Counter()
 _preferences_lock = threading.Lock()
@@ -53,9 +54,15 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks to plan for at once. A cluster may not have started its executors yet, so it gets a minimum."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, MIN_CLUSTER_SLOTS)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.session import concurrently
+from ordermill.session import concurrently, is_local
 from ordermill.sources import paths
 
 _run_folders: dict[str, str] = {}
@@ -26,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return f"file:{tempfile.gettempdir()}"
 

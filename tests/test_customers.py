@@ -16,9 +16,11 @@ from tests.support import TODAY, silver_frame, table, tuples
 
 @pytest.fixture(scope="module")
 def product_sets() -> dict[tuple[str, str], set[int]]:
-    """Families of sets of every size, a crowd of equal sets, and a crowd that shares two popular products."""
+    """Families of sets of every size, a crowd of equal sets, and crowds of near copies."""
     rng = random.Random(12)
     sets = [{1, 2}] * 30 + [{1, 2, 1000 + n} for n in range(30)]
+    for core, extras in ((range(2000, 2008), 2), (range(3000, 3005), 5)):
+        sets += [{*core, *rng.sample(range(4000, 4040), rng.randint(1, extras))} for _ in range(60)]
     for size in (1, 2, 3, 4, 5, 6, 7, 9, 12, 14, 20, 26, 40, 70, 120, 140, 200):
         catalogue = range(max(12, 3 * size))
         family = rng.sample(catalogue, size)
@@ -46,11 +48,16 @@ def alike(product_sets) -> dict[tuple[str, str], dict[str, tuple[int, float]]]:
     return dict(found)
 
 
-@pytest.mark.parametrize("as_if_large", [False, True])
-def test_the_most_similar_customers_are_exact(purchases, alike, monkeypatch, as_if_large):
-    if as_if_large:
+@pytest.fixture(params=["as given", "as if large and crowded"])
+def at_any_scale(request, monkeypatch) -> None:
+    if request.param != "as given":
         monkeypatch.setattr(set_similarity, "FEW_SETS", 0)
+        monkeypatch.setattr(set_similarity, "CROWD", 2)
         monkeypatch.setattr(joins, "TILE_ROWS", 3)
+
+
+@pytest.mark.usefixtures("at_any_scale")
+def test_the_most_similar_customers_are_exact(purchases, alike):
     expected = [
         (*buyer, rank, other, *matches[other])
         for buyer, matches in alike.items()
@@ -59,12 +66,14 @@ def test_the_most_similar_customers_are_exact(purchases, alike, monkeypatch, as_
     assert tuples(customers.most_similar(purchases)) == sorted(expected)
 
 
-def test_look_alikes_are_never_false_and_seldom_missing(purchases, alike):
+@pytest.mark.usefixtures("at_any_scale")
+def test_look_alikes_are_never_false_and_never_missing(purchases, alike):
     found = tuples(customers.look_alikes(purchases))
     assert all(alike[state, buyer][other] == (shared, jaccard) for state, buyer, other, shared, jaccard in found)
-    assert len({row[:2] for row in found}) == len(found) >= 0.97 * len(alike)
+    assert len({row[:2] for row in found}) == len(found) == len(alike)
 
 
+@pytest.mark.usefixtures("at_any_scale")
 def test_audiences_follow_every_chain(purchases, alike):
     leaders = smallest_linked((buyer, (buyer[0], other)) for buyer, matches in alike.items() for other in matches)
     sizes = Counter(leaders.values())

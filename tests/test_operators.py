@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from ordermill.operators import components, edit_distance, itemsets, joins, ranking
+from ordermill.operators import components, edit_distance, itemsets, joins, ranking, set_similarity
 from tests.brute_force import levenshtein, smallest_linked
 from tests.support import table, tuples
 
@@ -79,6 +79,13 @@ def test_close_pairs_are_all_found(spark, monkeypatch, block_limit):
     assert tuples(edit_distance.close_pairs(table(spark, "text string", zip(distinct)))) == expected
 
 
+@pytest.mark.parametrize("common_items", [3, 8])
+def test_a_crowd_of_near_copies_takes_a_few_links_each(spark, common_items):
+    items = f"explode(array_append(sequence(-{common_items}, -1), int(id)))"
+    profiles = set_similarity.build_profiles(spark.range(2000).selectExpr("'group'", "string(id)", items))
+    assert 1999 <= set_similarity.alike_links(profiles, 1).count() <= 5 * 2000
+
+
 def test_frequent_sets_and_their_rules(spark):
     rng = random.Random(10)
     baskets = [rng.choices("abcdefgé", k=rng.randint(1, 9)) for _ in range(80)]
