@@ -27,7 +27,10 @@ _preferences_lock = threading.Lock()
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("ordermill").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", task_slots(spark))
+    return spark
 
 
 @contextmanager

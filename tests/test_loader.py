@@ -5,10 +5,24 @@ from decimal import Decimal
 
 import pytest
 
+from ordermill import schemas
 from ordermill.jobs import housekeeping, loader, recovery, refresh
 from ordermill.jobs.loader import Loader
 from ordermill.sources.landing import LandingZone
-from tests.support import HEADER, TODAY, csv_text, data_files, december, object_names, raw_frame, tuples, upload
+from tests.support import (
+    HEADER,
+    TODAY,
+    csv_text,
+    data_files,
+    december,
+    frame,
+    object_names,
+    raw_frame,
+    run,
+    silver_frame,
+    tuples,
+    upload,
+)
 
 EXPORT = "orders_20261201.csv"
 ARCHIVED = f"archive/2026/12/01/{EXPORT}"
@@ -55,6 +69,20 @@ def test_a_load_that_stops_halfway_is_failed_and_resumed_without_doubling(landin
     assert object_names(landing) == [ARCHIVED]
 
 
+def test_a_stopped_replay_still_clears_the_date_that_its_file_left(spark, landing, warehouse, monkeypatch):
+    old_line = {"order_id": "withdrawn", "source_file": EXPORT, "load_date": december(2)}
+    warehouse.raw.append(raw_frame(spark, [old_line]))
+    warehouse.silver.append(silver_frame(spark, [old_line]))
+    warehouse.ledger.append(frame(spark, schemas.LEDGER, [run("r", EXPORT), run("s", "other.csv")]))
+    upload(landing, {f"incoming/{EXPORT}": csv_text({}), "incoming/other.csv": csv_text({"order_id": "B"})})
+    job = Loader(landing, warehouse, TODAY)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Loader, "publish", stop)
+        recovery.replay_known_files(job, only=[EXPORT])
+    recovery.replay_known_files(job, only=[EXPORT])
+    assert tuples(warehouse.silver.read(), "order_id", "load_date") == [("A", december(1))]
+
+
 def test_a_reloaded_file_replaces_its_rows_under_any_date_and_a_refused_one_keeps_them(spark, landing, warehouse):
     names = (EXPORT, "emptied.csv", "refused.csv", "other.csv")
     warehouse.raw.append(raw_frame(spark, [{"source_file": name, "load_date": december(2)} for name in names]))
