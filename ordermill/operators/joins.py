@@ -13,7 +13,7 @@ TILE_ROWS = 512
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with one row per key. Null keys match each other.
+    """Join ``rows`` to a table with one row, or a few, per key. Null keys match each other.
 
     The null-safe condition also protects against skew. Adaptive execution splits a hot partition only when both
     sides of a join come straight from a shuffle, which is not so when ``table`` was just grouped by the same keys.

@@ -23,11 +23,13 @@ from ordermill.operators.ranking import first_per_group, top_per_group
 from ordermill.session import concurrently
 from ordermill.sources.scratch import materialize, materialize_all
 
+# The largest sets that are split into all subsets, that may get signatures of three items, and that fit an array.
 SMALL_SET = 6
 MEDIUM_SET = 24
 LARGEST_ARRAY = 128
 # Beyond this many sets, chance meetings on two items cost more than the further signatures that a third one takes.
 FEW_SETS = 2_000_000
+# More sets than this under one signature make a crowd.
 CROWD = 256
 
 _ALIKE = "shared >= 2 AND 3 * shared >= size + other_size"
@@ -66,8 +68,8 @@ def build_profiles(holdings: DataFrame) -> Profiles:
         held.groupBy("group", "member").agg(F.expr("int(count(*)) AS size"), fingerprint).where("size > 1"),
     )
     same_set = ["group", "size", "fingerprint"]
-    names = materialize(members.groupBy(*same_set).agg(F.min("member").alias("profile"), F.count("*").alias("copies")))
-    contents = lookup(held.withColumnRenamed("member", "profile"), names, ["group", "profile"], "inner")
+    heads = materialize(members.groupBy(*same_set).agg(F.min("member").alias("profile"), F.count("*").alias("copies")))
+    contents = lookup(held.withColumnRenamed("member", "profile"), heads, ["group", "profile"], "inner")
     contents = lookup(contents, numbers, ["name"])
     sets = (
         contents.where(f"size <= {LARGEST_ARRAY}")
@@ -76,8 +78,8 @@ def build_profiles(holdings: DataFrame) -> Profiles:
     )
     big = contents.where(f"2 * size > {LARGEST_ARRAY}").select("group", "profile", "size", "item")
     return Profiles(
-        lookup(members, names, same_set).select("group", "member", "profile", "size"),
-        names.where("copies > 1").select("group", "profile", "size"),
+        lookup(members, heads, same_set).select("group", "member", "profile", "size"),
+        heads.where("copies > 1").select("group", "profile", "size"),
         *materialize_all(sets, big),
     )
 
@@ -91,7 +93,7 @@ def nearest(profiles: Profiles, n: int) -> DataFrame:
     delegates = top_per_group(profiles.members, ["group", "profile"], ["member"], n + 1, "rank").selectExpr(
         "group", "profile AS other", "member AS match"
     )
-    offers = closest.unionByName(twins).join(delegates, ["group", "other"])
+    offers = lookup(closest.unionByName(twins), delegates, ["group", "other"], "inner")
     shortlists = (
         top_per_group(offers, ["group", "profile"], best_first, n + 1, "rank")
         .groupBy("group", "profile")

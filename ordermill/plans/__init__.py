@@ -1,5 +1,5 @@
 """Ready-made runs of every job and report against a snapshot: each takes ``(spark, folder)`` and returns a DataFrame.
 
 Plans that write, move or delete work on their own copy of the snapshot. Most plans have a statement of their result
-in plain SQL in ``sql/``, against which the tests check them.
+in plain SQL in ``sql/``, against which the tests check them. ``catalogue.PLANS`` lists them all.
 """
