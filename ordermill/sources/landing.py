@@ -16,6 +16,10 @@ ship_by_value(object_store.__name__)
 INCOMING = "incoming"
 ARCHIVE = "archive"
 CSV_GLOB = "*[cC][sS][vV]"
+# Splits are cut further into 2^14 lines, because a few large ones would fall unevenly on the partitions of a shuffle.
+SPLIT_LINE_BITS = 14
+# The low bits of monotonically_increasing_id, which count the rows of one task.
+_ROW_BITS = 33
 
 
 def _percent_decode(text: Column) -> Column:
@@ -107,11 +111,13 @@ class LandingZone:
             f" AND _metadata.file_modification_time <= timestamp_seconds({until})"
         ).select(
             self.stored_name(F.col("_metadata.file_path")).alias("file"),
-            F.expr("_metadata.file_block_start AS split"),
-            F.expr("monotonically_increasing_id() AS position"),
+            F.expr("_metadata.file_block_start AS first_byte"),
+            F.expr(f"monotonically_increasing_id() & {2**_ROW_BITS - 1} AS position"),
             F.expr("value AS line"),
         )
-        return sieve(lines, objects.selectExpr("stored_name AS file"))
+        split = f"shiftleft(first_byte, {_ROW_BITS - SPLIT_LINE_BITS}) | shiftright(position, {SPLIT_LINE_BITS})"
+        placed = lines.selectExpr("file", f"{split} AS split", "position", "line")
+        return sieve(placed, objects.selectExpr("stored_name AS file"))
 
     def stored_name(self, url: Column) -> Column:
         """The path below the landing folder of a file URL that Spark reports."""

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 
 from ordermill.session import preferring, task_slots
 
+# Order lines compress so well that a row group of the default size holds millions, which no later scan could split.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "200000"}
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in Hadoop's form."""
@@ -46,9 +50,8 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def write_options(path: str) -> dict[str, str]:
-    """Writer options for a qualified path. On a mounted disk they spare each file its checksum side file."""
-    plain_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-    return plain_files if path.startswith("file:") else {}
+    """Writer options for a qualified path."""
+    return _SMALL_ROW_GROUPS | (_NO_CHECKSUM_FILES if path.startswith("file:") else {})
 
 
 def listing(spark: SparkSession) -> AbstractContextManager:

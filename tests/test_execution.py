@@ -1,7 +1,9 @@
 """What Spark makes of the library's queries: pruned scans, early limits and joins that can split a hot key."""
 
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from ordermill import schemas
@@ -10,7 +12,8 @@ from ordermill.monitoring import loads
 from ordermill.operators.joins import lookup
 from ordermill.plans import monitoring, quality, sales
 from ordermill.plans.snapshot import Snapshot
-from tests.support import TODAY, settings, silver_frame, snapshot_folder
+from ordermill.sources import csv_records, scratch
+from tests.support import TODAY, csv_text, settings, silver_frame, snapshot_folder, upload
 
 
 def explained(rows: DataFrame, capsys) -> str:
@@ -37,6 +40,20 @@ def test_rules_run_without_python_and_without_a_window(spark, capsys):
     assert "Window" not in plan
 
 
+def test_csv_files_are_scanned_and_shuffled_once(landing, capsys):
+    upload(landing, {"incoming/a.csv": csv_text({}, {"shipping_city": '"two\nlines"'})})
+    records = csv_records.records(landing.lines(["incoming"], landing.objects()))
+    assert len(records.collect()) == 3
+    records.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert len(set(re.findall(r"REPARTITION_BY_NUM, \[plan_id=(\d+)", final_plan))) == 1
+
+
+def test_a_large_step_is_stored_in_pieces_that_can_be_read_apart(spark):
+    (file,) = scratch.materialize(spark.range(0, 500_000, 1, 1)).inputFiles()
+    assert pq.read_metadata(file.removeprefix("file://")).num_row_groups > 1
+
+
 def test_admission_needs_no_nested_loop(spark, capsys):
     snapshot = Snapshot(spark, snapshot_folder("sf0.001"))
     plan = explained(ledger.new_runs(snapshot.file_events, snapshot.ledger), capsys)
