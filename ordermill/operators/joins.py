@@ -38,15 +38,23 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All rows that agree with some row of ``keys``, and few others, without shuffling ``rows``.
 
-    This thins out a long history before it is joined to a short batch. The keys are folded into a Bloom filter of
-    at most ``SIEVE_WORDS`` 64-bit words, which bounds the broadcast however many keys there are. Beyond some tens
-    of millions of keys it merely lets more rows through.
+    This thins out a long history before it is joined to a short batch.
+    """
+    return sift(rows, keys)[0]
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may agree with some row of ``keys`` and those that do not.
+
+    The keys are folded into a Bloom filter of at most ``SIEVE_WORDS`` 64-bit words, which bounds the broadcast however
+    many keys there are. Beyond some tens of millions of keys it merely rules out fewer rows.
     """
     digest = f"xxhash64({', '.join(keys.columns)})"
     word = f"pmod({digest}, {SIEVE_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {place}) & 63))" for place in (46, 52, 58))
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
+    words = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    known = F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
+    return rows.join(words, known, "left_semi"), rows.join(words, known, "left_anti")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str) -> DataFrame:
