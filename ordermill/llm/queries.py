@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import mixing, packing, token_counts
+from ordermill.llm import licenses, mixing, packing, pii, quality, secrets, spans, token_counts
+from ordermill.llm.pii_examples import labelled_examples
 from ordermill.operators.partitioning import spread
 
 
@@ -12,11 +13,37 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of what the fixed patterns find, and all spans."""
+    found = pii.find(spread(documents(spark, folder)), pii.train(labelled_examples(spark)))
+    return spans.summarise(found, list(pii.PATTERNS))
+
+
 def token_length_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For every document length in tokens: how many have it, its quantile, and what a context of it would keep."""
     return token_counts.length_profile(token_counts.length_histogram(spread(documents(spark, folder))))
 
 
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of what the base rules find, and all spans."""
+    return spans.summarise(secrets.find(documents(spark, folder)), [rule.kind for rule in secrets.BASE_RULES])
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licences: the places of the fixed phrases, all labels, and the best coverage as ``score``."""
+    found = licenses.scan(documents(spark, folder))
+    return found.selectExpr("*", "filter(findings, finding -> finding.phrase) AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(findings.label)), ',') AS labels",
+        "coalesce(array_max(findings.coverage), 0D) AS score",
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, when sources weigh 1, 2, 3 in turn."""
     sizes = mixing.word_sizes(documents(spark, folder))
@@ -28,3 +55,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.cut_pieces(spread(documents(spark, folder)))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word statistics, whether it fails the fixed rules, and whether it is kept."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge(documents(spark, folder)).select("doc_id", *counts, "base_failed", "kept", "distance")
