@@ -53,8 +53,12 @@ def _collapse(links: DataFrame) -> DataFrame:
 
 
 def _stars(links: pd.DataFrame) -> pd.DataFrame:
-    """Link each node directly to the smallest node that these links connect it with."""
-    codes, nodes = pd.factorize(pd.concat([links["node"], links["parent"]]), sort=True)
+    return pd.DataFrame(dict(zip(("node", "parent"), stars(links["node"].to_numpy(), links["parent"].to_numpy()))))
+
+
+def stars(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect what these links do: each node, and the smallest node that it is connected with."""
+    codes, nodes = pd.factorize(np.concatenate([firsts, seconds]), sort=True)
     left, right = np.split(codes, 2)
     own = np.arange(len(nodes))
     root = own.copy()
@@ -63,4 +67,4 @@ def _stars(links: pd.DataFrame) -> pd.DataFrame:
         while (root[root] != root).any():
             root = root[root]
     linked = root != own
-    return pd.DataFrame({"node": nodes[linked], "parent": nodes[root[linked]]})
+    return nodes[linked], nodes[root[linked]]
