@@ -40,6 +40,7 @@ _HARMLESS = (
     "[#]|(~)|[~]|~***|?????**|~ * ~|^ * ^ * ~|~ ** ^|*|*~*|~* ^* ^|^ ^ ^ ^ ^ ^ ^ ^|^. ^. ^|^, ^|^ ^ *|#* ^ ^|"
     "?? ??, ?? ? ?? ??. ?? ?? ??|??* ??* ??|~-~|*~*~*|~*~ **~|^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^"
 )
+_PROSE = "~|~|~|~|~,|~.|~. ^|^|^.|^. ?|?."
 _COMMON_WORDS = "the of and to in a is that for with at on from by number de la le en der die el".split()
 
 
@@ -65,7 +66,7 @@ def _line(draw: random.Random) -> tuple[str, list[tuple]]:
 
 
 def _prose(draw: random.Random, words: int) -> str:
-    return "".join(_fill(draw, f"~|~|~|~,|~.|~. ^|^|^.|{draw.choice(_COMMON_WORDS)}") + " " for _ in range(words))
+    return "".join(_fill(draw, f"{_PROSE}|{draw.choice(_COMMON_WORDS)}") + " " for _ in range(words))
 
 
 def _fill(draw: random.Random, forms: str) -> str:

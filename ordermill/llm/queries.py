@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import licenses, mixing, packing, pii, quality, secrets, spans, token_counts
+from ordermill.llm import (
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    repeats,
+    secrets,
+    spans,
+    token_counts,
+)
 from ordermill.llm.pii_examples import labelled_examples
 from ordermill.operators.partitioning import spread
 
@@ -61,3 +73,25 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics, whether it fails the fixed rules, and whether it is kept."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.judge(documents(spark, folder)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest among all embeddings, for each embedding whose id is divisible by 50."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document goes because an earlier one holds the same 50 bytes, and a digest of the rest."""
+    return repeats.remove_repeats(spread(documents(spark, folder))).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked where 85% of their five-word shingles agree."""
+    return near_duplicates.components(documents(spark, folder), threshold=0.85)
