@@ -55,6 +55,7 @@ class Encoder:
         cuts = np.zeros(len(texts.data) + 1, dtype=bool)
         if self._by_word:
             cuts[:-2] = texts.translated(_SEPARATORS)[:-1] & texts.translated(self._visible)[1:]
+            cuts[texts.bounds - 1] = False
         cuts[texts.bounds] = True
         cuts = np.flatnonzero(cuts)
         words = binary_array(texts.data, cuts).dictionary_encode()
