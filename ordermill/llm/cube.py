@@ -17,13 +17,18 @@ def flight(chances: np.ndarray, sizes: np.ndarray, leave: int, random: np.random
 
     Three units have one direction that changes neither their expected count nor their expected size: the cross
     product of the two constraint rows. Each triple follows it forwards or backwards until one unit is decided, with
-    odds that keep every unit's expectation. Large units go first, so that small ones are left to fine-tune with.
+    odds that keep every unit's expectation. Some units of all sizes sit out, so that the landing can offset the
+    rounding of a large one as well as fine-tune.
     """
     chances = chances.copy()
     waiting = undecided(chances)
     waiting = waiting[np.argsort(-sizes[waiting], kind="stable")]
-    while len(waiting) > leave:
-        triples = waiting[: 3 * max(1, (len(waiting) - leave) // 3)].reshape(-1, 3)
+    if len(waiting) <= leave:
+        return chances
+    sitting_out = np.geomspace(1, len(waiting) - leave + 2, leave - 2).astype(int) + np.arange(leave - 2)
+    waiting = np.delete(waiting, sitting_out)
+    while len(waiting) > 2:
+        triples = waiting[: len(waiting) // 3 * 3].reshape(-1, 3)
         now = chances[triples]
         direction = np.cross(sizes[triples].astype(np.float64), np.ones(3))
         direction[~direction.any(axis=1)] = (1, -1, 0)

@@ -19,7 +19,7 @@ from ordermill.sources.scratch import materialize
 
 MAX_EPOCHS = 3
 UNITS_PER_FLIGHT = 50_000
-LANDING_UNITS = 12
+LANDING_UNITS = 14
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
