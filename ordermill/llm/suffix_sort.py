@@ -74,8 +74,10 @@ class Suffixes:
             movers, passed, step = suffixes[order[places]], np.ones(len(places), dtype=np.int64), width
             while step := step // 2:
                 passed += step * self._precedes(movers, suffixes[order[left_ends - passed - step]])
+            # Comparisons that contradict each other after a collision must not send two suffixes to one place.
+            targets = np.maximum.accumulate(places - passed - np.arange(len(places))) + np.arange(len(places))
             merged, free = np.empty_like(order), np.ones(len(order), dtype=bool)
-            free[places - passed] = False
-            merged[free], merged[places - passed] = np.delete(order, places), order[places]
+            free[targets] = False
+            merged[free], merged[targets] = np.delete(order, places), order[places]
             order, width = merged, 2 * width
         return order
