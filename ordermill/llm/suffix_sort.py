@@ -45,7 +45,7 @@ class Suffixes:
         return agreed
 
     def sort(self, suffixes: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The order of ``suffixes`` by bucket and then bytes, and whether each differs from the one before it.
+        """The stable order of ``suffixes`` by bucket and bytes, and whether each differs from the one before it.
 
         Neighbours in the result are verified byte for byte. If a collision misled the sort, the bytes redo it.
         """
@@ -53,10 +53,11 @@ class Suffixes:
         opens = changes(buckets[order])
         order = self._merge_sort(suffixes, order, runs(opens)[1])
         spelled = sliding_window_view(self._bytes, self._depth)[suffixes[order]].view(f"S{self._depth}").ravel()
-        if ((spelled[1:] < spelled[:-1]) & ~opens[1:]).any():
-            mended = np.lexsort((spelled, buckets[order]))
-            order, spelled = order[mended], spelled[mended]
-        return order, opens | changes(spelled)
+        differs = changes(spelled)
+        if (np.where(differs[1:], spelled[1:] < spelled[:-1], order[1:] < order[:-1]) & ~opens[1:]).any():
+            mended = np.lexsort((order, spelled, buckets[order]))
+            order, differs = order[mended], changes(spelled[mended])
+        return order, opens | differs
 
     def _precedes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         common = self.common_extension(left, right)
