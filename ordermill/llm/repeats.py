@@ -6,7 +6,8 @@ Suffixes are partitioned by the anchors of :mod:`ordermill.llm.segments`, so tha
 2. The segments around those are cut from the texts and shuffled by anchor. An anchor that too many share is split.
 3. Each bucket's suffixes are sorted, and equal neighbours give verdicts that go back to their documents.
 
-Records travel packed into one binary value per bucket and sender. Buckets grow in number with the corpus.
+Records travel packed into one binary value per bucket and sender. Each bucket is one task, and buckets grow in
+number with the corpus.
 """
 
 import math
@@ -15,14 +16,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import changes, runs
 from ordermill.llm.segments import PLACED_ANCHOR, VERDICT, Segments, in_several_documents
 from ordermill.llm.spans import gaps, let
-from ordermill.llm.texts import Texts, binary_array, chunks
-from ordermill.operators.partitioning import fan_out
+from ordermill.llm.texts import Texts, chunks
 from ordermill.session import preferring
 from ordermill.sources.scratch import materialize
 
@@ -34,7 +35,8 @@ CROWD = 4096
 # The most crowded anchors are split, up to this many. No other can then hold a millionth of all segments.
 MAX_CROWDS = 1 << 20
 
-_PACKED = "bucket long, records binary"
+_PACKED = "bucket int, records binary"
+_SPANS = "doc_id long, spans array<struct<start: long, end: long>>"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -81,7 +83,7 @@ def repeated_spans(
         firsts, spans = np.flatnonzero(changes(ids)), pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         return pa.table({"doc_id": ids[firsts], "spans": pa.ListArray.from_arrays([*firsts, len(ids)], spans)})
 
-    return _by_bucket(verdicts).applyInArrow(to_spans, "doc_id long, spans array<struct<start: long, end: long>>")
+    return _by_bucket(verdicts, buckets).applyInArrow(to_spans, _SPANS)
 
 
 def _prime_from(number: int) -> int:
@@ -89,19 +91,22 @@ def _prime_from(number: int) -> int:
     return next(n for n in count(max(number, 3)) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
 
 
-def _by_bucket(rows: DataFrame) -> GroupedData:
-    return fan_out(rows, "bucket").groupBy("bucket")
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    return rows.repartitionById(buckets, "bucket").groupBy("bucket")
 
 
 def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    """One row per bucket. Spark's own shuffle codec gains little on such short records, so they are compressed here."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(changes(buckets[order]))
-    values = binary_array(records.take(order).view(np.uint8), np.append(starts, len(order)) * records.itemsize)
-    return pa.table({"bucket": buckets[order[starts]].astype(np.int64), "records": values.cast(pa.binary())})
+    (starts, sizes), records = runs(changes(buckets[order])), records.take(order)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    values = [compress(records[start : start + size].view(np.uint8)) for start, size in zip(starts, sizes)]
+    return pa.table({"bucket": buckets[order[starts]].astype(np.int32), "records": pa.array(values, pa.binary())})
 
 
 def _unpack(table: pa.Table, dtype: np.dtype) -> np.ndarray:
-    return Texts.of(table["records"].combine_chunks()).data.view(dtype)
+    frames = Texts.of(table["records"].combine_chunks()).data
+    return np.frombuffer(zstandard.ZstdDecompressor().stream_reader(frames, read_across_frames=True).readall(), dtype)
 
 
 def _joined(parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
@@ -135,7 +140,8 @@ def _shared_anchors(texts: DataFrame, segments: Segments, buckets: int, crowd: i
         crowds = {"anchor": placed["anchor"][starts[totals > crowd]].astype(np.int64), "size": totals[totals > crowd]}
         return pa.concat_tables([_pack(kept, kept["doc"] % buckets), pa.table(crowds)], promote_options="default")
 
-    return _by_bucket(texts.mapInArrow(send, _PACKED)).applyInArrow(keep_shared, f"{_PACKED}, anchor long, size long")
+    sent = texts.mapInArrow(send, _PACKED)
+    return _by_bucket(sent, buckets).applyInArrow(keep_shared, f"{_PACKED}, anchor long, size long")
 
 
 def _cut(texts: DataFrame, shared: DataFrame, segments: Segments, buckets: int) -> DataFrame:
@@ -155,9 +161,9 @@ def _cut(texts: DataFrame, shared: DataFrame, segments: Segments, buckets: int)
         early = early.set_column(0, "bucket", pa.array(~early["bucket"].to_numpy()))
         return pa.concat_tables([_pack(passed, passed["anchor"] % buckets), early])
 
-    dealt = texts.selectExpr("*", "octet_length(text) AS length", f"pmod(doc_id, {buckets}) AS bucket")
+    dealt = texts.selectExpr("*", "octet_length(text) AS length", f"int(pmod(doc_id, {buckets})) AS bucket")
     places = shared.where("bucket IS NOT NULL").select("bucket", "records")
-    return _by_bucket(dealt).cogroup(_by_bucket(places)).applyInArrow(cut, _PACKED)
+    return _by_bucket(dealt, buckets).cogroup(_by_bucket(places, buckets)).applyInArrow(cut, _PACKED)
 
 
 def _judge(packed: DataFrame, segments: Segments, buckets: int) -> DataFrame:
@@ -170,4 +176,4 @@ def _judge(packed: DataFrame, segments: Segments, buckets: int) -> DataFrame:
             verdicts = _joined(segments.judge(_unpack(table, segments.dtype)), VERDICT)
         return _pack(verdicts, verdicts["doc"] % buckets)
 
-    return _by_bucket(packed).applyInArrow(judge, _PACKED)
+    return _by_bucket(packed, buckets).applyInArrow(judge, _PACKED)
