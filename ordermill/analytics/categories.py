@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.analytics.scope import TOP_N, orders_by, sales_by
-from ordermill.functions.money import difference, ratio, rounded_quotient
+from ordermill.functions.money import difference, product, ratio, rounded_quotient
 from ordermill.marts import core
 from ordermill.operators.joins import lookup, matching
 from ordermill.operators.ranking import dense_ranks, row_numbers, top_per_group
@@ -64,21 +64,23 @@ def price_tiers(lines: DataFrame, tiers: int = 3) -> DataFrame:
 def margins(lines: DataFrame, unit_costs: DataFrame | None = None) -> DataFrame:
     """Rank categories by margin, 1 the best; ``basis`` says what the margin is measured against.
 
-    With ``unit_costs`` (``product_name``, ``unit_cost``) it is the gross margin on the products that have a cost.
-    The order feed itself carries no costs, and none are made up. Without them the basis is the list price, and
-    the margin is what a category gained on it or, when negative, gave away in discounts. That is not profit.
+    With ``unit_costs`` (``product_name``, ``unit_cost``) it is the gross margin on the products that have a cost; of
+    several for one product the greatest counts. The order feed itself carries no costs, and none are made up. Without
+    them the basis is the list price, and the margin is what a category gained on it or, when negative, gave away in
+    discounts. That is not profit. A category whose basis exceeds every amount has no margin and ranks last.
     """
     if unit_costs is None:
         basis, priced = "list_price", lines.withColumn("unit_basis", F.col("unit_price"))
     else:
-        costs = unit_costs.where("unit_cost IS NOT NULL").selectExpr("product_name", "unit_cost AS unit_basis")
+        costs = unit_costs.groupBy("product_name").agg(F.max("unit_cost").alias("unit_basis")).dropna()
         basis, priced = "unit_cost", lookup(lines, costs, ["product_name"], "inner")
     categories = (
-        priced.groupBy("category", F.lit(basis).alias("basis"))
+        priced.withColumn("line_basis", product("unit_basis", "quantity"))
+        .groupBy("category", F.lit(basis).alias("basis"))
         .agg(
             F.expr("sum(quantity) AS units"),
             F.expr("sum(revenue) AS revenue"),
-            F.expr("sum(CAST(unit_basis AS decimal(22,9)) * CAST(quantity AS decimal(15,0))) AS basis_amount"),
+            F.expr("if(count(line_basis) = count(*), try_sum(line_basis), NULL) AS basis_amount"),
         )
         .withColumn("margin", difference("revenue", "basis_amount"))
         .withColumn("margin_rate", ratio("margin", "revenue"))

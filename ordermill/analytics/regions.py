@@ -3,12 +3,12 @@
 from datetime import date, timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.analytics.scope import TOP_N, restrict, sales_by, total, with_state
 from ordermill.functions.dates import Period
-from ordermill.functions.money import difference, percent_change, ratio, sum_where
+from ordermill.functions.money import percent_change, ratio, sum_where
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import row_numbers, top_per_group
 from ordermill.sources.scratch import materialize
@@ -37,43 +37,46 @@ def favourites(lines: DataFrame, n: int = TOP_N) -> DataFrame:
 def outliers(lines: DataFrame, min_lines: int = 5, min_t: float = 1.96) -> DataFrame:
     """The states in which a product's revenue per line differs from that in all other states, by Welch's t-test.
 
-    The other states' moments are the product's less the state's own, so no line is read twice.
+    The other states' moments are summed from the rows before and after a state, around the mean of the largest of
+    them. Its own are never subtracted, which would drown theirs if it dwarfs them.
     """
-    product = Window.partitionBy("product_name")
+    largest_first = Window.partitionBy("product_name").orderBy(F.desc("n"), "shipping_state")
+    before = largest_first.rowsBetween(Window.unboundedPreceding, -1)
+    after = before.orderBy("n", F.desc("shipping_state"))
+
+    def of_rest(value: Column | str) -> Column:
+        earlier, later = F.sum(value).over(before), F.sum(value).over(after)
+        return F.coalesce(earlier + later, earlier, later)
+
+    def rest_squares(centre: str) -> Column:
+        offset = F.col("mean_revenue") - F.col(centre)
+        return of_rest(F.col("squares") + F.col("n") * offset**2) - ratio(of_rest(F.col("n") * offset) ** 2, "rest_n")
+
     states = (
         with_state(lines)
         .groupBy("product_name", "shipping_state")
         .agg(
             F.expr("count(*) AS n"),
-            F.expr("sum(revenue) AS amount"),
-            F.expr("min(revenue) AS low"),
-            F.expr("max(revenue) AS high"),
+            # Rounding cannot tell a tiny variance from none, so constant revenue is recognised from its extremes.
+            F.expr("if(min(revenue) = max(revenue), min(revenue), double(sum(revenue)) / count(*)) AS mean_revenue"),
             F.expr("if(min(revenue) = max(revenue), 0, var_pop(revenue) * count(*)) AS squares"),
         )
         .withColumns(
             {
-                "all_n": F.sum("n").over(product),
-                "all_amount": F.sum("amount").over(product),
-                "at_bottom": F.col("high") == F.min("low").over(product),
-                "at_top": F.col("low") == F.max("high").over(product),
+                "is_largest": F.row_number().over(largest_first) == 1,
+                "largest_mean": F.first("mean_revenue").over(largest_first),
+                "second_mean": F.nth_value("mean_revenue", 2).over(largest_first),
+                "rest_n": of_rest("n"),
+                "rest_mean": ratio(of_rest(F.expr("n * mean_revenue")), of_rest("n")),
             }
         )
-        .withColumns({"rest_n": F.expr("all_n - n"), "mean_revenue": ratio("amount", "n")})
-        .withColumn("rest_mean", ratio(difference("all_amount", "amount"), "rest_n"))
-        .withColumn("gap", F.expr("mean_revenue - rest_mean"))
     )
-    about_all = F.col("squares") + F.col("n") * (F.col("mean_revenue") - ratio("all_amount", "all_n")) ** 2
-    rest_squares = F.sum(about_all).over(product) - F.expr("squares + gap * gap * n * rest_n / all_n")
-
-    # Rounding cannot tell a tiny variance from none, so constant revenue is recognised from the exact extremes.
-    def all_others(extreme: str):
-        return F.count_if(~F.col(extreme)).over(product) == (~F.col(extreme)).cast("int")
-
-    constant = (F.col("low") == F.col("high")) & (all_others("at_bottom") | all_others("at_top"))
-    t_stat = F.expr("try_divide(gap, sqrt(squares / (n - 1) / n + greatest(rest_squares, 0) / (rest_n - 1) / rest_n))")
+    spread = F.when(F.col("is_largest"), rest_squares("second_mean")).otherwise(rest_squares("largest_mean"))
+    error = "sqrt(squares / (n - 1) / n + greatest(rest_squares, 0) / (rest_n - 1) / rest_n)"
+    t_stat = f"if(n >= {max(min_lines, 2)} AND rest_n >= {max(min_lines, 2)}, try_divide(gap, {error}), NULL)"
     return (
-        states.withColumns({"rest_squares": rest_squares, "constant": constant})
-        .withColumn("t_stat", F.when(F.expr(f"least(n, rest_n) >= {max(min_lines, 2)} AND NOT constant"), t_stat))
+        states.withColumns({"rest_squares": spread, "gap": F.expr("mean_revenue - rest_mean")})
+        .withColumn("t_stat", F.expr(t_stat))
         .where(F.abs("t_stat") > min_t)
         .selectExpr(
             "product_name",

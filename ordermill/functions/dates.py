@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ class Period:
     start: date = date.min
     end: date = date.max
 
+    def __str__(self) -> str:
+        return "..".join("" if day in (date.min, date.max) else str(day) for day in (self.start, self.end))
+
     @classmethod
     def days_before(cls, day: date, days: int) -> "Period":
         """The given number of complete days that end on the eve of ``day``."""
@@ -51,6 +54,11 @@ def date_frame(spark: SparkSession, days: Iterable[date], column: str) -> DataFr
     return spark.sql(f"SELECT explode(CAST(array({literals}) AS array<date>)) AS {column}")
 
 
+def utc_today() -> date:
+    """The UTC calendar day at this moment."""
+    return datetime.now(UTC).date()
+
+
 def utc_date(instant: str) -> Column:
     """The UTC calendar day of a timestamp column."""
     micros = f"unix_micros({instant})"

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermill.schemas import MONEY
+
 
 def _cast(value: Column | str, kind: str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast(kind)
@@ -14,8 +16,16 @@ def sum_where(condition: Column, column: str) -> Column:
 
 
 def difference(left: Column | str, right: Column | str) -> Column:
-    """``left - right`` with all nine places; subtracting at full precision would round to eight."""
-    return _cast(left, "decimal(37,9)") - _cast(right, "decimal(37,9)")
+    """``left - right`` with all nine places. Full precision rounds to eight, so it serves only beyond 28 digits."""
+    exact = _cast(left, MONEY).try_cast("decimal(37,9)") - _cast(right, MONEY).try_cast("decimal(37,9)")
+    return F.coalesce(exact, (_cast(left, MONEY) - _cast(right, MONEY)).cast(MONEY))
+
+
+def product(price: Column | str, quantity: Column | str) -> Column:
+    """``price * quantity``: exact for prices of up to 13 digits, else to six places, and null if no amount holds it."""
+    price, quantity = _cast(price, MONEY), _cast(quantity, "bigint")
+    exact = price.try_cast("decimal(22,9)") * quantity.try_cast("decimal(15,0)")
+    return F.coalesce(exact, F.try_multiply(price, quantity).try_cast(MONEY))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -31,13 +41,16 @@ def percent_change(now: Column | str, before: Column | str) -> Column:
 def rounded_quotient(amount: Column | str, divisor: Column | str, places: int) -> Column:
     """``amount / divisor`` rounded half up; null when the divisor is 0.
 
-    Decimal division rounds too, and rounding twice can lift 0.0049999995 to a cent. So the quotient is cut off one
-    place further by integer division and rounded once.
+    Decimal division rounds too, and rounding twice can lift 0.0049999995 to a cent. So the fraction is worked out
+    from the exact remainder, cut off one place further, and rounded once. The whole part never leaves decimals.
     """
     unit = 10 ** (places + 1)
-    divisor = F.nullif(_cast(divisor, "decimal(38,9)"), F.lit(0))
-    digits = F.call_function("div", _cast(amount, "decimal(30,9)") * unit, divisor)
-    return F.round(digits.cast("decimal(19,0)") / unit, places).cast(f"decimal(38,{places})")
+    amount, divisor = _cast(amount, MONEY), F.nullif(_cast(divisor, MONEY), F.lit(0))
+    quotient, remainder = amount / divisor, amount % divisor
+    whole = F.round(quotient - remainder / divisor)
+    digits = F.call_function("div", F.try_multiply(remainder, F.lit(unit)), divisor)
+    exact = whole + digits.cast(f"decimal({places + 1},0)") / unit
+    return F.round(F.coalesce(exact, quotient), places).cast(f"decimal(38,{places})")
 
 
 def usd_text(amount: Column | str) -> Column:
