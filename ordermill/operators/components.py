@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.session import ship_by_value
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import advance, materialize
 
 ship_by_value(__name__)
 
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             roots = links.selectExpr("parent AS node", "parent").distinct()
             return links.unionByName(roots).withColumnRenamed("parent", "component")
         shortened = chained.selectExpr("node", "coalesce(grandparent, parent) AS parent")
-        links = materialize(_collapse(shortened.repartition(math.ceil(links.count() / EDGES_PER_TASK), "node")))
+        links = advance(links, _collapse(shortened.repartition(math.ceil(links.count() / EDGES_PER_TASK), "node")))
 
 
 def _collapse(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.operators.partitioning import fan_out
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, result_of
 
 MAX_DISTANCE = 2
 SEGMENTS = 5
@@ -23,6 +23,10 @@ BLOCK_LIMIT = 64
 
 def close_pairs(texts: DataFrame) -> DataFrame:
     """``text_a``, ``text_b`` (the greater) and ``distance`` for a column of distinct texts."""
+    return result_of(texts.sparkSession, lambda: _close_pairs(texts))
+
+
+def _close_pairs(texts: DataFrame) -> DataFrame:
     members = texts.toDF("text").selectExpr("text", "text AS rest", f"explode(sequence(0, {MAX_DISTANCE})) AS surplus")
     members = members.where("surplus <= length(text)").withColumn("is_anchor", F.col("surplus") == 0)
     found = []

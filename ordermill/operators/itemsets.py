@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import lookup, matching, without
 from ordermill.operators.partitioning import fan_out
 from ordermill.operators.ranking import first_per_group
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import advance, materialize, release
 
 TILE_ITEMS = 256
 
@@ -45,9 +45,9 @@ def frequent_sets(contents: DataFrame, min_share: Fraction, min_baskets: int) ->
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .where("size(items) > 1")
         )
-        candidates = _pairs_within(materialize(extensions)).selectExpr(
-            "basket", "array_append(stem, item_a) AS stem", "item_b AS item"
-        )
+        held = advance(held, extensions)
+        candidates = _pairs_within(held).selectExpr("basket", "array_append(stem, item_a) AS stem", "item_b AS item")
+    release(held)
     return reduce(DataFrame.unionByName, levels).select(
         F.expr("array_append(stem, item) AS items"), "baskets", (F.col("baskets") / all_baskets).alias("support")
     )

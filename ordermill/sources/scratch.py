@@ -7,10 +7,11 @@ removed when the run ends. It is the only place in which the library removes fil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from ordermill.sources import paths
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -62,8 +64,12 @@ def scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        file_system, location = paths.locate(spark, folder)
-        file_system.delete(location, True)
+        _free(spark, folder)
+
+
+def _free(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = paths.locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -73,9 +79,34 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     broadcast and a shuffle join from its true size.
     """
     spark = spark or rows.sparkSession
-    path = new_path(spark, "step")
-    rows.write.options(**paths.write_options(path)).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, spark, new_path(spark, "step"))
+
+
+def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.options(**paths.write_options(folder)).parquet(folder)
+    step = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[step] = folder
+    return step
+
+
+def release(step: DataFrame) -> None:
+    """Free the space of a result of :func:`materialize` that nothing will read again. Other frames are left alone."""
+    if folder := _step_folders.pop(step, None):
+        _free(step.sparkSession, folder)
+
+
+def advance(step: DataFrame, following: DataFrame) -> DataFrame:
+    """:func:`materialize` the next pass of a loop, and :func:`release` the pass that it was computed from."""
+    following = materialize(following)
+    release(step)
+    return following
+
+
+def result_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what a job returns, and free all other scratch space that it took."""
+    folder = new_path(spark, "step")
+    with scope(spark):
+        return _store(job(), spark, folder)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
