@@ -7,21 +7,23 @@ Popular items make the number of such pairs grow with the square of a group, so
   that subset goes, so each is linked to the first few only. That loses neither a best match nor a connection.
 * Larger profiles, which are seldom alike, meet on a few of their rarest items and are then compared. Where a crowd
   meets, near copies stand in for each other in the same way, and what is left is spread over the cluster in tiles.
-* Profiles too large to hold in an array are compared row by row, among themselves.
+* Profiles too large to hold in an array meet on a prefix of their rarest items, by :mod:`.large_sets`.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators import large_sets
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup, matching, tiled_join, without
 from ordermill.operators.partitioning import fan_out
 from ordermill.operators.ranking import first_per_group, top_per_group
 from ordermill.session import concurrently
-from ordermill.sources.scratch import materialize, materialize_all
+from ordermill.sources.scratch import materialize, materialize_all, result_of
 
 # The largest sets that are split into all subsets, that may get signatures of three items, and that fit an array.
 SMALL_SET = 6
@@ -108,8 +110,20 @@ def nearest(profiles: Profiles, n: int) -> DataFrame:
 
 
 def look_alikes(profiles: Profiles) -> DataFrame:
-    """One alike member for every member that has one. This takes far fewer links than :func:`nearest`."""
-    links = alike_links(profiles, 2)
+    """One alike member for nearly every member that has one. This takes far fewer links than :func:`nearest`.
+
+    Pairs of sets of up to ``MEDIUM_SET`` items are all found. A pair with a larger set is found by MinHash, with a
+    chance of 98% if it is only just alike and almost surely if it is more so.
+    """
+    sets = profiles.sets
+    medium = sets.where(f"2 * size > {MEDIUM_SET} AND 2 * size <= {LARGEST_ARRAY}")
+    rows = profiles.big_sets.union(medium.select("group", "profile", "size", F.explode("items")))
+    links = _gathered(
+        sets.sparkSession,
+        lambda: _subset_links(sets, 2),
+        lambda: _signature_links(sets.where(f"size <= {MEDIUM_SET}"), 2),
+        lambda: _both_ways(large_sets.some_alike_pairs(rows)),
+    )
     # A subset link may understate what a pair shares, but a profile's best link never does.
     best = first_per_group(links.selectExpr("*", _JACCARD), ["group", "profile"], [F.desc("jaccard"), "other"])
     followers = profiles.members.where("member <> profile")
@@ -140,12 +154,16 @@ def communities(profiles: Profiles) -> DataFrame:
 
 def alike_links(profiles: Profiles, leaders: int) -> DataFrame:
     """Links from each profile to alike ones. One is left out only where ``leaders`` earlier ones are as alike."""
-    parts = concurrently(
+    return _gathered(
         profiles.sets.sparkSession,
-        lambda: materialize(_subset_links(profiles.sets, leaders)),
-        lambda: materialize(_signature_links(profiles.sets, leaders)),
-        lambda: materialize(_both_ways(_oversized_pairs(profiles.big_sets))),
+        lambda: _subset_links(profiles.sets, leaders),
+        lambda: _signature_links(profiles.sets, leaders),
+        lambda: _both_ways(large_sets.alike_pairs(profiles.big_sets, LARGEST_ARRAY)),
     )
+
+
+def _gathered(spark: SparkSession, *searches: Callable[[], DataFrame]) -> DataFrame:
+    parts = concurrently(spark, *(partial(result_of, spark, search) for search in searches))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -219,18 +237,6 @@ def _compare(met: DataFrame) -> DataFrame:
     return met.withColumn("shared", shared).where(_ALIKE).select(*_LINK)
 
 
-def _oversized_pairs(big_sets: DataFrame) -> DataFrame:
-    others = big_sets.selectExpr("group", "item", "profile AS other", "size AS other_size")
-    return (
-        tiled_join(big_sets.where(f"size > {LARGEST_ARRAY}"), others, ["item", "group"], "other")
-        .where(_SIZES_FIT)
-        .groupBy("group", "profile", "other", "size", "other_size")
-        .agg(F.count("*").alias("shared"))
-        .where(_ALIKE)
-        .select(*_LINK)
-    )
-
-
 def _both_ways(pairs: DataFrame) -> DataFrame:
     ends = "stack(2, profile, size, other, other_size, other, other_size, profile, size)"
     return pairs.selectExpr("group", "shared", f"{ends} AS (profile, size, other, other_size)")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ordermill.analytics import customers, segments
-from ordermill.operators import joins, set_similarity
+from ordermill.operators import joins, large_sets, set_similarity
 from tests.brute_force import best_k_means_cost, distances, smallest_linked
 from tests.support import TODAY, silver_frame, table, tuples
 
@@ -73,6 +73,20 @@ def test_look_alikes_are_never_false_and_never_missing(purchases, alike):
     assert len({row[:2] for row in found}) == len(found) == len(alike)
 
 
+def test_large_sets_that_are_only_just_alike_are_all_found_exactly_and_nearly_all_by_sketches(spark, monkeypatch):
+    monkeypatch.setattr(large_sets, "ITEMS_PER_SLICE", 200)
+    rng = random.Random(14)
+    unions = [rng.sample(range(600), 200) for _ in range(100)]
+    sets = {f"C{n}-{side}": union[side : side + 150] for n, union in enumerate(unions) for side in (0, 50)}
+    rows = [("CA", customer, f"P{item}") for customer, items in sets.items() for item in items]
+    bought = table(spark, "shipping_state string, customer_id string, product_name string", rows)
+    exact = tuples(customers.most_similar(bought).drop("match_rank"))
+    partners = [(f"C{n}-{side}", f"C{n}-{50 - side}") for n in range(100) for side in (0, 50)]
+    assert exact == sorted(("CA", *pair, 100, 0.5) for pair in partners)
+    sketched = tuples(customers.look_alikes(bought))
+    assert set(sketched) <= set(exact) and len(sketched) >= 0.9 * len(exact)
+
+
 @pytest.mark.usefixtures("at_any_scale")
 def test_audiences_follow_every_chain(purchases, alike):
     leaders = smallest_linked((buyer, (buyer[0], other)) for buyer, matches in alike.items() for other in matches)
