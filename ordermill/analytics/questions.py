@@ -1,151 +1,150 @@
 """Answers to plain-language sales questions, read from the marts.
 
-Key words pick a saved, read-only query and fill its slots: a measure, what to rank, a period and exact filters. The
-question's text never becomes SQL. A word that fills no slot leads to a question back instead of a guess.
+Key words pick a saved report. Any other question is a total, a breakdown or a ranking of one measure. A condition
+that cannot be honoured leads to a question back instead of a guess, only rankings are cut, and every answer says what
+it assumed and how many rows it left out.
 """
 
 import re
-from dataclasses import dataclass, field
-from datetime import date, timedelta
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.analytics import bundles, categories, products, summaries
-from ordermill.analytics.scope import TOP_N, restrict
-from ordermill.functions.dates import Period
+from ordermill.analytics.saved_reports import REPORTS, Defaults, Report, Request
+from ordermill.analytics.scope import restrict
+from ordermill.analytics.wording import DIMENSION_WORDS, UnclearQuestion, Wording
 from ordermill.functions.money import usd_text
 from ordermill.marts import core
-from ordermill.operators.ranking import top
+from ordermill.operators.ranking import row_numbers, top
 from ordermill.schemas import MONEY
+from ordermill.sources.scratch import materialize
 
-# The words that name each dimension and measure, and those that carry no meaning for the query.
-DIMENSION_WORDS = {
-    "product_name": r"products?",
-    "store_name": r"stores?",
-    "category": r"category|categories",
-    "shipping_state": r"(?:shipping )?states?",
-    "customer_id": r"customers?",
-    "order_date": r"days?",
-}
+# The words that name each measure, and the column whose distinct values a measure counts.
+_HOW_MANY = "(?:how many|number of|most|fewest|unique) (?:different |unique )?"
 MEASURE_WORDS = {
-    "unique_customers": r"(?:how many|most|fewest|unique) customers",
     "orders": r"orders",
     "units": r"units|quantity|volume",
     "revenue": r"revenue|sales|spend|spent",
+    "unique_customers": f"{_HOW_MANY}customers",
+    "products": f"{_HOW_MANY}products",
+    "stores": f"{_HOW_MANY}stores",
+    "categories": f"{_HOW_MANY}categories",
+    "states": f"{_HOW_MANY}(?:shipping )?states",
+}
+COUNTED = {
+    "orders": "order_id",
+    "unique_customers": "customer_id",
+    "products": "product_name",
+    "stores": "store_name",
+    "categories": "category",
+    "states": "shipping_state",
 }
+MOST_WORDS = "top|best|highest|greatest|most"
+LEAST_WORDS = "worst|bottom|lowest|least|fewest|underperforming"
+# The words that mean nothing for a total, and those that would change the meaning of any report.
 FILLER_WORDS = frozenset(
-    "a are best by did do for frequently from greatest had has have highest how in is lifetime many me most much of "
-    "our recently s sell selling show sold the top total was we were what which who".split()
+    "a are between by did do each for from had has have how in is lifetime many me much number of our over per s sell "
+    "selling show sold the there total was we were what which who".split()
 )
-_DAY = r"(\d{4}-\d{2}-\d{2})"
-_UNQUOTED = r'(?=[^"]*(?:"[^"]*"[^"]*)*\Z)'
-
-# The phrases that ask for a report of its own, what its rows are about, and how it follows from lines and today.
-SAVED_REPORTS = (
-    (r"trending", "product_name", products.trending),
-    (r"(?:haven't|have not) sold", "product_name", lambda lines, today: products.stale(core.dim_product(lines), today)),
-    (r"(?:bought|ordered) together", "product_name", lambda lines, _: bundles.frequent_sets(lines)),
-    (r"compare yesterday to last week", "category", summaries.yesterday_against_week_before),
-    (r"margins?", "category", lambda lines, _: categories.margins(lines)),
-    (r'all orders|(?<=" )order', None, lambda lines, _: lines),
+CONDITION_WORDS = (
+    r"""\w*\d\w*|["'][^"']+["']|(?:this|last|next|past) \w+|year|quarter|today|since|before|after|until|except|"""
+    "excluding|without|only|not|january|february|march|april|in may|june|july|august|september|october|november|"
+    "december|worst|bottom|lowest|least|fewest"
 )
 
 
-class UnclearQuestion(ValueError):
-    """The question cannot be answered as asked; the message asks back."""
-
-
 @dataclass(frozen=True)
-class Question:
-    """A total of ``measure``, or the ``n`` values of ``dimension`` with most (or least) of it."""
-
-    measure: str = "revenue"
-    dimension: str | None = None
-    period: Period | None = None
-    n: int = TOP_N
-    least: bool = False
-    filters: dict[str, str] = field(default_factory=dict)
-
-
-def reply(text: str, today: date, marts: core.Marts) -> DataFrame:
-    """The saved report that a question asks for, or else the total or ranking of :func:`answer`."""
-    for phrase, subject, report in SAVED_REPORTS:
-        rest, found = re.subn(rf"\b(?:{phrase})\b{_UNQUOTED}", " ", text, flags=re.IGNORECASE)
-        if found and (scope := understand(rest, today)).dimension in (None, subject):
-            return report(restrict(marts.order_lines, scope.period, **scope.filters), today)
-    return answer(understand(text, today), marts)
-
-
-def understand(text: str, today: date) -> Question:
-    """Fill the slots from a question such as ``Top 3 products in state "CA" by units last month``."""
-    rest = text
-
-    def take(pattern: str) -> re.Match | None:
-        nonlocal rest
-        if found := re.search(rf"(?<!\w)(?:{pattern})(?!\w)", rest, re.IGNORECASE):
-            rest = rest[: found.start()] + " " + rest[found.end() :]
-        return found
-
-    filters = {name: found[1] for name, word in DIMENSION_WORDS.items() if (found := take(rf'(?:{word}) "([^"]*)"'))}
-    period = None
-    if found := take(rf"(?:between|from) {_DAY} (?:and|to) {_DAY}") or take(rf"on {_DAY}"):
-        period = Period(_day(found[1]), _day(found[found.lastindex]))
-    elif found := take(r"last (\d+) days"):
-        period = Period.days_before(today, int(found[1]))
-    elif take("last week"):
-        period = Period.days_before(today - timedelta(today.weekday()), 7)
-    elif take("last month"):
-        period = Period.month_before(today)
-    elif take("yesterday"):
-        period = Period.days_before(today, 1)
-    count = take(r"(?<=top )\d+|(?<=best )\d+|(?<=worst )\d+|(?<=bottom )\d+")
-    measure = next((name for name, word in MEASURE_WORDS.items() if take(word)), "revenue")
-    least = bool(take("worst|bottom|lowest|least|fewest|underperforming") or re.search("fewest customers", text, re.I))
-    dimension = next((name for name, word in DIMENSION_WORDS.items() if take(word)), None)
-    if unknown := [word for word in re.findall(r"\w+", rest.lower()) if word not in FILLER_WORDS]:
+class Answer:
+    """The ``rows`` that a ``report`` gave, and what it ``assumed``. The other fields are set for a top list only."""
+
+    report: str
+    rows: DataFrame
+    assumed: tuple[str, ...]
+    top_n: int | None = None
+    top_n_assumed: bool | None = None
+    rows_left_out: int | None = None
+
+
+def reply(text: str, marts: core.Marts, defaults: Defaults) -> Answer:
+    """Answer a question such as ``Top 3 products in state "CA" by units last month``, or raise a question back."""
+    wording = Wording(text)
+    report = next((report for report in REPORTS if all(map(wording.find, report.cues))), None)
+    count = wording.take_count()
+    for cue in report.cues if report else ():
+        wording.take(cue)
+    asked = Request(marts, defaults, wording.filters, wording.take_period(defaults.today), count)
+    name, rows = _from_report(report, wording, asked) if report else _from_measure(wording, asked)
+    if asked.top_n is None:
+        if count is not None:
+            raise UnclearQuestion(f"Which {count} do you mean? This answer is no ranking.")
+        return Answer(name, rows, tuple(asked.assumed))
+    rows = materialize(rows)
+    return Answer(name, rows, tuple(asked.assumed), asked.top_n, count is None, asked.competing.count() - rows.count())
+
+
+def _from_report(report: Report, wording: Wording, asked: Request) -> tuple[str, DataFrame]:
+    foreign = [words for column, words in DIMENSION_WORDS.items() if column not in report.about.split()]
+    if unhonoured := wording.find("|".join([CONDITION_WORDS, "by (?:units|quantity|volume|orders)", *foreign])):
+        raise UnclearQuestion(f"Shall I show {report.name} without regard to '{unhonoured[0]}'?")
+    return report.name, report.build(asked)
+
+
+def _from_measure(wording: Wording, asked: Request) -> tuple[str, DataFrame]:
+    """``answer_rank``, ``subject``, ``measure``, ``value`` and ``value_text``, and the ``mart`` that was read."""
+    least, most = wording.find(LEAST_WORDS), wording.find(MOST_WORDS)
+    measure = next((name for name, words in MEASURE_WORDS.items() if wording.take(words)), None)
+    dimension = next((name for name, words in DIMENSION_WORDS.items() if wording.take(words)), None)
+    known = FILLER_WORDS | {*MOST_WORDS.split("|"), *LEAST_WORDS.split("|")}
+    if unknown := [word for word in re.findall(r"\w+", wording.rest.lower()) if word not in known]:
         raise UnclearQuestion(
             f"What do you mean by '{' '.join(unknown)}'? I can total or rank revenue, units, orders or customers."
         )
-    return Question(measure, dimension, period, int(count[0]) if count else TOP_N, least, filters)
-
-
-def answer(question: Question, marts: core.Marts) -> DataFrame:
-    """``answer_rank``, ``subject``, ``measure``, ``value`` and ``value_text``, and the ``mart`` that was read."""
-    mart, values = _values(question, marts)
-    subject = F.col(question.dimension).cast("string") if question.dimension else F.lit("total")
-    values = values.select(subject.alias("subject"), F.col(question.measure).cast(MONEY).alias("value"))
-    order = [F.asc("value") if question.least else F.desc("value"), "subject"]
-    text = usd_text("value") if question.measure == "revenue" else F.format_number("value", 0)
-    return top(values, order, question.n, "answer_rank").select(
-        "answer_rank",
+    if not measure and (wording.find("how many|number of") or not (dimension or asked.period or asked.filters)):
+        raise UnclearQuestion("Do you mean revenue, units, orders, customers, products or stores?")
+    if (least or most) and not dimension:
+        raise UnclearQuestion("Shall I rank products, stores, categories, states, customers or days?")
+    if not measure:
+        measure = "revenue"
+        asked.assumed.append("measured by revenue")
+    mart, values = _values(measure, [dimension] if dimension else [], asked)
+    subject = F.col(dimension).cast("string") if dimension else F.lit("total")
+    values = values.select(subject.alias("subject"), F.col("value").cast(MONEY).alias("value"))
+    order = [F.asc("value") if least else F.desc("value"), "subject"]
+    if least or most:
+        kind, ranked = "ranking", top(values, order, asked.list_length(values), "answer_rank")
+    elif dimension:
+        kind, ranked = "breakdown", row_numbers(values, [], order, "answer_rank", "subjects")
+    else:
+        kind, ranked = "total", values.withColumn("answer_rank", F.lit(1))
+    text = usd_text("value") if measure == "revenue" else F.format_number("value", 0)
+    return kind, ranked.select(
+        F.col("answer_rank").cast("bigint").alias("answer_rank"),
         "subject",
-        F.lit(question.measure).alias("measure"),
+        F.lit(measure).alias("measure"),
         "value",
         text.alias("value_text"),
         F.lit(mart).alias("mart"),
     )
 
 
-def _day(text: str) -> date:
-    try:
-        return date.fromisoformat(text)
-    except ValueError:
-        raise UnclearQuestion(f"Which day do you mean by {text}?") from None
-
-
-def _values(question: Question, marts: core.Marts) -> tuple[str, DataFrame]:
-    """The measure per subject from the smallest mart that gives it exactly; distinct counts do not add up."""
-    measure, keys = question.measure, [question.dimension] if question.dimension else []
-    lifetime = question.period is None and not question.filters
-    additive = measure in ("revenue", "units")
-    if lifetime and keys == ["product_name"] and additive:
-        totals = marts.dim_product.selectExpr(*keys, "total_revenue AS revenue", "total_units_sold AS units")
-        return "dim_product", totals
-    if lifetime and keys == ["store_name"] and measure in ("revenue", "orders"):
-        return "dim_store", marts.dim_store.selectExpr(*keys, "total_revenue AS revenue", "total_orders AS orders")
-    if additive and {*keys, *question.filters} <= set(core.FACT_KEY):
-        days = restrict(marts.daily_revenue, question.period, **question.filters)
-        return "fct_daily_revenue", days.groupBy(*keys).agg(F.expr(f"coalesce(sum({measure}), 0) AS {measure}"))
-    lines = restrict(marts.order_lines, question.period, **question.filters)
-    return "fct_orders", lines.groupBy(*keys).agg(*core.sales_measures())
+def _values(measure: str, keys: list[str], asked: Request) -> tuple[str, DataFrame]:
+    """The ``value`` per key from the smallest mart that gives it exactly; distinct counts do not add up."""
+    marts, counted = asked.marts, COUNTED.get(measure)
+    if asked.period is None and not asked.filters:
+        in_dimensions = {
+            ("product_name", "revenue"): ("dim_product", "total_revenue"),
+            ("product_name", "units"): ("dim_product", "total_units_sold"),
+            ("products",): ("dim_product", "count(*)"),
+            ("store_name", "revenue"): ("dim_store", "total_revenue"),
+            ("store_name", "orders"): ("dim_store", "total_orders"),
+            ("stores",): ("dim_store", "count(*)"),
+        }
+        if (*keys, measure) in in_dimensions:
+            mart, value = in_dimensions[*keys, measure]
+            return mart, getattr(marts, mart).selectExpr(*keys, f"{value} AS value")
+    value = F.expr(f"count(DISTINCT {counted}) AS value" if counted else f"coalesce(sum({measure}), 0) AS value")
+    if {*keys, *asked.filters, counted} <= {*core.FACT_KEY, None}:
+        days = restrict(marts.daily_revenue, asked.period, **asked.filters)
+        return "fct_daily_revenue", days.groupBy(*keys).agg(value)
+    return "fct_orders", asked.lines(asked.period).withColumnRenamed("quantity", "units").groupBy(*keys).agg(value)

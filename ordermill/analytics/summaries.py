@@ -12,18 +12,18 @@ from ordermill.marts import core
 from ordermill.operators.joins import lookup
 
 
-def yesterday_against_week_before(lines: DataFrame, today: date) -> DataFrame:
-    """Each category's sales of yesterday beside those of the same weekday a week earlier."""
+def yesterday_against_week_before(daily_revenue: DataFrame, today: date) -> DataFrame:
+    """Each category's sales of yesterday beside those of the same weekday a week earlier, from the daily fact."""
     day = today - timedelta(1)
     on_day = F.col("order_date") == day
     return (
-        lines.where(among("order_date", [day, day - timedelta(7)]))
+        daily_revenue.where(among("order_date", [day, day - timedelta(7)]))
         .groupBy("category")
         .agg(
             sum_where(on_day, "revenue").alias("revenue"),
             sum_where(~on_day, "revenue").alias("revenue_week_ago"),
-            sum_where(on_day, "quantity").alias("units"),
-            sum_where(~on_day, "quantity").alias("units_week_ago"),
+            sum_where(on_day, "units").alias("units"),
+            sum_where(~on_day, "units").alias("units_week_ago"),
         )
         .withColumn("revenue_change", difference("revenue", "revenue_week_ago"))
         .withColumn("pct_change", percent_change("revenue", "revenue_week_ago"))

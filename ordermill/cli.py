@@ -6,18 +6,16 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from dataclasses import replace
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 import ordermill
-from ordermill.analytics.questions import UnclearQuestion
+from ordermill.analytics.wording import UnclearQuestion
 from ordermill.commands import COMMANDS
 from ordermill.functions.dates import Period
 from ordermill.plans.catalogue import PLANS
-from ordermill.quality.rules import BLOCK, FLAG, STANDARD, Policy
 from ordermill.session import build_session
 
 
@@ -40,19 +38,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, p
     flag = "--" + parameter.name.replace("_", "-")
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     default = present.get(parameter.name, parameter.default)
+    several = "+" if get_origin(parameter.annotation) is Sequence else None
     if parameter.name == "folder":
         parser.add_argument("folder", help="a snapshot or a warehouse; it is only read")
-    elif parameter.name == "policy":
-        codes = {"nargs": "+", "default": [], "choices": [rule.code for rule in STANDARD.rules], "metavar": "RULE"}
-        parser.add_argument("--block", help="rules that shall reject a line", **codes)
-        parser.add_argument("--flag", help="rules that shall only mark a line", **codes)
-        parser.add_argument("--duplicate-key", choices=("raw", "cleaned"), default=STANDARD.duplicate_key)
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif default is parameter.empty:
-        parser.add_argument(flag, type=_READERS[kind], required=True)
+        parser.add_argument(flag, type=_READERS[kind], nargs=several, required=True)
     elif kind in _READERS:
-        several = "+" if get_origin(parameter.annotation) is Sequence else None
         parser.add_argument(flag, type=_READERS[kind], nargs=several, default=default, help="default: %(default)s")
 
 
@@ -80,16 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _policy(options: argparse.Namespace) -> Policy:
-    severities = dict.fromkeys(options.flag, FLAG) | dict.fromkeys(options.block, BLOCK)
-    return replace(STANDARD.regraded(severities), duplicate_key=options.duplicate_key)
-
-
 def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     wanted = inspect.signature(options.function).parameters
     values = {name: value for name, value in vars(options).items() if name in wanted}
-    if "policy" in wanted:
-        values["policy"] = _policy(options)
     result = options.function(spark, **values)
     if result is not None and options.output:
         result.write.parquet(options.output)

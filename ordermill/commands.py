@@ -3,6 +3,7 @@
 Each function is one sub-command, and its parameters are that command's options.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -11,23 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
 from ordermill.analytics import questions
+from ordermill.analytics.saved_reports import Defaults
 from ordermill.functions.dates import Period, distinct_dates
 from ordermill.ingest import ledger
-from ordermill.jobs import housekeeping, loader, recovery, refresh, screen
+from ordermill.jobs import erasure, housekeeping, loader, recovery, refresh, screen
+from ordermill.jobs.answers import AnswerFolder
 from ordermill.jobs.loader import Loader
-from ordermill.monitoring import service_levels
-from ordermill.quality.rules import Policy
+from ordermill.monitoring import drift, service_levels
+from ordermill.quality import rulebook
+from ordermill.quality.rules import BLOCK, FLAG
 from ordermill.sources.landing import LandingZone
-from ordermill.sources.warehouse import Warehouse
+from ordermill.sources.warehouse import PRODUCT_COSTS, Warehouse
 from ordermill.streaming import files
 
+log = logging.getLogger(__name__)
+
 
 def _read(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     return spark.read.schema(schemas.ddl(schema)).parquet(path)
 
 
-def _loader(spark: SparkSession, landing: str, warehouse: str, today: date, policy: Policy) -> Loader:
-    return Loader(LandingZone(spark, landing), Warehouse(spark, warehouse), today, policy)
+def _loader(spark: SparkSession, landing: str, warehouse: str, today: date | None) -> Loader:
+    return Loader(LandingZone(spark, landing), Warehouse(spark, warehouse), today, incremental_marts=True)
 
 
 def validate(spark: SparkSession, landing: str) -> DataFrame:
@@ -40,32 +46,27 @@ def load(
     landing: str,
     warehouse: str,
     today: date,
-    policy: Policy,
     events: str | None = None,
-    incremental_marts: bool = False,
+    rebuild_marts: bool = False,
 ) -> DataFrame:
     """Take new files through ledger, raw table and screening to marts and archive."""
     announced = _read(spark, events, schemas.FILE_EVENTS) if events else None
-    job = _loader(spark, landing, warehouse, today, policy)
-    return replace(job, incremental_marts=incremental_marts).run(announced)
+    return replace(_loader(spark, landing, warehouse, today), incremental_marts=not rebuild_marts).run(announced)
 
 
-def watch(spark: SparkSession, landing: str, warehouse: str, policy: Policy, interval: str | None = None) -> None:
+def watch(spark: SparkSession, landing: str, warehouse: str, interval: str | None = None) -> None:
     """Load files as they land, looking at every interval (such as "1 minute"), or else until none is left."""
-    job = Loader(LandingZone(spark, landing), Warehouse(spark, warehouse), policy=policy, incremental_marts=True)
-    files.watch(job, interval)
+    files.watch(_loader(spark, landing, warehouse, None), interval)
 
 
-def replay(
-    spark: SparkSession, landing: str, warehouse: str, today: date, policy: Policy, only: Sequence[str] = ()
-) -> DataFrame:
+def replay(spark: SparkSession, landing: str, warehouse: str, today: date, only: Sequence[str] = ()) -> DataFrame:
     """Load files that were fixed and uploaded again, although the ledger knows their names."""
-    return recovery.replay_known_files(_loader(spark, landing, warehouse, today, policy), only)
+    return recovery.replay_known_files(_loader(spark, landing, warehouse, today), only)
 
 
-def resume(spark: SparkSession, landing: str, warehouse: str, today: date, policy: Policy) -> DataFrame:
+def resume(spark: SparkSession, landing: str, warehouse: str, today: date) -> DataFrame:
     """Finish every load that the ledger shows as failed or stuck."""
-    return recovery.resume_unfinished(_loader(spark, landing, warehouse, today, policy))
+    return recovery.resume_unfinished(_loader(spark, landing, warehouse, today))
 
 
 def restore(spark: SparkSession, landing: str, warehouse: str, loads: Period = Period()) -> DataFrame:
@@ -73,26 +74,48 @@ def restore(spark: SparkSession, landing: str, warehouse: str, loads: Period = P
     return recovery.restore_from_archive(LandingZone(spark, landing), Warehouse(spark, warehouse), loads)
 
 
-def screen_date(spark: SparkSession, warehouse: str, load_date: date, today: date, policy: Policy) -> DataFrame:
+def screen_date(spark: SparkSession, warehouse: str, load_date: date, today: date) -> DataFrame:
     """Screen or replay one load date, replacing its silver and dead-letter rows, and update the marts."""
     tables = Warehouse(spark, warehouse)
-    counters = screen.run_load_date(tables, load_date, today, policy)
+    counters = screen.run_load_date(tables, load_date, today)
     refresh.update_marts(tables, [load_date])
     return counters
 
 
-def backfill(spark: SparkSession, warehouse: str, today: date, policy: Policy, loads: Period = Period()) -> DataFrame:
+def backfill(spark: SparkSession, warehouse: str, today: date, loads: Period = Period()) -> DataFrame:
     """Screen a range of load dates, by default all, as if day by day, and update the marts."""
     tables = Warehouse(spark, warehouse)
-    counters = screen.backfill(tables, today, loads, policy)
+    counters = screen.backfill(tables, today, loads)
     refresh.update_marts(tables, distinct_dates(counters))
     return counters
 
 
-def rebuild(spark: SparkSession, warehouse: str, today: date, policy: Policy) -> DataFrame:
-    """Screen all of raw afresh and rebuild the marts, after tables were lost or rules have changed."""
+def set_rules(
+    spark: SparkSession,
+    warehouse: str,
+    block: Sequence[str] = (),
+    flag: Sequence[str] = (),
+    duplicate_key: str | None = None,
+) -> DataFrame:
+    """Regrade quality rules for every later load and replay, and list all stored versions. No row changes yet."""
+    tables = Warehouse(spark, warehouse)
+    policy = rulebook.in_force(tables)[1].regraded(dict.fromkeys(flag, FLAG) | dict.fromkeys(block, BLOCK))
+    rulebook.enact(tables, replace(policy, duplicate_key=duplicate_key or policy.duplicate_key))
+    return tables.table(rulebook.VERSIONS).read().orderBy("rule_version")
+
+
+def rebuild(
+    spark: SparkSession,
+    warehouse: str,
+    today: date,
+    block: Sequence[str] = (),
+    flag: Sequence[str] = (),
+    duplicate_key: str | None = None,
+) -> DataFrame:
+    """Screen all of raw afresh and rebuild the marts. Rules regraded here stay in force, as with set-rules."""
+    set_rules(spark, warehouse, block, flag, duplicate_key)
     tables = Warehouse(spark, warehouse)
-    recovery.rebuild_from_raw(tables, today, policy)
+    recovery.rebuild_from_raw(tables, today)
     return refresh.mart_totals(tables)
 
 
@@ -106,6 +129,27 @@ def refresh_marts(spark: SparkSession, warehouse: str, load_dates: Sequence[date
     return refresh.mart_totals(tables)
 
 
+def check_marts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the order dates on which the stored daily fact no longer agrees with silver."""
+    tables = Warehouse(spark, warehouse)
+    return drift.daily_revenue_drift(tables.daily_revenue.read(), tables.silver.read())
+
+
+def set_costs(spark: SparkSession, warehouse: str, costs: str) -> None:
+    """Store a Parquet table of product_name and unit_cost, from which margins are then worked out."""
+    Warehouse(spark, warehouse).table(PRODUCT_COSTS).overwrite(spark.read.parquet(costs))
+
+
+def erase(
+    spark: SparkSession, warehouse: str, customers: Sequence[str] = (), listed_in: str | None = None
+) -> DataFrame:
+    """Erase the personal data of the given customers, and of each customer_id listed in a Parquet table."""
+    ids = erasure.id_table(spark, customers)
+    if listed_in:
+        ids = ids.union(spark.read.parquet(listed_in).select("customer_id"))
+    return erasure.erase_customers(Warehouse(spark, warehouse), ids)
+
+
 def update_statuses(spark: SparkSession, warehouse: str, updates: str) -> DataFrame:
     """Apply a Parquet table of status changes to the ledger."""
     changes = _read(spark, updates, schemas.STATUS_UPDATES)
@@ -139,7 +183,18 @@ def check_export(spark: SparkSession, warehouse: str, events: str, today: date)
 
 def ask(spark: SparkSession, warehouse: str, question: str, today: date) -> DataFrame:
     """Answer a plain-language sales question from the stored marts."""
-    return questions.reply(question, today, refresh.stored_marts(Warehouse(spark, warehouse)))
+    answer = questions.reply(question, refresh.stored_marts(Warehouse(spark, warehouse)), Defaults.on(today))
+    if answer.assumed:
+        log.info("Assumed: %s", "; ".join(answer.assumed))
+    if answer.rows_left_out:
+        log.info("The list leaves out %d further row(s)", answer.rows_left_out)
+    return answer.rows
+
+
+def ask_all(spark: SparkSession, warehouse: str, asked: Sequence[str], answers: str, today: date) -> DataFrame:
+    """Answer several questions into a new folder, and list what each assumed or asked back."""
+    marts = refresh.stored_marts(Warehouse(spark, warehouse))
+    return AnswerFolder(spark, answers).answer_all(asked, marts, Defaults.on(today)).orderBy("question_no")
 
 
 COMMANDS = (
@@ -151,12 +206,17 @@ COMMANDS = (
     restore,
     screen_date,
     backfill,
+    set_rules,
     rebuild,
     refresh_marts,
+    check_marts,
+    set_costs,
+    erase,
     update_statuses,
     add_column,
     expire_raw,
     list_orphans,
     check_export,
     ask,
+    ask_all,
 )

@@ -1,7 +1,5 @@
 """What an object's name says: whether the loader takes it, under which load date, and where it is archived."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +57,6 @@ def first_uploads(files: DataFrame) -> DataFrame:
     return first_per_group(files, ["file_name"], ["time_created", "object_name"])
 
 
-def archive_folder(load_date: date) -> str:
-    """The folder in which the files of a load date are archived."""
-    return f"{ARCHIVE}/{load_date.isoformat().replace('-', '/')}"
-
-
 def archive_name() -> Column:
     """The object name under which a routed file is archived."""
     return F.expr(f"concat('{ARCHIVE}/', replace(string(load_date), '-', '/'), '/', file_name)")

@@ -53,7 +53,11 @@ def order_view(warehouse: Warehouse, name: str = ORDER_VIEW) -> DataFrame:
 def stored_marts(warehouse: Warehouse) -> core.Marts:
     """The marts as they lie in the warehouse, for questions to read."""
     tables = (warehouse.daily_revenue, warehouse.dim_product, warehouse.dim_store)
-    return core.Marts(*(table.read() for table in tables), core.order_lines(warehouse.silver.read()))
+    return core.Marts(
+        *(table.read() for table in tables),
+        lambda period: core.order_lines(warehouse.lines_ordered_in(period)),
+        warehouse.unit_costs(),
+    )
 
 
 def mart_totals(warehouse: Warehouse) -> DataFrame:

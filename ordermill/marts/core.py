@@ -1,10 +1,12 @@
 """The star schema: the daily revenue fact, the product and store dimensions, and the order-line view."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import Period
 from ordermill.schemas import PERSONAL_COLUMNS, SOURCE_COLUMNS
 
 FACT_KEY = ("order_date", "store_name", "category")
@@ -13,12 +15,16 @@ ORDER_VIEW_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name not in PERSON
 
 @dataclass(frozen=True)
 class Marts:
-    """All that a business question can reach. None of it holds personal data."""
+    """All that a business question can reach. None of it holds personal data.
+
+    ``order_lines`` gives the order view for a period of order dates, or for ``None`` all of it.
+    """
 
     daily_revenue: DataFrame
     dim_product: DataFrame
     dim_store: DataFrame
-    order_lines: DataFrame
+    order_lines: Callable[[Period | None], DataFrame]
+    unit_costs: DataFrame | None = None
 
 
 def sales_measures() -> list[Column]:
@@ -79,6 +85,10 @@ def order_lines(silver: DataFrame) -> DataFrame:
     return silver.selectExpr(*ORDER_VIEW_COLUMNS)
 
 
-def derive_marts(silver: DataFrame) -> Marts:
+def derive_marts(silver: DataFrame, unit_costs: DataFrame | None = None) -> Marts:
     """All four marts, computed from silver when they are read."""
-    return Marts(daily_revenue(silver), dim_product(silver), dim_store(silver), order_lines(silver))
+
+    def lines(period: Period | None) -> DataFrame:
+        return order_lines(silver.where(period.holds()) if period else silver)
+
+    return Marts(daily_revenue(silver), dim_product(silver), dim_store(silver), lines, unit_costs)

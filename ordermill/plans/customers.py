@@ -1,5 +1,6 @@
 """Plans that answer questions about customers."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.analytics import customers, segments
 from ordermill.analytics.scope import TOP_N, restrict
 from ordermill.functions.dates import Period
+from ordermill.jobs import erasure
 from ordermill.marts import core
 from ordermill.plans.snapshot import REPORTING_DAY, REPORTING_PERIOD, Snapshot
 
@@ -41,10 +43,18 @@ def similar_customers(spark: SparkSession, folder: str, n: int = TOP_N) -> DataF
 
 
 def similar_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Any one true look-alike for every customer who has one, without ranking all of them."""
+    """Any one true look-alike for nearly every customer who has one, without comparing all of them."""
     return customers.look_alikes(Snapshot(spark, folder).silver)
 
 
 def customer_communities(spark: SparkSession, folder: str) -> DataFrame:
     """The promotion audiences that chains of similar customers form within a state."""
     return customers.audiences(Snapshot(spark, folder).silver)
+
+
+def erase_customer_data(
+    spark: SparkSession, folder: str, customer_ids: Sequence[str] = ("CUS-000000001", "CUS-000000002")
+) -> DataFrame:
+    """Erase customers from a copy of raw, silver and dead letter, and report what each load date is left with."""
+    warehouse = Snapshot(spark, folder).warehouse("raw", "silver", "dead_letter")
+    return erasure.erase_customers(warehouse, erasure.id_table(spark, customer_ids))

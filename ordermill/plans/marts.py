@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import distinct_dates
 from ordermill.jobs import refresh
 from ordermill.marts import core, history, incremental, rollups
+from ordermill.monitoring import drift
 from ordermill.operators.partitioning import spread
 from ordermill.plans.snapshot import Snapshot
 from ordermill.sources.scratch import materialize
@@ -106,3 +107,13 @@ def dim_store_incremental(
     """The store dimension after later loads were merged in and one was withdrawn, with each row's ``change``."""
     update = incremental.update_dim_store
     return _maintained(Snapshot(spark, folder), DIM_STORE, ["store_name"], update, built_before, withdrawn)
+
+
+def mart_drift(
+    spark: SparkSession, folder: str, built_before: date = FIRST_BUILD_BEFORE, withdrawn: date = WITHDRAWN_LOAD
+) -> DataFrame:
+    """The order dates on which a fact stored from the early loads disagrees with silver after one was withdrawn."""
+    snapshot, load_date = Snapshot(spark, folder), F.col("load_date")
+    fact = snapshot.warehouse().daily_revenue
+    fact.overwrite(core.daily_revenue(snapshot.silver.where(load_date < built_before)))
+    return drift.daily_revenue_drift(fact.read(), snapshot.silver.where(load_date != withdrawn))

@@ -1,31 +1,17 @@
 """Plans that answer questions about products, categories, states and stores."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermill.analytics import bundles, categories, products, questions, regions, spelling, stores, summaries
+from ordermill.analytics import bundles, categories, products, regions, spelling, stores, summaries
 from ordermill.analytics.scope import TOP_N, restrict
 from ordermill.functions.dates import Period
-from ordermill.marts import core
-from ordermill.plans.snapshot import FEED_START, REPORTING_DAY, REPORTING_PERIOD, Snapshot
-
-FIRST_FULL_WEEK = FEED_START + timedelta(-FEED_START.weekday() % 7)
-
-EVERYDAY_QUESTIONS = (
-    "Which store had the highest revenue yesterday?",
-    "What are the top 10 best-selling products by revenue?",
-    "Which stores are underperforming?",
-    "How many customers did we have last month?",
-    'Top 3 categories by units in state "CA" last month',
-)
+from ordermill.plans.snapshot import FEED_START, FIRST_FULL_WEEK, REPORTING_DAY, REPORTING_PERIOD, Snapshot
 
 
 def _lines(spark: SparkSession, folder: str, period: Period | None = None, **exactly: str | None) -> DataFrame:
-    return restrict(core.order_lines(Snapshot(spark, folder).silver), period, **exactly)
+    return restrict(Snapshot(spark, folder).order_lines(period), **exactly)
 
 
 def top_products_by_revenue(
@@ -72,9 +58,15 @@ def price_tier_volume(spark: SparkSession, folder: str, period: Period = REPORTI
     return categories.price_tiers(_lines(spark, folder, period))
 
 
-def category_margin(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Categories ranked by how much of their list prices they keep. A snapshot has no costs to give a profit."""
-    return categories.margins(_lines(spark, folder, period))
+def category_margin(
+    spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD, costs: str | None = None
+) -> DataFrame:
+    """Categories ranked by gross margin, given costs; without any, by how much of their list prices they keep.
+
+    ``costs`` is a Parquet table of ``product_name`` and ``unit_cost``. By default the folder's own costs are used.
+    """
+    unit_costs = spark.read.parquet(costs) if costs else Snapshot(spark, folder).unit_costs
+    return categories.margins(_lines(spark, folder, period), unit_costs)
 
 
 def top_products_by_state(
@@ -139,12 +131,12 @@ def store_day_orders(
 
 def day_vs_last_week(spark: SparkSession, folder: str, today: date = REPORTING_DAY) -> DataFrame:
     """Yesterday against the same weekday a week earlier, by category."""
-    return summaries.yesterday_against_week_before(_lines(spark, folder), today)
+    return summaries.yesterday_against_week_before(Snapshot(spark, folder).marts.daily_revenue, today)
 
 
 def last_month_summary(spark: SparkSession, folder: str, today: date = REPORTING_DAY) -> DataFrame:
     """The totals of the previous calendar month."""
-    return summaries.last_month(_lines(spark, folder), today)
+    return summaries.last_month(_lines(spark, folder, Period.month_before(today)), today)
 
 
 def formatted_summary(spark: SparkSession, folder: str, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -185,15 +177,3 @@ def state_typos(spark: SparkSession, folder: str) -> DataFrame:
 def product_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each product name's canonical spelling, and the revenue that its spellings split."""
     return spelling.canonical_names(_lines(spark, folder))
-
-
-def answer_business_question(
-    spark: SparkSession, folder: str, asked: Sequence[str] = EVERYDAY_QUESTIONS, today: date = REPORTING_DAY
-) -> DataFrame:
-    """The answers to plain-language questions, one block of rows per ``question``. Nothing is written."""
-    marts = Snapshot(spark, folder).marts
-    answers = (
-        questions.answer(questions.understand(text, today), marts).select(F.lit(text).alias("question"), "*")
-        for text in asked
-    )
-    return reduce(DataFrame.unionByName, answers)

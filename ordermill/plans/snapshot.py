@@ -1,11 +1,12 @@
 """A snapshot of an order feed: a folder with one Parquet table each for bucket, events, ledger, raw and silver."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
+from ordermill.analytics.scope import restrict
 from ordermill.functions.dates import Period
 from ordermill.jobs import refresh
 from ordermill.marts import core
@@ -16,6 +17,7 @@ from ordermill.sources.warehouse import Warehouse
 
 # The moments at which the snapshot's tables stand. They are the plans' default parameters.
 FEED_START = date(2025, 7, 1)
+FIRST_FULL_WEEK = FEED_START + timedelta(-FEED_START.weekday() % 7)
 REPORTING_DAY = date(2026, 8, 20)
 REPORTING_PERIOD = Period(date(2025, 6, 1), REPORTING_DAY)
 LOADING_DAY = date(2026, 12, 3)
@@ -62,11 +64,25 @@ class Snapshot:
         self.spark = spark
         self.folder = folder
 
+    def order_lines(self, period: Period | None = None) -> DataFrame:
+        """The order view, or one period of it. In a warehouse that reads only the loads with such order dates."""
+        live = Warehouse(self.spark, self.folder)
+        return core.order_lines(live.lines_ordered_in(period) if live.exists() else restrict(self.silver, period))
+
+    @property
+    def unit_costs(self) -> DataFrame | None:
+        """The optional table ``product_costs`` of a snapshot, or the costs stored in a warehouse."""
+        for path in paths.existing_below(self.spark, self.folder, ["product_costs.parquet"]):
+            return self.spark.read.parquet(path)
+        return Warehouse(self.spark, self.folder).unit_costs()
+
     @property
     def marts(self) -> core.Marts:
         """The stored marts of a warehouse. A snapshot has none, so they are derived from its silver."""
         live = Warehouse(self.spark, self.folder)
-        return refresh.stored_marts(live) if live.daily_revenue.exists() else core.derive_marts(self.silver)
+        if live.daily_revenue.exists():
+            return refresh.stored_marts(live)
+        return core.derive_marts(self.silver, self.unit_costs)
 
     def warehouse(self, *tables: str) -> Warehouse:
         """A new warehouse that starts with copies of the named ones of raw, silver, dead_letter and ledger."""

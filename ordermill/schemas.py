@@ -68,6 +68,8 @@ LEDGER: Schema = {
 
 STATUS_UPDATES: Schema = {"pipeline_id": "string", "pipeline_status": "string", "updated_at": "timestamp"}
 
+PRODUCT_COSTS: Schema = {"product_name": "string", "unit_cost": MONEY}
+
 DAILY_REVENUE: Schema = {
     "order_date": "date",
     "store_name": "string",

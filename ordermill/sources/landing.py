@@ -1,21 +1,37 @@
 """The folder or bucket in which CSV files land and are archived."""
 
-from collections.abc import Sequence
-from functools import partial
-
+import logging
+import re
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from itertools import batched
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import sieve
+from ordermill.operators.joins import without
 from ordermill.operators.partitioning import fan_out
 from ordermill.session import ship_by_value
 from ordermill.sources import object_store, paths, scratch
+from ordermill.sources.table import Layout, Table
 
 ship_by_value(object_store.__name__)
 
+log = logging.getLogger(__name__)
+
 INCOMING = "incoming"
 ARCHIVE = "archive"
-CSV_GLOB = "*[cC][sS][vV]"
+FILES_PER_READ = 20_000
+# The object versions that were moved, but had to be left where they were.
+LEFT_BEHIND = Layout(
+    f"{ARCHIVE}/_left_behind", {"stored_name": "string", "modified_micros": "bigint", "size_bytes": "bigint"}
+)
+# Spark skips hidden and unfinished files, Hadoop refuses colons, and both take some characters for a pattern.
+HIDDEN_NAME = r"(\A|/)[._]|\._COPYING_(/|\z)"
+AWKWARD_NAME = HIDDEN_NAME + r"|[:*?\[\]{}\\]"
 # Splits are cut further into 2^14 lines, because a few large ones would fall unevenly on the partitions of a shuffle.
 SPLIT_LINE_BITS = 14
 # The low bits of monotonically_increasing_id, which count the rows of one task.
@@ -30,12 +46,32 @@ def _object_name(stored_name: str) -> Column:
     return _percent_decode(F.regexp_replace(stored_name, f"%(?!{object_store.ESCAPE_CODES})", "%25"))
 
 
+def file_key() -> Column:
+    """The ``file`` under which :meth:`LandingZone.read` gives the lines of the object in ``stored_name``."""
+    name = F.col("stored_name")
+    return F.when(name.rlike(AWKWARD_NAME), F.concat(F.lit("/"), F.sha2(name, 256))).otherwise(name)
+
+
+def _path_below(folder: str) -> Column:
+    """The path below ``folder`` of the file that a row was read from."""
+    path = F.replace(_percent_decode(F.col("_metadata.file_path")), F.lit(":///"), F.lit(":/"))
+    return F.substr(path, F.lit(len(folder.replace(":///", ":/")) + 1))
+
+
+def _blamed_file(error: Exception, folder: str, files: Sequence[str]) -> str | None:
+    """Which of the files below ``folder`` Spark could not find or read, if that is what the error says."""
+    message = unquote(str(error)).replace(":///", ":/")
+    if not re.search("PATH_NOT_FOUND|FAILED_READ_FILE", message):
+        return None
+    return max((file for file in files if folder.replace(":///", ":/") + file in message), key=len, default=None)
+
+
 class LandingZone:
     """Lists, reads, copies and removes objects, always in Spark tasks.
 
-    Files are removed only from a folder that this run made itself. In anybody else's folder a move leaves its
-    source behind and an expiry only reports: the ledger keeps such files from being loaded twice, and the
-    bucket's own lifecycle rule disposes of them.
+    Files are removed only from a folder that this run made itself. In anybody else's folder an expiry only
+    reports, and a move leaves its source for the bucket's own lifecycle rule. That version of the source is noted in
+    ``LEFT_BEHIND`` and counts as gone from then on.
 
     Args:
         root: the folder that holds ``incoming/`` and ``archive/``.
@@ -47,6 +83,7 @@ class LandingZone:
         self.spark = spark
         self.root = paths.qualified(spark, root).rstrip("/")
         self.inventory = inventory
+        self._left_behind = Table(spark, self.root, LEFT_BEHIND)
 
     @property
     def removes_files(self) -> bool:
@@ -60,10 +97,10 @@ class LandingZone:
         fan_out(files, "object_name").foreachPartition(partial(object_store.put, self.root))
 
     def objects(self, folder: str = "", levels: int = 1) -> DataFrame:
-        """The objects now below ``folder``, without hidden files.
+        """The objects now below ``folder``, whatever their names.
 
         The sub-folders that lie ``levels`` deep are dealt out to tasks. Spark's file sources cannot supply this
-        list: they leave out empty files, which the loader must report.
+        list: they leave out empty and hidden files, which the loader must report.
         """
         entries = self.spark.range(0, 1, 1, 1).select(
             F.lit(folder).alias("stored_name"),
@@ -75,9 +112,11 @@ class LandingZone:
         for _ in range(levels):
             entries = fan_out(entries.mapInArrow(one_level, object_store.LISTING), "stored_name")
         entries = entries.mapInArrow(all_levels, object_store.LISTING)
-        files = entries.where("NOT is_folder AND stored_name NOT RLIKE '(^|/)[._]'").withColumn(
-            "object_name", _object_name("stored_name")
-        )
+        name = F.col("stored_name")
+        bookkeeping = name.startswith(f"{LEFT_BEHIND.name}/") | name.rlike(object_store.UNFINISHED_COPY)
+        files = entries.where(~F.col("is_folder") & ~bookkeeping).withColumn("object_name", _object_name("stored_name"))
+        if self._left_behind.exists():
+            files = without(files, self._left_behind.read())
         if self.inventory is None:
             files = files.withColumns({"generation": F.lit(None), "time_created": F.lit(None)})
         else:
@@ -93,36 +132,61 @@ class LandingZone:
         )
         return scratch.materialize(described)
 
-    def lines(self, folders: Sequence[str], objects: DataFrame) -> DataFrame:
-        """The text lines of at least the given CSV objects below ``folders``, read in parallel splits.
+    def read(self, objects: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
+        """Store what ``parse`` makes of the :meth:`lines` of the listed objects. No other file is listed or opened.
+
+        Objects are read ``FILES_PER_READ`` at a time. One whose name Spark cannot take is read from a scratch copy.
 
-        ``file`` is the object's stored name. A line's place in it is given by its ``split`` and, within that,
-        ``position``. Files modified before or after all of ``objects`` are not opened.
+        Returns:
+            The parsed rows, and the :func:`file_key` of each object that could not be read and was left out.
+        """
+        keyed = objects.select("stored_name", file_key().alias("file"))
+        parts, unreadable = [], []
+        for group in batched((file for _, file in keyed.hint("rebalance").toLocalIterator()), FILES_PER_READ):
+            sources = {f"{self.root}/": [file for file in group if not file.startswith("/")]}
+            if awkward := [file for file in group if file.startswith("/")]:
+                sources[self._copy_to_scratch(keyed.where(F.col("file").isin(awkward)))] = awkward
+            while any(sources.values()):
+                try:
+                    lines = (self.lines(folder, files) for folder, files in sources.items() if files)
+                    parts.append(scratch.materialize(parse(reduce(DataFrame.union, lines))))
+                    break
+                except (PySparkException, Py4JJavaError) as error:
+                    blamed = {_blamed_file(error, *source) for source in sources.items()} - {None}
+                    if not blamed:
+                        raise
+                    log.warning("Could not read %s; going on without it", ", ".join(blamed))
+                    unreadable += blamed
+                    sources = {folder: sorted(set(files) - blamed) for folder, files in sources.items()}
+        nothing = self.spark.sql("SELECT '' AS file, 0L AS split, 0L AS position, '' AS line WHERE false")
+        return reduce(DataFrame.union, parts or [parse(nothing)]), unreadable
+
+    def lines(self, folder: str, files: Sequence[str]) -> DataFrame:
+        """The text lines of the files at ``folder + file``, read in parallel splits.
+
+        A line's place in its ``file`` is given by its ``split`` and, within that, ``position``.
         """
-        first, last = objects.agg(F.min("modified_micros"), F.max("modified_micros")).first()
-        if first is None:
-            return self.spark.sql("SELECT '' AS file, 0L AS split, 0L AS position, '' AS line WHERE false")
-        roots = [f"{self.root}/{folder}" for folder in folders]
         with paths.listing(self.spark):
-            text = self.spark.read.text(roots, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_GLOB)
-        since, until = first // 1_000_000, last // 1_000_000 + 1
-        lines = text.where(
-            f"_metadata.file_modification_time >= timestamp_seconds({since})"
-            f" AND _metadata.file_modification_time <= timestamp_seconds({until})"
-        ).select(
-            self.stored_name(F.col("_metadata.file_path")).alias("file"),
+            text = self.spark.read.text([folder + file for file in files], lineSep="\n")
+        lines = text.select(
+            _path_below(folder).alias("file"),
             F.expr("_metadata.file_block_start AS first_byte"),
             F.expr(f"monotonically_increasing_id() & {2**_ROW_BITS - 1} AS position"),
             F.expr("value AS line"),
         )
         split = f"shiftleft(first_byte, {_ROW_BITS - SPLIT_LINE_BITS}) | shiftright(position, {SPLIT_LINE_BITS})"
-        placed = lines.selectExpr("file", f"{split} AS split", "position", "line")
-        return sieve(placed, objects.selectExpr("stored_name AS file"))
+        return lines.selectExpr("file", f"{split} AS split", "position", "line")
+
+    def _copy_to_scratch(self, keyed: DataFrame) -> str:
+        folder = scratch.new_path(self.spark, "renamed")
+        paths.make_folder(self.spark, folder)
+        copies = fan_out(keyed.selectExpr("stored_name", "substr(file, 2)"), "stored_name")
+        copies.foreachPartition(partial(object_store.copy_out, self.root, folder))
+        return folder
 
-    def stored_name(self, url: Column) -> Column:
-        """The path below the landing folder of a file URL that Spark reports."""
-        prefix = self.root.replace(":///", ":/") + "/"
-        return F.substr(F.replace(_percent_decode(url), F.lit(":///"), F.lit(":/")), F.lit(len(prefix) + 1))
+    def stored_name(self) -> Column:
+        """The path below the landing folder of the file that a row was read from."""
+        return _path_below(f"{self.root}/")
 
     def checksums(self) -> DataFrame:
         """``object_name``, ``size_bytes`` and ``content_sha256`` of every object, read from the files themselves."""
@@ -134,7 +198,10 @@ class LandingZone:
         """Give listed objects a new name. All are copied before any is removed, so a rerun finishes the move."""
         copies = objects.select("stored_name", new_name)
         fan_out(copies, "stored_name").foreachPartition(partial(object_store.copy, self.root))
-        self.remove(objects)
+        if self.removes_files:
+            self.remove(objects)
+        elif not objects.isEmpty():
+            self._left_behind.append(objects)
 
     def remove(self, objects: DataFrame) -> None:
         """Remove listed objects, provided that this run made the folder."""

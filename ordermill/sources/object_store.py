@@ -6,8 +6,10 @@ The module is shipped to the executors by value, so they need only PyArrow.
 import hashlib
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ from pyarrow import compute, fs
 
 LISTING = "stored_name string, is_folder boolean, size_bytes bigint, modified_micros bigint"
 DIGESTS = "object_name string, size_bytes bigint, stored_name string, content_sha256 string"
+ENTRIES_PER_BATCH = 10_000
+UNFINISHED_COPY = r"(\A|/)\.[0-9a-f]{32}\z"
 
 # Spark skips names that start with a dot or an underscore or end in ._COPYING_, and Hadoop refuses colons and empty
 # path segments.
@@ -45,16 +49,10 @@ def expand_folders(root: str, recursive: bool, batches: Iterable[pa.RecordBatch]
     for batch in batches:
         yield batch.filter(compute.invert(batch["is_folder"]))
         for name in batch.filter(batch["is_folder"])["stored_name"].to_pylist():
-            entries = [
-                {
-                    "stored_name": entry.path,
-                    "is_folder": not entry.is_file,
-                    "size_bytes": entry.size,
-                    "modified_micros": (entry.mtime_ns or 0) // 1000,
-                }
-                for entry in folder.get_file_info(fs.FileSelector(name, allow_not_found=True, recursive=recursive))
-            ]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+            listed = folder.get_file_info(fs.FileSelector(name, allow_not_found=True, recursive=recursive))
+            for entries in batched(listed, ENTRIES_PER_BATCH):
+                rows = ((entry.path, not entry.is_file, entry.size, (entry.mtime_ns or 0) // 1000) for entry in entries)
+                yield pa.record_batch(list(zip(*rows)), schema=batch.schema)
 
 
 def add_digests(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +89,18 @@ def copy(root: str, pairs: Iterable[tuple[str, str]]) -> None:
         folder.move(unfinished, target)
 
 
+def copy_out(root: str, target_root: str, pairs: Iterable[tuple[str, str]]) -> None:
+    """Copy ``(stored name, name in the target folder)`` pairs. A file that cannot be opened is passed over."""
+    folder, target = _open(root), _open(target_root)
+    for source, name in pairs:
+        try:
+            original = folder.open_input_stream(source, compression=None)
+        except (FileNotFoundError, PermissionError):
+            continue
+        with original, target.open_output_stream(name, compression=None) as duplicate:
+            shutil.copyfileobj(original, duplicate)
+
+
 def remove(root: str, stored_names: Iterable[tuple[str]]) -> None:
     """Remove those of the listed files that are still there."""
     folder = _open(root)

@@ -1,6 +1,6 @@
 """A folder of Parquet files with a declared schema, changed only through Spark's own writer."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +11,6 @@ from ordermill.operators.joins import without
 from ordermill.schemas import Schema, ddl
 from ordermill.session import concurrently
 from ordermill.sources import paths
-from ordermill.sources.scratch import materialize
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -28,6 +27,7 @@ class Layout:
         derived_from: the SQL that computes the partition, if it is no column of the schema.
         cluster: the sort order within files, which lets filters on these columns skip row groups.
         required: columns in which a null fails the write.
+        locator: a column for whose values a small side table tells the partitions that may hold them.
     """
 
     name: str
@@ -36,6 +36,7 @@ class Layout:
     derived_from: str | None = None
     cluster: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    locator: str | None = None
 
     @property
     def partition_sql(self) -> str | None:
@@ -50,6 +51,10 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.path = f"{root}/{layout.name}"
+        self._places = None
+        if layout.locator:
+            columns = {name: layout.schema[name] for name in (layout.locator, layout.partition)}
+            self._places = Table(spark, root, Layout(f"meta/places/{layout.name}", columns))
 
     def exists(self) -> bool:
         """Whether the table was ever created or written."""
@@ -72,6 +77,10 @@ class Table:
         with paths.listing(self.spark):
             return reader.parquet(*folders).selectExpr(*self.layout.schema)
 
+    def read_located(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Only the partitions with ``locator`` values that ``keep`` lets through. No other is listed or opened."""
+        return self.read(self.partitions_of(keep(self._places.read())) if self._places.exists() else None)
+
     def publish_view(self, name: str, columns: Collection[str]) -> None:
         """Register a session view of some columns. It is kept as SQL text, so every query lists the files anew."""
         # A path in SQL takes its schema from the files, and the table may not have any yet.
@@ -92,8 +101,10 @@ class Table:
         A partitioned table keeps its old rows until the new files are written, so a failed job does not empty it.
         """
         if self.layout.partition and self.exists():
-            rows = materialize(rows.selectExpr(*self.layout.schema))
-            self.replace_partitions(rows, self.partitions_of(rows.unionByName(self.read())))
+            old, new = (side.selectExpr(self.layout.partition_sql).distinct() for side in (self.read(), rows))
+            vanishing = [value for (value,) in old.subtract(new).collect()]
+            self.overwrite_partitions(rows)
+            self.empty_partitions(vanishing)
         else:
             self._write(rows, "overwrite")
 
@@ -156,6 +167,17 @@ class Table:
         columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.layout.schema.items())
         return self.spark.sql(f"SELECT {columns} WHERE false")
 
+    def _note_places(self, rows: DataFrame) -> None:
+        """Places are noted before their rows are written and never withdrawn, so a stop cannot hide a row."""
+        columns = list(self._places.layout.schema)
+        if self._places.exists() or not self.exists():
+            self._places.append(rows.select(columns).distinct())
+        else:
+            # Rows that were stored without a side table go in too, and it appears only when it is complete.
+            draft = f"{self._places.path}-draft"
+            rows.select(columns).union(self.read().select(columns)).distinct().write.parquet(draft, "append")
+            paths.rename(self.spark, draft, self._places.path)
+
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
         layout = self.layout
         checks = {name: f"coalesce({name}, raise_error('{layout.name}: {name} is null'))" for name in layout.required}
@@ -163,6 +185,8 @@ class Table:
         if layout.derived_from:
             columns.append(f"{layout.derived_from} AS {layout.partition}")
         rows = rows.selectExpr(*columns)
+        if self._places:
+            self._note_places(rows)
         partitioning = [layout.partition] if layout.partition else []
         if partitioning:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.

@@ -3,25 +3,28 @@
 import re
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.functions.dates import Period
 from ordermill.sources import paths
 from ordermill.sources.table import Layout, Table
 
 DIMENSION_BUCKETS = 16
 
-RAW = Layout("raw/orders_raw", schemas.RAW, "load_date", cluster=("source_file", "row_ordinal"))
+RAW = Layout("raw/orders_raw", schemas.RAW, "load_date", cluster=("source_file", "row_ordinal"), locator="source_file")
 OPTIONAL_COLUMNS = Layout("meta/optional_columns", {"column_name": "string"})
 
-# Loads are replaced by load date, so that is the partition. Order date and store are found through the sort order.
+# Loads are replaced by load date, so that is the partition. An order date is found through the side table of places
+# and then, like the store, through the sort order.
 SILVER = Layout(
     "silver/orders",
     schemas.SILVER,
     "load_date",
     cluster=("order_date", "store_name"),
     required=("order_id", "order_date"),
+    locator="order_date",
 )
 DEAD_LETTER = Layout("silver/orders_dead_letter", schemas.DEAD_LETTER, "load_date")
 LEDGER = Layout(
@@ -31,6 +34,7 @@ LEDGER = Layout(
     derived_from="unix_seconds(processed_at) div (30 * 86400)",
     cluster=("file_name",),
 )
+PRODUCT_COSTS = Layout("meta/product_costs", schemas.PRODUCT_COSTS)
 DAILY_REVENUE = Layout("marts/fct_daily_revenue", schemas.DAILY_REVENUE, "order_date", cluster=("store_name",))
 DIM_PRODUCT = Layout(
     "marts/dim_product",
@@ -74,6 +78,17 @@ class Warehouse:
         """The raw table with its optional columns, which read as null in files written before they were added."""
         return self.table(replace(RAW, schema=RAW.schema | dict.fromkeys(self.optional_columns(), "string")))
 
+    def lines_ordered_in(self, period: Period | None) -> DataFrame:
+        """The silver lines of a period of order dates, or all, read only from the loads that have any."""
+        if period is None:
+            return self.silver.read()
+        return self.silver.read_located(lambda places: places.where(period.holds())).where(period.holds())
+
+    def unit_costs(self) -> DataFrame | None:
+        """What each product costs the shop, if somebody has stored that."""
+        costs = self.table(PRODUCT_COSTS)
+        return costs.read() if costs.exists() else None
+
     def optional_columns(self) -> list[str]:
         """The source columns added by :meth:`add_source_column`."""
         declared = self.table(OPTIONAL_COLUMNS)

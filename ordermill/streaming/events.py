@@ -38,12 +38,11 @@ SLOW_LOADS = Layout(
 )
 
 ADMISSION_STREAM = "ledger_admission"
-JOIN_SALTS = 8
 
 
 def deduplicate(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each loadable event of an at-least-once stream to ``LOADABLE_EVENTS`` exactly once."""
-    once = runtime.first_sightings(ledger.loadable(events).select(*LOADABLE_EVENTS.schema))
+    once = ledger.loadable(events).select(*LOADABLE_EVENTS.schema).dropDuplicates(["event_id"])
     writer = once.writeStream.format("parquet").option("path", warehouse.table(LOADABLE_EVENTS).path)
     return runtime.start(writer, warehouse, "event_deduplication", interval)
 
@@ -82,16 +81,13 @@ def alert_on_slow_loads(
 ) -> StreamingQuery:
     """Append to ``SLOW_LOADS`` each run that ended ``target_seconds`` or more after its file was uploaded.
 
-    Event and run may arrive in either order and any time apart. The join is salted, so runs that race for one
-    event do not all wait under one key.
+    Event and run may arrive in either order and any time apart. An event waits in the join once, however often it is
+    delivered.
     """
-    uploads = runtime.first_sightings(events.select("event_id", "time_created")).withColumn(
-        "salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))")
-    )
-    salt = f"pmod(hash(pipeline_id), {JOIN_SALTS}) AS salt"
-    ended = finished_runs(runs).selectExpr("pipeline_id", "event_id", "file_name", "processed_at", "updated_at", salt)
+    uploads = events.select("event_id", "time_created").dropDuplicates(["event_id"])
+    ended = finished_runs(runs).select("pipeline_id", "event_id", "file_name", "processed_at", "updated_at")
     alerts = (
-        ended.join(uploads, ["event_id", "salt"])
+        ended.join(uploads, "event_id")
         .withColumn("queued_seconds", seconds_between("time_created", "processed_at"))
         .withColumn("latency_seconds", seconds_between("time_created", "updated_at"))
         .where(F.col("latency_seconds") >= target_seconds)

@@ -1,5 +1,8 @@
 """The loader as a stream over its landing folder."""
 
+import threading
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,24 +11,37 @@ from ordermill.ingest import ledger, routing
 from ordermill.jobs.loader import Loader
 from ordermill.jobs.recovery import resume_unfinished
 from ordermill.operators.joins import matching
-from ordermill.sources import paths
-from ordermill.sources.landing import INCOMING
+from ordermill.sources import paths, scratch
+from ordermill.sources.landing import HIDDEN_NAME, INCOMING
 from ordermill.streaming import runtime
 
 STREAM = "landing_folder"
+SWEEP_SECONDS = 60
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch(loader: Loader, interval: str | None = None) -> None:
-    """Load arriving files, looking every ``interval`` until the stream is stopped, or else until none is left."""
-    with paths.listing(loader.warehouse.spark):
-        start(loader, interval).awaitTermination()
+    """Load arriving files, looking every ``interval`` until the stream is stopped, or else until none is left.
+
+    Spark's file source passes over empty and hidden files. They are loaded with the next batch, or by a sweep every
+    ``SWEEP_SECONDS`` and at the end.
+    """
+    spark, turn, ended = loader.warehouse.spark, threading.Lock(), False
+    with paths.listing(spark):
+        query = start(loader, interval, turn)
+        while not ended:
+            ended = query.awaitTermination(SWEEP_SECONDS)
+            with turn, scratch.scope(spark):
+                runs, objects = _admit(loader, None, "sweep")
+                if not runs.isEmpty():
+                    loader.complete(runs, objects)
 
 
-def start(loader: Loader, interval: str | None = None) -> StreamingQuery:
+def start(loader: Loader, interval: str | None = None, turn: AbstractContextManager = nullcontext()) -> StreamingQuery:
     """Start taking each batch of arriving files through ledger, raw table, screening, marts and archive.
 
-    The stream carries only the files' names; their content is read by the loader, in parallel splits.
+    The stream carries only the files' names; their content is read by the loader, in parallel splits. Each batch
+    runs inside ``turn``, a lock shared with whoever else loads into the warehouse.
     """
     landing, warehouse = loader.landing, loader.warehouse
     incoming = f"{landing.root}/{INCOMING}"
@@ -35,7 +51,7 @@ def start(loader: Loader, interval: str | None = None) -> StreamingQuery:
         .schema(_BINARY_FILE)
         .options(recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="36500d")
         .load(incoming)
-        .select(landing.stored_name(F.col("_metadata.file_path")).alias("stored_name"))
+        .select(landing.stored_name().alias("stored_name"))
     )
 
     def load(arrived: DataFrame, batch_id: int) -> None:
@@ -44,14 +60,22 @@ def start(loader: Loader, interval: str | None = None) -> StreamingQuery:
         def runs_of_batch() -> DataFrame:
             return warehouse.ledger.read().where(F.col("pipeline_id") == ledger.run_id(admitted_by))
 
-        is_repeat = not runs_of_batch().isEmpty()
-        objects = landing.objects(INCOMING).withColumn("file_name", routing.base_name())
-        # The file source passes over empty files, but they must fail and block their name like any invalid one.
-        names = matching(objects, arrived).unionByName(objects.where("size_bytes = 0")).select("file_name").distinct()
-        runs = ledger.admit(warehouse.ledger, ledger.events_for(matching(objects, names), landing.root), admitted_by)
-        if is_repeat:
-            resume_unfinished(loader, runs_of_batch())
-        elif not runs.isEmpty():
-            loader.complete(runs, objects)
+        with turn:
+            is_repeat = not runs_of_batch().isEmpty()
+            runs, objects = _admit(loader, arrived, admitted_by)
+            if is_repeat:
+                resume_unfinished(loader, runs_of_batch())
+            elif not runs.isEmpty():
+                loader.complete(runs, objects)
 
     return runtime.start(runtime.per_batch(arrivals, load), warehouse, STREAM, interval)
+
+
+def _admit(loader: Loader, arrived: DataFrame | None, admitted_by: str) -> tuple[DataFrame, DataFrame]:
+    """Admit the names of the arrived files and of those that no stream reports. Returns the runs and the listing."""
+    objects = loader.landing.objects(INCOMING).withColumn("file_name", routing.base_name())
+    due = objects.where((F.col("size_bytes") == 0) | F.col("stored_name").rlike(HIDDEN_NAME))
+    if arrived is not None:
+        due = due.unionByName(matching(objects, arrived))
+    events = ledger.events_for(matching(objects, due.select("file_name").distinct()), loader.landing.root)
+    return ledger.admit(loader.warehouse.ledger, events, admitted_by), objects

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill import schemas
-from ordermill.functions.dates import distinct_dates
+from ordermill.functions.dates import distinct_dates, utc_today
 from ordermill.marts.core import FACT_KEY
 from ordermill.monitoring import dead_letters
 from ordermill.operators.joins import without
-from ordermill.quality import duplicates, screening
-from ordermill.quality.rules import STANDARD, Policy
+from ordermill.quality import duplicates, rulebook, screening
 from ordermill.session import concurrently
 from ordermill.sources.scratch import materialize
 from ordermill.sources.table import Layout, Table
@@ -28,12 +27,13 @@ REJECTION_WINDOWS = Layout(
 
 
 def screen(
-    raw: DataFrame, warehouse: Warehouse, today: date, policy: Policy = STANDARD, interval: str | None = None
+    raw: DataFrame, warehouse: Warehouse, today: date | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Split raw lines, arriving in load order, into silver and dead letter. A batch may end anywhere.
 
     Each line is screened once. The stream's memory is in tables: ``SEEN_LINES`` for copies within a load date, and
-    silver itself for orders accepted before.
+    silver itself for orders accepted before. Each batch takes the rules then in force and, unless ``today`` is fixed,
+    the UTC day on which it runs.
     """
     seen_lines = warehouse.table(SEEN_LINES)
     batches_since_start = itertools.count()
@@ -51,13 +51,15 @@ def screen(
 
         # Silver rows of later dates can only be this batch's own, from an attempt that was stopped.
         history = warehouse.silver.read().where(F.col("load_date") <= load_dates[0])
-        screened = materialize(screening.screen(batch, history, [], today, policy, seen_lines.read(load_dates)))
+        day, (version, policy) = today or utc_today(), rulebook.in_force(warehouse)
+        screened = materialize(screening.screen(batch, history, [], day, policy, seen_lines.read(load_dates)))
         concurrently(
             warehouse.spark,
             lambda: append_missing(warehouse.silver, screening.silver_rows(screened)),
             lambda: append_missing(warehouse.dead_letter, screening.dead_letter_rows(screened)),
             lambda: append_missing(seen_lines, duplicates.line_keys(batch, policy)),
         )
+        rulebook.note_screening(warehouse, load_dates, version)
 
     return runtime.start(runtime.per_batch(raw, split), warehouse, "screening", interval)
 
@@ -69,7 +71,7 @@ def maintain_daily_revenue(silver: DataFrame, warehouse: Warehouse, interval: st
     and revenue in one aggregation, whose changed groups are merged into the stored fact.
     """
     members = silver.selectExpr(*FACT_KEY, "stack(2, true, order_id, false, customer_id) AS (is_order, id)")
-    newcomers = runtime.first_sightings(members.where("id IS NOT NULL")).drop("id")
+    newcomers = members.where("id IS NOT NULL").dropDuplicates().drop("id")
     fact = (
         silver.select(*FACT_KEY, "quantity", "revenue")
         .unionByName(newcomers, allowMissingColumns=True)

@@ -9,7 +9,7 @@ import pytest
 from ordermill import cli, schemas
 from ordermill.functions.dates import Period
 from ordermill.quality.rules import REVENUE_MISMATCH
-from tests.support import NOON, csv_text, december, event, frame, raw_frame, run, tuples
+from tests.support import NOON, csv_text, december, event, frame, raw_frame, run, silver_frame, table, tuples
 
 EXPORT = "orders_20261201.csv"
 
@@ -39,6 +39,23 @@ def test_from_landed_files_to_answers_under_changing_rules(spark, command, bucke
     assert "$10.00" in command("ask", *site, "--question", "How did we do last month?")
     command("run", "dead_letter_top_reasons", warehouse.root, "--today", "2026-12-03", "--output", tmp_path / "report")
     assert tuples(spark.read.parquet(str(tmp_path / "report"))) == [(REVENUE_MISMATCH, 1, 1)]
+    (bucket / "incoming" / "orders_20261202.csv").write_text(csv_text({"order_id": "C", "revenue": "7"}))
+    command("load", "--landing", bucket, *site)
+    assert tuples(warehouse.dead_letter.read(), "failure_reasons") == [([REVENUE_MISMATCH],)] * 2
+
+
+def test_costs_drift_and_erasure(spark, command, warehouse, tmp_path):
+    site, costs = ("--warehouse", warehouse.root), str(tmp_path / "costs")
+    warehouse.silver.append(silver_frame(spark, [{}]))
+    assert "2026-11-30" in command("check-marts", *site)
+    assert "orders_silver" in command("erase", *site, "--customers", "C1")
+    assert tuples(warehouse.silver.read(), "customer_id", "customer_email") == [(None, None)]
+    assert "2026-11-30" not in command("check-marts", *site)
+    table(spark, "product_name string, unit_cost int", [("Kettle", 4)]).write.parquet(costs)
+    command("set-costs", *site, "--costs", costs)
+    asked = ("--today", "2026-12-03", "--asked", "Which category has the best margin?", "Any news?")
+    assert "What do you mean" in command("ask-all", *site, "--answers", tmp_path / "answers", *asked)
+    assert tuples(spark.read.parquet(str(tmp_path / "answers" / "answer_1")), "basis", "margin") == [("unit_cost", 2)]
 
 
 def test_screening_commands_keep_the_marts_current(spark, command, warehouse):

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from ordermill import schemas
 from ordermill.ingest import ledger
+from ordermill.jobs import refresh
 from ordermill.monitoring import loads
 from ordermill.operators.joins import lookup
 from ordermill.plans import monitoring, quality, sales
 from ordermill.plans.snapshot import Snapshot
 from ordermill.sources import csv_records, scratch
-from tests.support import TODAY, csv_text, settings, silver_frame, snapshot_folder, upload
+from tests.support import TODAY, csv_text, december, settings, silver_frame, snapshot_folder, upload
 
 
 def explained(rows: DataFrame, capsys) -> str:
@@ -34,6 +35,19 @@ def test_the_load_audit_prunes_partitions(spark, warehouse, capsys):
     assert any("PartitionFilters" in line and "2026-11-03" in line for line in plan.splitlines())
 
 
+def test_date_questions_on_a_warehouse_open_only_what_they_need(spark, warehouse, capsys):
+    days = [(1, 1), (1, 5), (2, 2), (3, 3)]
+    dated = [{"order_date": december(ordered), "load_date": december(loaded)} for ordered, loaded in days]
+    warehouse.silver.append(silver_frame(spark, dated))
+    refresh.rebuild_marts(warehouse)
+    lines = sales.store_day_orders(spark, warehouse.root, "Main", december(1))
+    assert {file.split("/")[-2] for file in lines.inputFiles()} == {"load_date=2026-12-01", "load_date=2026-12-05"}
+    assert lines.count() == 2
+    plan = explained(sales.day_vs_last_week(spark, warehouse.root, TODAY), capsys)
+    assert "fct_daily_revenue" in plan and "silver" not in plan
+    assert any("PartitionFilters" in line and "2026-12-02" in line for line in plan.splitlines())
+
+
 def test_rules_run_without_python_and_without_a_window(spark, capsys):
     plan = explained(quality.tag_blocking_reasons(spark, snapshot_folder("sf0.001")), capsys)
     assert "Python" not in plan
@@ -42,9 +56,9 @@ def test_rules_run_without_python_and_without_a_window(spark, capsys):
 
 def test_csv_files_are_scanned_and_shuffled_once(landing, capsys):
     upload(landing, {"incoming/a.csv": csv_text({}, {"shipping_city": '"two\nlines"'})})
-    records = csv_records.records(landing.lines(["incoming"], landing.objects()))
-    assert len(records.collect()) == 3
-    records.explain()
+    pieces = csv_records.pieces(landing.lines(landing.root, ["/incoming/a.csv"]))
+    assert len(pieces.collect()) == 4
+    pieces.explain()
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert len(set(re.findall(r"REPARTITION_BY_NUM, \[plan_id=(\d+)", final_plan))) == 1
 

@@ -56,6 +56,7 @@ def test_text_readers(spark, function):
 
 def test_quotients_are_rounded_once(spark):
     cases = {("0.009999999", 2): 0, ("0.01", 2): Decimal("0.01"), ("10", 3): Decimal("3.33"), ("1", 0): None}
+    cases |= {("-0.01", 2): Decimal("-0.01"), ("3" * 29 + ".014999999", 3): Decimal("1" * 29)}
     rows = table(spark, "amount decimal(38,9), n bigint", [(Decimal(amount), n) for amount, n in cases])
     assert [value for (value,) in rows.select(money.rounded_quotient("amount", "n", 2)).collect()] == [*cases.values()]
 

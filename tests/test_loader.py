@@ -2,12 +2,15 @@
 
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ordermill import schemas
+from ordermill.ingest import csv_files, raw_table, routing
 from ordermill.jobs import housekeeping, loader, recovery, refresh
 from ordermill.jobs.loader import Loader
+from ordermill.sources import scratch
 from ordermill.sources.landing import LandingZone
 from tests.support import (
     HEADER,
@@ -20,6 +23,7 @@ from tests.support import (
     raw_frame,
     run,
     silver_frame,
+    table,
     tuples,
     upload,
 )
@@ -104,13 +108,65 @@ def test_a_stop_between_copy_and_removal_loses_no_file(landing, monkeypatch):
     assert object_names(landing) == [ARCHIVED]
 
 
-def test_no_file_is_removed_from_a_folder_that_the_caller_named(spark, warehouse, tmp_path):
-    landing = LandingZone(spark, str(tmp_path / "bucket"))
-    upload(landing, {f"incoming/{EXPORT}": csv_text({})})
-    loader.archive(landing, loader.read_incoming(landing))
+def land(spark, bucket: Path, contents: dict[str, str]) -> LandingZone:
+    """Write files into a caller's own incoming folder, as any other program would."""
+    for name, content in contents.items():
+        (bucket / "incoming" / name).parent.mkdir(parents=True, exist_ok=True)
+        (bucket / "incoming" / name).write_text(content)
+    return LandingZone(spark, str(bucket))
+
+
+def test_no_landed_file_is_lost_and_none_fails_another(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermill.sources.landing.FILES_PER_READ", 5)
+    healthy = ("_late.csv", "_eu/orders_20261202.csv", ".x.csv", "export 09:30.csv", "[a]*.csv", "100%.csv", EXPORT)
+    strays = csv_text({"shipping_city": '"Springs'}, *[{}] * 5000, {"order_id": 'A"'})
+    contents = {name: csv_text({"order_id": name}) for name in healthy} | {"strays.csv": strays}
+    Loader(land(spark, tmp_path / "bucket", contents), warehouse, TODAY).run()
+    statuses = dict(tuples(warehouse.ledger.read(), "object_name", "pipeline_status"))
+    assert statuses == {f"incoming/{name}": "SUCCESS" if name in healthy else "FAILED" for name in contents}
+    assert tuples(warehouse.silver.read(), "order_id") == sorted(zip(healthy))
+
+
+def test_a_file_that_cannot_be_read_fails_alone(spark, tmp_path):
+    names = ("_gone.csv", "damaged.csv", "fine.csv", "gone.csv")
+    # A checksum file in Hadoop's format that does not match its data file.
+    checksums = {".damaged.csv.crc": "crc\0\0\0\2\0\0\0\0\0"}
+    landing = land(spark, tmp_path, dict.fromkeys(names, csv_text({})) | checksums)
+    listed = routing.eligible_files(landing.objects("incoming"))
+    for name in ("_gone.csv", "gone.csv"):
+        (tmp_path / "incoming" / name).unlink()
+    verdicts = tuples(csv_files.read(landing, listed).files, "file_name", "verdict")
+    assert verdicts == [(name, "ok" if name == "fine.csv" else "unreadable") for name in names]
+
+
+def test_in_a_callers_folder_an_archived_file_stays_but_counts_as_gone(spark, warehouse, tmp_path):
+    bucket, later = tmp_path / "bucket", "orders_20261202.csv"
+    flawed = csv_text({"order_id": "B", "quantity": "x"})
+    landing = land(spark, bucket, {EXPORT: csv_text({}), later: flawed, "x.txt": ""})
+    job = Loader(landing, warehouse, TODAY)
+    job.run()
+    assert recovery.replay_known_files(job).isEmpty()
     expired = housekeeping.expire_incoming(landing, warehouse.ledger.read(), datetime.now(UTC) + timedelta(8))
-    assert tuples(expired, "object_name", "name_loaded") == [(f"incoming/{EXPORT}", False)]
-    assert object_names(landing) == [ARCHIVED, f"incoming/{EXPORT}"]
+    assert tuples(expired, "object_name") == [("incoming/x.txt",)]
+
+    housekeeping.expire_raw(warehouse, december(1) + timedelta(90))
+    land(spark, bucket, {f"fixed/{later}": csv_text({"order_id": "B"})})
+    assert tuples(recovery.replay_known_files(job)) == [(december(2), 1, 1, 0, 1, 0)]
+    assert tuples(warehouse.raw.read(), "source_file", "quantity") == [(later, "2")]
+    assert {entry.name for entry in (bucket / "incoming").iterdir()} == {EXPORT, later, "x.txt", "fixed"}
+
+
+def test_a_load_reads_neither_other_files_nor_other_dates_and_frees_its_scratch(spark, warehouse, tmp_path):
+    warehouse.raw.append(raw_frame(spark, [{"source_file": "old.csv", "load_date": december(2)}, {}]))
+    counted = raw_table.rows_of_files(warehouse.raw, table(spark, "file_name string", [("a.csv",)]))
+    assert tuples(counted) == [(december(1), 1)]
+    assert not any("2026-12-02" in file for file in counted.inputFiles())
+    warehouse.ledger.append(frame(spark, schemas.LEDGER, [run("r", "known.csv")]))
+    contents = {EXPORT: csv_text({}), "known.csv": csv_text({}), ".known.csv.crc": "crc\0\0\0\2\0\0\0\0\0"}
+    with scratch.scope(spark):
+        report = Loader(land(spark, tmp_path / "bucket", contents), warehouse, TODAY).run()
+        assert tuples(report, "file_name", "status") == [(EXPORT, "SUCCESS")]
+        assert len(list(Path(report.inputFiles()[0].removeprefix("file:")).parents[1].iterdir())) == 1
 
 
 def test_an_object_name_cannot_lead_out_of_the_landing_folder(spark, tmp_path):

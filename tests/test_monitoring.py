@@ -1,11 +1,13 @@
-"""Dead-letter reports on rows that the feed seldom shows. The damaged JSON is made up for the tests."""
+"""Monitoring reports on rows that the feed seldom shows. The damaged JSON is made up for the tests."""
 
 import csv
 import json
+from datetime import UTC, datetime, timedelta
 
 from ordermill import schemas
-from ordermill.monitoring import dead_letters
-from tests.support import GOOD_CELLS, december, frame, tuples
+from ordermill.functions.dates import Period
+from ordermill.monitoring import dead_letters, loads, service_levels
+from tests.support import GOOD_CELLS, NOON, TODAY, december, event, frame, run, silver_frame, tuples
 
 
 def rejected(spark, *raw_rows: str):
@@ -29,3 +31,36 @@ def test_unreadable_json_counts_as_null_and_null_differs_from_empty(spark):
     rows = rejected(spark, *unreadable, "{}", '{"quantity": null}', '{"quantity": ""}', '{"quantity": " x"}\n')
     causes = tuples(dead_letters.root_causes(rows), "value_rank", "raw_value", "row_count", "share")
     assert causes == [(1, None, 6, 0.75), (2, "", 1, 0.125), (3, " x", 1, 0.125)]
+
+
+def test_an_export_at_exactly_half_past_four_utc_is_on_time(spark):
+    delays = {1: timedelta(), 2: timedelta(microseconds=1), 3: timedelta(seconds=119)}
+    uploads = [
+        event(str(day), f"incoming/orders_2026120{day}.csv")
+        | {"time_created": datetime(2026, 12, day, 4, 30, tzinfo=UTC) + delay}
+        for day, delay in delays.items()
+    ]
+    events = frame(spark, schemas.FILE_EVENTS, [*uploads, event("nested", "incoming/eu/orders_20261204.csv")])
+    arrivals = service_levels.export_arrivals(events, Period(december(1), december(4)))
+    expected = [("on_time", None), ("late", 0), ("late", 1), ("missing", None)]
+    assert [row[1:] for row in tuples(arrivals, "export_date", "status", "minutes_late")] == expected
+
+
+def test_percentiles_take_the_nearest_rank_and_limits_are_strict(spark):
+    finished = [run(str(n), f"{n}.csv", updated_at=NOON + timedelta(seconds=15 * n)) for n in range(1, 22)]
+    runs = frame(spark, schemas.LEDGER, [*finished, run("open", "open.csv", "IN_PROGRESS"), run("bad", "x", "FAILED")])
+    for seconds, stuck in ((540, 0), (541, 1)):
+        health = service_levels.run_health(runs, NOON + timedelta(seconds=seconds))
+        assert tuples(health) == [(december(1), 23, 21, 1, stuck, 21 / 23, False, 165, 300)]
+    events = frame(spark, schemas.FILE_EVENTS, [event(row["event_id"], row["object_name"]) for row in finished * 2])
+    assert tuples(service_levels.ingestion_latency(events, runs)) == [(december(1), 21, 19, 19 / 21, 165, 300)]
+
+
+def test_load_reports_count_calendar_days(spark):
+    ages = (31, 30, 23, 22)
+    silver = silver_frame(spark, [{"load_date": TODAY - timedelta(age)} for age in ages])
+    rejects = frame(spark, schemas.DEAD_LETTER, [{"load_date": TODAY - timedelta(age)} for age in (30, 22)])
+    assert tuples(loads.load_audit(silver, TODAY), "load_date") == [(TODAY - timedelta(age),) for age in ages[1:]]
+    assert tuples(loads.missing_days(silver, rejects), "gap_start", "gap_days") == [(TODAY - timedelta(29), 6)] * 6
+    trend = tuples(loads.reject_rate_trend(silver, rejects).drop("accepted", "rejected"))
+    assert [row[1:] for row in trend] == [(0, None, None), (0.5, 0, None), (0, 0.5, 0), (0.5, 0, None)]

@@ -1,79 +1,176 @@
-"""Plain-language questions and category margins."""
+"""Plain-language questions, against rows worked out by hand."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from ordermill.analytics import categories
-from ordermill.analytics.questions import Question, UnclearQuestion, answer, reply, understand
+from ordermill.analytics.questions import reply
+from ordermill.analytics.saved_reports import Defaults
+from ordermill.analytics.wording import UnclearQuestion, Wording
 from ordermill.functions.dates import Period
+from ordermill.jobs.answers import AnswerFolder
 from ordermill.marts import core
-from tests.support import TODAY, december, silver_frame, table, tuples
+from ordermill.plans import questions, statements
+from tests.support import TODAY, connect, december, silver_frame, snapshot_folder, tuples
 
 NOVEMBER = Period(date(2026, 11, 1), date(2026, 11, 30))
-YESTERDAY = Period(december(2), december(2))
+RANKED = ("answer_rank", "subject", "value_text", "mart")
+BRANCHES = [(f"S{n}", f"${n}.00") for n in range(1, 6)]
 
 
 @pytest.fixture(scope="module")
-def lines(spark):
+def marts(spark) -> core.Marts:
+    """Seven stores and four products. Fan last sold 31 days ago and Lamp exactly 30; Mug first sold in January."""
     mug = {"product_name": "Mug", "category": None, "revenue": "8"}
     large = {"order_id": "B", "store_name": "Mall", "order_date": december(2), "quantity": 300, "revenue": "1500"}
-    return silver_frame(spark, [{}, {}, mug, large | {"customer_id": None}])
+    earlier = [("Fan", 11, 2), ("Lamp", 11, 3), ("Mug", 1, 5), ("Mug", 11, 24), ("Kettle", 11, 25)]
+    branches = [
+        {"order_id": f"O{n}", "customer_id": "C2", "store_name": f"S{n}", "product_name": name, "quantity": n}
+        | {"order_date": date(2026, month, day), "unit_price": "1", "revenue": n}
+        for n, (name, month, day) in enumerate(earlier, 1)
+    ]
+    return core.derive_marts(silver_frame(spark, [{}, {}, mug, large | {"customer_id": None}, *branches]))
+
+
+def ranked(mart: str, *rows: tuple) -> list[tuple]:
+    return [(rank, *row, mart) for rank, row in enumerate(rows, 1)]
 
 
 @pytest.mark.parametrize(
-    ("text", "meaning"),
+    ("text", "period"),
     [
-        ("Which store sold the most yesterday?", Question("revenue", "store_name", YESTERDAY)),
-        ("How many customers did we have last month?", Question("unique_customers", None, NOVEMBER)),
-        ("worst 2 products by units", Question("units", "product_name", n=2, least=True)),
-        ('Top customers in store "Top 3"', Question("revenue", "customer_id", filters={"store_name": "Top 3"})),
+        ("last month", NOVEMBER),
+        ("over 2026-11-01 to 2026-11-30", NOVEMBER),
+        ("for 2026-11-01–2026-11-30?", NOVEMBER),
+        ("LAST \t week", Period(date(2026, 11, 23), date(2026, 11, 29))),
+        ("in the last 2 days", Period(december(1), december(2))),
+        ('in store "yesterday"', None),
     ],
 )
-def test_questions_are_understood(text, meaning):
-    assert understand(text, TODAY) == meaning
+def test_periods_are_understood(text, period):
+    assert Wording(text).take_period(TODAY) == period
 
 
-@pytest.mark.parametrize("text", ["Store performance?", "Show customer emails", "Trending stores", "on 2026-02-30"])
-def test_an_unclear_question_is_asked_back(lines, text):
+@pytest.mark.parametrize(
+    "text",
+    [
+        "",
+        "Store performance?",
+        "Show customer emails",
+        "Trending stores",
+        "on 2026-02-30",
+        "How many days?",
+        "Revenue by store and category",
+        "Which products were trending this year?",
+        "Top products by state by units",
+        "Top 3 price tiers",
+        "Show me all orders from store X on date Y",
+    ],
+)
+def test_an_unclear_question_is_asked_back(marts, text):
     with pytest.raises(UnclearQuestion):
-        reply(text, TODAY, core.derive_marts(lines))
+        reply(text, marts, Defaults.on(TODAY))
 
 
 @pytest.mark.parametrize(
-    ("text", "mart", "expected"),
+    ("text", "expected", "left_out"),
     [
-        ("Best products", "dim_product", [(1, "Kettle", "$1,520.00"), (2, "Mug", "$8.00")]),
-        ("Which stores are underperforming?", "dim_store", [(1, "Main", "$28.00"), (2, "Mall", "$1,500.00")]),
-        ("Top categories by units last month", "fct_daily_revenue", [(1, "Kitchen", "4"), (2, None, "2")]),
-        ("How many orders last month?", "fct_orders", [(1, "total", "1")]),
-        ('Top products in store "x\' OR 1=1"', "fct_orders", []),
+        ("Which store had the highest revenue yesterday?", ranked("fct_daily_revenue", ("Mall", "$1,500.00")), 0),
+        (
+            "What are the top 10 best-selling products by revenue?",
+            ranked("dim_product", ("Kettle", "$1,525.00"), ("Mug", "$15.00"), ("Lamp", "$2.00"), ("Fan", "$1.00")),
+            0,
+        ),
+        ("Which stores are underperforming?", ranked("dim_store", *BRANCHES), 2),
+        (
+            "What's the total lifetime revenue by store?",
+            ranked("dim_store", ("Mall", "$1,500.00"), ("Main", "$28.00"), *reversed(BRANCHES)),
+            None,
+        ),
+        ("worst 1 products by units", ranked("dim_product", ("Fan", "1")), 3),
+        ("How many stores do we have?", ranked("dim_store", ("total", "7")), None),
+        ("How many stores did we have last month?", ranked("fct_daily_revenue", ("total", "5")), None),
+        ("Top categories by units last month", ranked("fct_daily_revenue", ("Kitchen", "16"), (None, "2")), 0),
+        ("How many orders last month?", ranked("fct_orders", ("total", "5")), None),
+        ("How many customers did we have last month?", ranked("fct_orders", ("total", "2")), None),
+        ('Top products in store "x\' OR 1=1"', [], 0),
+        ('Revenue of store "Top 3 trending"', ranked("fct_daily_revenue", ("total", "$0.00")), None),
     ],
 )
-def test_answers_come_from_the_smallest_mart_that_is_exact(lines, text, mart, expected):
-    answered = answer(understand(text, TODAY), core.derive_marts(lines))
-    assert tuples(answered, "answer_rank", "subject", "value_text", "mart") == [(*row, mart) for row in expected]
+def test_only_rankings_are_cut_and_each_comes_from_the_smallest_exact_mart(marts, text, expected, left_out):
+    answer = reply(text, marts, Defaults.on(TODAY))
+    assert (tuples(answer.rows, *RANKED), answer.rows_left_out) == (expected, left_out)
+
+
+def test_an_answer_says_what_it_assumed(marts):
+    assert reply("Best stores", marts, Defaults.on(TODAY)).assumed == ("measured by revenue", "a list of 5")
+    assert reply("Best 2 stores by orders", marts, Defaults.on(TODAY)).assumed == ()
 
 
 @pytest.mark.parametrize(
-    ("text", "column", "expected"),
+    ("text", "columns", "expected"),
     [
-        ("Which products are trending?", "product_name", ["Kettle", "Mug"]),
-        ("Which products haven't sold recently?", "days_since", []),
-        ("Compare yesterday to last week, by category", "revenue_change", [1500]),
-        ('Show me all orders from store "Mall" on 2026-12-02', "order_id", ["B"]),
-        ('What did customer "C1" order?', "product_name", ["Kettle", "Kettle", "Mug"]),
-        ('Revenue of store "Trending"', "value_text", ["$0.00"]),
+        ("Compare yesterday to last week, by category", "category revenue_change", [("Kitchen", 1495)]),
+        ("Which category has the best margin?", "margin_rank category margin", [(1, "Kitchen", 0), (2, None, -2)]),
+        ("Which products are trending (recently increasing)?", "recent_units", [(6,), (309,)]),
+        ("Which products were trending last week?", "recent_units is_new", [(4, False), (5, True)]),
+        ("Top 1 trending products", "product_name", [("Kettle",)]),
+        ("Which products haven't sold recently?", "product_name days_since", [("Fan", 31)]),
+        ("Which products haven’t sold in the last 30 days?", "product_name", [("Fan",)]),
+        ("Which products have not sold in the last 29 days?", "product_name", [("Fan",), ("Lamp",)]),
+        ("Show me all orders from store Mall on date 2026-12-02", "order_id", [("B",)]),
+        ("What did customer C1 order?", "product_name", [("Kettle",), ("Kettle",), ("Mug",)]),
+        (
+            "Top 1 products between 2026-11-01 and 2026-11-30, including category and total orders",
+            "product_name category total_revenue total_orders",
+            [("Kettle", "Kitchen", 25, 2)],
+        ),
+        ("States of product 'Mug' month-over-month, 2026-10-01 to 2026-11-30", "revenue", [(0,), (Decimal(12),)]),
     ],
 )
-def test_some_questions_get_a_report_of_their_own(lines, text, column, expected):
-    assert tuples(reply(text, TODAY, core.derive_marts(lines)), column) == list(zip(expected))
-
-
-def test_margins_use_costs_where_given_and_list_prices_otherwise(spark, lines):
-    columns = ("margin_rank", "category", "basis", "margin")
-    assert tuples(categories.margins(lines), *columns) == [(1, "Kitchen", "list_price", 0), (2, None, "list_price", -2)]
-    costs = table(spark, "product_name string, unit_cost decimal(9,2)", [("Kettle", Decimal(4)), ("Mug", Decimal(1))])
-    expected = [(1, None, "unit_cost", 6), (2, "Kitchen", "unit_cost", 304)]
-    assert tuples(categories.margins(lines, costs), *columns) == expected
+def test_reports_take_period_and_count_as_parameters(marts, text, columns, expected):
+    assert tuples(reply(text, marts, Defaults.on(TODAY)).rows, *columns.split()) == expected
+
+
+def test_an_unclear_question_stops_no_other(spark, marts, tmp_path):
+    answers = AnswerFolder(spark, str(tmp_path))
+    answers.answer_all(["Any news?", "  HOW many\tSTORES? ", "What did customer C9 order?"], marts, Defaults.on(TODAY))
+    unclear, counted, empty = answers.transcript().orderBy("question_no").collect()
+    assert "any news" in unclear.asked_back and unclear.report is None
+    assert (counted.answer_rows, json.loads(counted.answer)["value"]) == (1, 7)
+    assert (empty.report, empty.answer_rows, empty.answer) == ("fct_orders", 0, None)
+
+
+def test_the_catalogue_is_answered_by_its_reports(spark):
+    folder = snapshot_folder("sf0.001")
+    database = connect(folder)
+
+    def rows(query: str) -> int:
+        return database.sql(f"SELECT count(*) FROM ({query})").fetchall()[0][0]
+
+    def top_list(key: str, condition: str, n: int) -> tuple:
+        pairs = f"FROM orders_silver WHERE order_date BETWEEN '2026-01-01' AND '2026-06-30' AND {condition}"
+        pairs = f"SELECT DISTINCT {key}, product_name {pairs}"
+        shown = rows(f"FROM ({pairs}) QUALIFY row_number() OVER (PARTITION BY {key}) <= {n}")
+        return shown, n, n == 5, rows(pairs) - shown
+
+    def whole(name: str) -> tuple:
+        return name, rows(statements.statement(name)), None, None, None
+
+    buyers = rows(f"SELECT DISTINCT customer_id FROM ({statements.statement('period_lines')}) WHERE customer_id <> ''")
+    spenders = "FROM orders_silver WHERE customer_id <> '' AND category <> '' GROUP BY ALL HAVING sum(revenue) > 0"
+    assert [row[1:] for row in tuples(questions.answer_question_catalogue(spark, folder))] == [
+        ("top_products_per_category", *top_list("category", "true", 3)),
+        whole("category_aov_units"),
+        whole("revenue_per_order_vs_units"),
+        ("top_products_by_state", *top_list("shipping_state", "shipping_state <> ''", 5)),
+        whole("state_product_outliers"),
+        whole("sales_velocity"),
+        ("bulk_customers", 10, 5, True, 2 * buyers - 10),
+        ("customer_segments", rows(f"SELECT customer_id {spenders}"), None, None, None),
+        whole("promotion_priority"),
+        whole("price_tier_volume"),
+        whole("product_bundles"),
+    ]

@@ -1,5 +1,7 @@
 """Tables and the scratch folder."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -44,6 +46,23 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, warehouse):
         warehouse.table(STOCK).replace_partitions(stock(spark, (2, "stray", 1)), [december(1)])
 
 
+def test_a_locator_also_finds_rows_that_were_stored_without_one(spark, warehouse):
+    warehouse.table(STOCK).append(stock(spark, (1, "tea", 1), (2, "jam", 2)))
+    located = warehouse.table(replace(STOCK, locator="item"))
+    located.append(stock(spark, (3, "tea", 3)))
+    assert tuples(located.read_located(lambda places: places.where("item = 'tea'")), "units") == [(1,), (3,)]
+
+
+def test_a_loop_frees_each_pass_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = scratch.advance(given, given.selectExpr("id + 1 AS id"))
+    first_files = first.inputFiles()
+    second = scratch.advance(first, first.selectExpr("id + 1 AS id"))
+    assert (tuples(given), tuples(second)) == ([(0,), (1,), (2,)], [(2,), (3,), (4,)])
+    assert not any(paths.exists(spark, file) for file in first_files)
+
+
 def test_silver_refuses_a_line_without_an_order_id(spark, warehouse):
     with pytest.raises(PySparkException, match="order_id is null"):
         warehouse.silver.append(silver_frame(spark, [{"order_id": None}]))

@@ -12,6 +12,7 @@ from ordermill import schemas
 from ordermill.jobs.loader import Loader
 from ordermill.marts import core
 from ordermill.quality.rules import REPEATED_LINE, SEEN_PREVIOUSLY
+from ordermill.sources.landing import LandingZone
 from ordermill.streaming import events, files, lines, runtime
 from tests.support import NOON, TODAY, csv_text, december, event, frame, raw_frame, run, silver_frame, tuples, upload
 
@@ -85,7 +86,10 @@ def test_a_slow_load_is_reported_once_whichever_side_comes_first(spark, warehous
     for deliveries, runs in (([just, just, quick], [slow_run]), ([slow, just], [just_run, quick_run])):
         event_feed = deliver(frame(spark, schemas.FILE_EVENTS, deliveries), tmp_path / "events")
         run_feed = deliver(frame(spark, schemas.LEDGER, runs), tmp_path / "runs")
-        events.alert_on_slow_loads(event_feed, run_feed, warehouse).awaitTermination()
+        query = events.alert_on_slow_loads(event_feed, run_feed, warehouse)
+        query.awaitTermination()
+    (join,) = (operator for operator in query.lastProgress.stateOperators if "Join" in operator.operatorName)
+    assert join.numRowsUpdated == len([slow, just_run, quick_run])
     alerts = warehouse.table(events.SLOW_LOADS).read()
     assert tuples(alerts, "pipeline_id", "latency_seconds") == [("300", 300.0), ("900", 900.0)]
 
@@ -101,3 +105,27 @@ def test_the_watcher_lets_an_invalid_file_block_its_name_and_goes_on(landing, wa
     assert tuples(warehouse.dead_letter.read(), "failure_reasons") == [([SEEN_PREVIOUSLY],)]
     assert tuples(warehouse.ledger.read(), "pipeline_status") == [("FAILED",), ("SUCCESS",), ("SUCCESS",)]
     assert tuples(warehouse.dim_store.read(), "total_orders", "total_revenue") == [(2, 20)]
+
+
+def test_the_watcher_loads_files_that_spark_hides_or_cannot_name(spark, warehouse, tmp_path):
+    job = Loader(LandingZone(spark, str(tmp_path / "bucket")), warehouse, TODAY)
+    (tmp_path / "bucket" / "incoming").mkdir(parents=True)
+    for name in ("export 09:30.csv", "_late.csv"):
+        (tmp_path / "bucket" / "incoming" / name).write_text(csv_text({"order_id": name}))
+        files.watch(job)
+    assert tuples(warehouse.silver.read(), "order_id") == [("_late.csv",), ("export 09:30.csv",)]
+
+
+def test_screening_across_midnight_flags_no_order_of_the_new_day(spark, warehouse, tmp_path, monkeypatch):
+    query = lines.screen(deliver(raw_frame(spark, []), tmp_path / "feed"), warehouse, interval="100 milliseconds")
+    try:
+        for day in (december(3), december(4)):
+            monkeypatch.setattr(lines, "utc_today", lambda today=day: today)
+            dates = (day, day + timedelta(9))
+            orders = [{"order_id": str(dated.day), "order_date": str(dated), "load_date": day} for dated in dates]
+            deliver(raw_frame(spark, orders).coalesce(1), tmp_path / "feed")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    flagged = dict(tuples(warehouse.silver.read().selectExpr("order_id", "size(dq_flags)")))
+    assert flagged == {"3": 0, "4": 0, "12": 1, "13": 1}
