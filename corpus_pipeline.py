@@ -3,10 +3,12 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet below
-``spark.checkpoint.dir`` and read again, so a lost executor repeats part of one stage at most.
+``spark.checkpoint.dir`` and read again, so a lost executor repeats part of one stage at most. What a stage stored
+is freed as soon as the next has ended.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermill.llm import mixing, near_duplicates, packing, quality, secrets
 from ordermill.llm.queries import documents
 from ordermill.session import build_session
-from ordermill.sources.scratch import materialize
+from ordermill.sources import scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +62,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = scratch.result_of(spark, partial(stage, spark, docs, sf_dir))
+        scratch.release(docs)
+        docs = kept
     return docs
 
 

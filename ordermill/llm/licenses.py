@@ -86,7 +86,7 @@ class _Scanner:
                 if longest >= self._shortest:
                     for (number, place), length in self._automaton.occurrences(state, longest, self._shortest).items():
                         matches[owner][number][end - length, place - length] = length
-        findings = [self._findings(matches[owner]) if owner in matches else [] for owner in range(len(texts.bounds) - 1)]
+        findings = [self._findings(matches[owner]) for owner in range(len(texts.bounds) - 1)]
         return [np.diff(words.bounds), findings]
 
     def _findings(self, matches: dict[int, dict[tuple[int, int], int]]) -> list[tuple]:

@@ -87,7 +87,8 @@ def _sets_of(texts: DataFrame, members: DataFrame, width: int, tile: int) -> Dat
 
     members = materialize(lookup(members, _tiles_needed(members, tile, "tiles"), ["family"]).drop("n_shingles"))
     member_texts = sieve(texts, members.select("doc_id")).join(members, "doc_id")
-    return materialize(map_texts(member_texts, shingle, "n_shingles long, shingles array<long>").where("n_shingles > 0"))
+    sets = map_texts(member_texts, shingle, "n_shingles long, shingles array<long>")
+    return materialize(sets.where("n_shingles > 0"))
 
 
 def _link_cells(cells: DataFrame, threshold: Fraction) -> DataFrame:

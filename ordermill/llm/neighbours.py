@@ -48,7 +48,9 @@ def build_index(vectors: DataFrame, pivots: int = PIVOTS, prefix: int = INDEXED_
     return PermutationIndex(shared, materialize(_with_prefix(spread(usable), shared, prefix)))
 
 
-def search(index: PermutationIndex, queries: DataFrame, k: int, vectors_per_shard: int = VECTORS_PER_SHARD) -> DataFrame:
+def search(
+    index: PermutationIndex, queries: DataFrame, k: int, vectors_per_shard: int = VECTORS_PER_SHARD
+) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``.
 
     ``queries`` are rows like those of the index and take part on the same terms. A query never finds its own id, ties
@@ -142,7 +144,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
             best, scores, done = order[:0], np.empty(0), 0
             while done < len(order):
                 wave = order[done : max(2 * done, FIRST_WAVE, k)]
-                cosines = (vectors[wave] * query[: vectors.shape[1]]).sum(axis=1) / (norms[wave] * np.linalg.norm(query))
+                products = (vectors[wave] * query[: vectors.shape[1]]).sum(axis=1)
+                cosines = products / (norms[wave] * np.linalg.norm(query))
                 rows, scores = np.concatenate([best, wave]), np.concatenate([scores, cosines])
                 top = np.lexsort((rows, -scores))[:k]
                 done = done + len(wave) if top.max() >= len(best) else len(order)

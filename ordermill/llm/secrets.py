@@ -66,7 +66,9 @@ def find(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None
     return _with_spans(docs.select("doc_id", "text"), rules, index).select("doc_id", "spans")
 
 
-def redact(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, mask: str = MASK) -> DataFrame:
+def redact(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, mask: str = MASK
+) -> DataFrame:
     """All rows and columns of ``docs``, with ``mask`` in place of what :func:`find` finds. A null text stays null."""
     cleaned = F.col("row").withField("text", masked(F.col("row.text"), F.col("spans"), mask))
     return _with_spans(docs, rules, index).select(F.inline(F.array(cleaned)))

@@ -77,7 +77,7 @@ def length_profile(histogram: DataFrame) -> DataFrame:
 
 
 def truncated_totals(profile: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``: ``truncated_documents``, ``kept_tokens`` and ``lost_tokens``; none without documents."""
+    """For each ``context_limit``: ``truncated_documents``, ``kept_tokens`` and ``lost_tokens``, given any document."""
     if min(limits, default=0) < 0:
         raise ValueError("A context limit cannot be negative.")
     below_all = profile.where("documents + longer_documents = total_documents").withColumns(

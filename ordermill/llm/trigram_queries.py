@@ -28,7 +28,7 @@ ANY_TEXT = Query(True, frozenset())
 
 
 def derive(pattern: str) -> Query:
-    """The query for a Java pattern; ``ANY_TEXT`` if it needs no trigram or uses syntax that Python reads differently."""
+    """The query for a Java pattern; ``ANY_TEXT`` if it needs no trigram or Python would read its syntax otherwise."""
     if re.search(r"\\[0v]|&&|\[[^]]*\[", pattern):
         return ANY_TEXT
     try:

@@ -26,7 +26,8 @@ def near_duplicate_groups(texts: dict[int, str | None], threshold: str) -> list[
     component = {doc_id: doc_id for doc_id in sets}
     share = Fraction(threshold)
     for (a, left), (b, right) in combinations(sets.items(), 2):
-        if component[a] != component[b] and not left.isdisjoint(right) and len(left & right) >= share * len(left | right):
+        shared = len(left & right)
+        if component[a] != component[b] and shared and shared >= share * (len(left) + len(right) - shared):
             low, high = sorted((component[a], component[b]))
             component = {doc_id: low if old == high else old for doc_id, old in component.items()}
     return [(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in component.items()]

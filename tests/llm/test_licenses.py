@@ -44,7 +44,8 @@ def test_edited_licences_are_chained_and_the_fullest_rival_wins(spark):
     labels = [["mit"], ["bsd-3-clause"], ["bsd-2-clause", "gpl-2"], [], []]
     assert tuples(found.selectExpr("doc_id", "findings.label")) == list(enumerate(labels))
     ((first, end, _, _, coverage),) = found.where("doc_id = 0").first().findings
-    assert (first, end, coverage) == (200_000, found.where("doc_id = 0").first().n_words, (end - first - 3) / (end - first - 1))
+    assert (first, end) == (200_000, found.where("doc_id = 0").first().n_words)
+    assert coverage == (end - first - 3) / (end - first - 1)
 
 
 def test_every_place_of_a_phrase_counts_and_none_crosses_documents(spark):

@@ -43,7 +43,8 @@ def test_words_and_documents_balance_in_any_partitioning(spark):
     rows = [(n, draw.choice(["hot", "hot", "b", None]), int(draw.lognormvariate(5, 1))) for n in range(3000)]
     sizes = table(spark, SIZES, rows)
     targets = mixing.source_targets(sizes, mixing.cycling_weights(sizes))
-    first, second = (mixing.balanced_sample(part, targets, units_per_flight=100) for part in (sizes, sizes.repartition(3)))
+    first = mixing.balanced_sample(sizes, targets, units_per_flight=100)
+    second = mixing.balanced_sample(sizes.repartition(3), targets, units_per_flight=100)
     assert tuples(first) == tuples(second)
     sample = first.toPandas()
     assert sorted(sample.doc_id) == list(range(3000))
@@ -72,7 +73,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_every_stored_source_comes_near_its_target(spark):
     mix = queries.source_mix(spark, snapshot_folder("sf0.01")).toPandas()
-    assert dict(zip(mix.doc_id, mix["size"])) == {n: len(brute_force.words(text)) for n, text in stored_texts("sf0.01").items()}
+    sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in stored_texts("sf0.01").items()}
+    assert dict(zip(mix.doc_id, mix["size"])) == sizes
     sources = mix.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
     assert np.allclose(sources.taken, sources.target, rtol=0.02)

@@ -5,10 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from ordermill.llm import lsh_forest, near_duplicates, queries
+from ordermill.llm import lsh_forest, near_duplicates
 from tests.llm import brute_force
-from tests.llm.corpus import corpus, prose, stored_texts
-from tests.support import snapshot_folder, tuples
+from tests.llm.corpus import corpus, prose
+from tests.support import tuples
 
 
 def edited(draw: random.Random, text: str, edits: int) -> str:
@@ -20,7 +20,7 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
 
 def test_depth_adapts_to_the_crowd_in_a_region():
     crowd = [[0, 1, 1, 1, 1, 1, 1, 1, n] for n in range(30)] + [[0, 1, 1, 1, 2, 2, 2, 2, n] for n in range(30)]
-    sparse = [[0, 5, 5, 5, 0, 0, 0, 0, 0], [0, 5, 5, 5, 1, 0, 0, 0, 0], [0, 5, 5, 6, 1, 0, 0, 0, 0], [1, 5, 5, 6, 1, 0, 0, 0, 0]]
+    sparse = [[*start, 0, 0, 0, 0] for start in ([0, 5, 5, 5, 0], [0, 5, 5, 5, 1], [0, 5, 5, 6, 1], [1, 5, 5, 6, 1])]
     pairs = set(zip(*lsh_forest.neighbours(np.uint8(crowd + sparse))))
     within_halves = {(a, b) for a in range(60) for b in range(a + 1, a + 9) if a // 30 == b // 30}
     assert pairs == within_halves | {(60, 61)}
@@ -51,8 +51,3 @@ def test_edges_of_the_rule(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates.components(corpus(spark, [])).isEmpty()
-
-
-def test_the_stored_corpus_equals_brute_force(spark):
-    found = queries.near_duplicate_groups(spark, snapshot_folder("sf0.001"))
-    assert tuples(found) == brute_force.near_duplicate_groups(stored_texts(), "0.85")

@@ -14,7 +14,8 @@ from tests.support import snapshot_folder, table, tuples
 
 
 def embeddings(spark, rows):
-    return table(spark, "vec_id long, embedding array<double>", rows).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    vectors = table(spark, "vec_id long, embedding array<double>", rows)
+    return vectors.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
 def recall(found, vectors: dict) -> float:

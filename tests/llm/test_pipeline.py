@@ -39,7 +39,8 @@ def test_each_stage_takes_odd_rows_as_its_own_input(spark):
     draw = random.Random(2)
     twice, long_text = (1, prose(draw, 30)), prose(draw, 60_000)
     docs = corpus(spark, [twice, twice, (2, None, None, None), (3, ""), (None, prose(draw, 30)), (4, long_text)])
-    kept = {name: Counter(n for (n,) in tuples(stage(spark, docs, ""), "doc_id")) for name, stage in corpus_pipeline.STAGES}
+    outputs = {name: stage(spark, docs, "").collect() for name, stage in corpus_pipeline.STAGES}
+    kept = {name: Counter(row.doc_id for row in rows) for name, rows in outputs.items()}
     assert kept["quality_rules"] == {1: 2, None: 1, 4: 1}
     assert kept["near_duplicates"] == kept["secret_scan"] == {1: 2, 2: 1, 3: 1, None: 1, 4: 1}
     assert kept["source_mix"] == {1: 2, 3: 1, None: 1, 4: 1}

@@ -27,7 +27,8 @@ def test_statistics_equal_brute_force(spark):
 def test_a_fifth_of_outliers_moves_neither_centre_nor_scatter(spark):
     random_numbers, scatter = np.random.default_rng(2), np.array([[4, 1.8], [1.8, 1]])
     points = np.vstack([random_numbers.multivariate_normal([3, -1], scatter, 2400), np.full((600, 2), [-3.0, 5.0])])
-    vectors = table(spark, "key string, vector array<double>", [(None, list(p)) for p in points] + [("one", [1.0, 2.0])])
+    rows = [(None, list(point)) for point in points] + [("one", [1.0, 2.0])]
+    vectors = table(spark, "key string, vector array<double>", rows)
     fitted = {row.key: row for row in robust.fit(vectors, ["key"], [0.01, 0.01]).collect()}
     whitening = np.reshape(fitted[None].whitening, (2, 2))
     found = np.linalg.inv(whitening.T @ whitening)

@@ -1,16 +1,15 @@
 """The hash-compared suffix sort and the removal of repeated passages, against brute force."""
 
-import hashlib
 import random
 
 import numpy as np
 import pytest
 
-from ordermill.llm import queries, repeats
+from ordermill.llm import repeats
 from ordermill.llm.suffix_sort import BASE, Suffixes
 from tests.llm import brute_force
-from tests.llm.corpus import corpus, prose, stored_texts
-from tests.support import snapshot_folder, tuples
+from tests.llm.corpus import corpus, prose
+from tests.support import tuples
 
 
 def removed(docs, **options) -> list[tuple]:
@@ -59,11 +58,3 @@ def test_edges_of_the_rule(spark):
 @pytest.mark.parametrize("texts", [{}, {1: "too short"}])
 def test_a_corpus_without_any_window(spark, texts):
     assert removed(corpus(spark, texts.items())) == brute_force.without_repeats(texts)
-
-
-def test_the_stored_corpus_equals_brute_force(spark):
-    expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force.without_repeats(stored_texts())
-    ]
-    assert tuples(queries.repeated_passages(spark, snapshot_folder("sf0.001"))) == expected

@@ -46,7 +46,8 @@ def test_viterbi_and_forward_backward_equal_enumeration():
         marginals.append(np.average(np.eye(3)[paths], axis=0, weights=np.exp(totals)))
     assert crf.viterbi(scores, transitions, lengths).tolist() == best
     chains = crf.Chains(lengths)
-    assert np.allclose(crf.expectations(scores[chains.tokens], transitions, chains)[0], np.vstack(marginals)[chains.tokens])
+    believed, _ = crf.expectations(scores[chains.tokens], transitions, chains)
+    assert np.allclose(believed, np.vstack(marginals)[chains.tokens])
 
 
 def test_the_field_is_accurate_on_held_out_lines(spark, tagger):
@@ -71,10 +72,11 @@ def test_long_runs_that_almost_match_take_linear_time(spark, tagger):
 
 def test_personal_data_is_masked_and_all_else_stays(spark, tagger):
     text = "Née 😀, ask Dr. Mira Oakes at 21 Alder Street, (415) 555-0134 or m@example.org.\nSSN 078-05-1120"
-    docs = corpus(spark, [(1, text), (1, text), (None, "from 10.0.0.1"), (2, None), (3, "New Alder had 1,200 in 2024.")])
+    clean = [(2, None), (3, "New Alder had 1,200 in 2024.")]
+    docs = corpus(spark, [(1, text), (1, text), (None, "from 10.0.0.1"), *clean])
     cleaned = pii.redact(docs, tagger, "_")
     hidden = "Née 😀, ask Dr. _ at _, _ or _.\nSSN _"
-    expected = [(None, "from _"), (1, hidden), (1, hidden), (2, None), (3, "New Alder had 1,200 in 2024.")]
+    expected = [(None, "from _"), (1, hidden), (1, hidden), *clean]
     assert tuples(cleaned, "doc_id", "text") == expected
     assert tuples(cleaned.drop("text")) == tuples(docs.drop("text"))
     assert pii.find(corpus(spark, []), tagger).isEmpty()
@@ -124,18 +126,20 @@ def test_a_stored_index_answers_new_queries_exactly(spark, tmp_path):
 
 
 def test_secret_patterns_equal_brute_force(spark):
-    pieces = [*"=:\"'  \né😀x", "token", "ToKeN", "toKen", "api_key", "passwd", "=", "abcde", HEX[:12], "AKIA", ACCESS[4:12]]
+    names = ["token", "ToKeN", "to\N{KELVIN SIGN}en", "api_key", "passwd"]
+    pieces = [*"==:\"'  \né😀x", *names, "abcde", HEX[:12], "AKIA", ACCESS[4:12]]
     texts = [*jumbles(pieces, 3000), None, "", "token: token: abcdefg", ACCESS, f"é {HEX} " * 20_000]
     assert_base_spans(secrets.find(corpus(spark, enumerate(texts))), texts, brute_force.SECRETS)
 
 
 def test_secrets_are_masked_without_python(spark, capsys):
     key = "-----BEGIN RSA PRIVATE KEY-----\nMADEUP\n-----END RSA PRIVATE KEY-----"
-    text = f'﻿é token = "{HEX}"﻿ 😀 {ACCESS} ghp_{"X" * 36} {key} db://me:made-up@host'
+    text = f'\ufeffé token = "{HEX}"\ufeff 😀 {ACCESS} ghp_{"X" * 36} {key} db://me:made-up@host'
     docs = corpus(spark, [(1, text), (1, text), (1, "other"), (None, f"a {ACCESS}"), (2, None), (3, "")])
     cleaned = secrets.redact(docs, mask="_")
-    hidden = '﻿é _"﻿ 😀 _ _ _ db_host'
-    assert tuples(cleaned, "doc_id", "text") == [(None, "a _"), (1, "other"), (1, hidden), (1, hidden), (2, None), (3, "")]
+    hidden = '\ufeffé _"\ufeff 😀 _ _ _ db_host'
+    expected = [(None, "a _"), (1, "other"), (1, hidden), (1, hidden), (2, None), (3, "")]
+    assert tuples(cleaned, "doc_id", "text") == expected
     assert tuples(cleaned.drop("text")) == tuples(docs.drop("text"))
     assert secrets.find(corpus(spark, [])).isEmpty()
     queries.leaked_secrets(spark, snapshot_folder("sf0.001")).explain()
@@ -148,7 +152,8 @@ def test_rules_without_trigrams_need_no_postings(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "kinds"), [(queries.personal_data, brute_force.PERSONAL_DATA), (queries.leaked_secrets, brute_force.SECRETS)]
+    ("query", "kinds"),
+    [(queries.personal_data, brute_force.PERSONAL_DATA), (queries.leaked_secrets, brute_force.SECRETS)],
 )
 def test_stored_documents_get_their_base_spans_and_plain_prose_gets_none(spark, query, kinds):
     expected, texts = [], stored_texts("sf0.01")

@@ -20,7 +20,7 @@ from ordermill.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tests.llm.corpus import corpus, prose, stored_texts
 from tests.support import snapshot_folder, table, tuples
 
-ODD_PIECES = [*"ab1é'.<\n\n   \t\r\x0b\x1c\x85\xa0 　😀", "'s", "'ll", "the", "<|endoftext|>"]
+ODD_PIECES = [*"ab1é'.<\n\n   \t\r\x0b\x1c\x85\xa0\u2003\u3000😀", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def definition(name: str = DEFAULT_TOKENIZER) -> str:
