@@ -51,7 +51,7 @@ def components(
         .groupBy(*_DIGEST)
         .agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature", "sketch")))
     )
-    families = connected_components(lsh_forest.candidate_links(distinct, threshold)).toDF("doc_id", "family")
+    families = _connect(lsh_forest.candidate_links(distinct, threshold)).toDF("doc_id", "family")
     sets = _sets_of(texts, families.join(distinct.select("doc_id", "n_shingles"), "doc_id"), width, tile)
     groups = _confirm(sets, Fraction(threshold).limit_denominator(10**6), tile)
     first_ids = distinct.select(*_DIGEST, F.col("doc_id").alias("node")).join(groups, "node", "left")
@@ -66,6 +66,11 @@ def deduplicate(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHIN
     return drop_documents(docs, components(docs, threshold, width).where("NOT kept"))
 
 
+def _connect(links: DataFrame) -> DataFrame:
+    # Two Python steps in one stage would double an executor's workers, and with them its memory.
+    return connected_components(materialize(links))
+
+
 def _sign(texts: Texts, width: int) -> list:
     sets = ShingleSets.of(texts, width)
     signatures = sets.min_hashes(lsh_forest.LABELS)
@@ -111,7 +116,7 @@ def _confirm(sets: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
     """
     dealt = sets.withColumn("block", F.expr("explode(sequence(1, least(tiles, 2)))"))
     links = _link_cells(dealt.withColumn("tile", F.expr("pmod(hash(doc_id, block), tiles)")), threshold)
-    groups, large = connected_components(links), sets.where("tiles > 1")
+    groups, large = _connect(links), sets.where("tiles > 1")
     if large.isEmpty():
         return groups
     members = materialize(
@@ -129,7 +134,7 @@ def _confirm(sets: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
     hosts = lookup(members, blocks, ["family"], "inner").selectExpr(
         "*", "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(doc_id), tiles) AS tile"
     )
-    return connected_components(groups.union(_link_cells(visitors.unionByName(hosts), threshold)))
+    return _connect(groups.union(_link_cells(visitors.unionByName(hosts), threshold)))
 
 
 def _linkable(sets: DataFrame, threshold: Fraction) -> DataFrame:

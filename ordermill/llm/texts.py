@@ -105,6 +105,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         before = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, length in zip(*runs(changes(before // size))):
             yield batch.slice(start, length)
+        # A worker outlives its task, and Arrow would keep that task's peak for itself.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, measure: Callable[[Texts], Sequence], columns: str) -> DataFrame:
