@@ -21,8 +21,9 @@ from ordermill.operators.partitioning import spread
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``documents`` table of a corpus folder."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    """The ``documents`` table of a corpus folder. A column of nulls that was stored without a type is read as text."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return docs.withColumns({name: F.col(name).cast("string") for name in {"text", "lang", "source"} & {*docs.columns}})
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
