@@ -18,7 +18,7 @@ from ordermill.operators.ranking import row_numbers
 from ordermill.sources.scratch import materialize
 
 MAX_EPOCHS = 3
-UNITS_PER_FLIGHT = 50_000
+UNITS_PER_FLIGHT = 4096
 LANDING_UNITS = 14
 
 
