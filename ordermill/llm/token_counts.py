@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.tokens import map_tokens
 from ordermill.sources.scratch import materialize
 
-LENGTHS_PER_BAND = 4096
+LENGTHS_PER_BAND = 256
 
 
 def length_histogram(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def length_profile(histogram: DataFrame) -> DataFrame:
     bands = rows.groupBy("band").agg(
         F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"), F.min("length").alias("length")
     )
-    # A text has fewer than 2**31 tokens, which bounds the bands that meet in this one window.
+    # Only one row per occupied band meets in this window. The longest text bounds them, not the size of the corpus.
     bands = bands.select(
         "band",
         F.min("length").over(above).alias("length_above"),
