@@ -111,5 +111,6 @@ def repeat_sampled(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """
     copies = sample.groupBy("doc_id", "source").agg(F.expr("int(round(avg(copies))) AS copies")).where("copies > 0")
     rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    taken = lookup(rows, copies, ["doc_id", "source"], "inner")
+    # The copies grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    taken = lookup(rows, copies.hint("shuffle_hash"), ["doc_id", "source"], "inner")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

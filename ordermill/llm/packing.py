@@ -62,7 +62,8 @@ def pack(pieces: DataFrame, context: int = CONTEXT, items_per_partition: int = I
     pieces = pieces.drop("sequence_id", "offset")
     numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("piece")))
     places = _place(numbered.selectExpr("item", "bigint(piece.length) AS size"), context, items_per_partition)
-    return numbered.join(places, "item").select("piece.*", F.col("bin").alias("sequence_id"), "offset")
+    placed = numbered.join(places.hint("shuffle_hash"), "item")
+    return placed.select("piece.*", F.col("bin").alias("sequence_id"), "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
