@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles some hundred classes, and the next load or micro-batch can reuse them. The library adds no jars
+    # to a session, so sessions need no class loaders of their own, each of which would compile everything anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 MIN_CLUSTER_SLOTS = 200
 

@@ -13,7 +13,6 @@ from ordermill.sources.warehouse import Warehouse
 SMALL_JOBS = {
     "spark.default.parallelism": "4",
     "spark.sql.shuffle.partitions": "4",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
 }
