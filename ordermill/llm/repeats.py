@@ -6,8 +6,8 @@ Suffixes are partitioned by the anchors of :mod:`ordermill.llm.segments`, so tha
 2. The segments around those are cut from the texts and shuffled by anchor. An anchor that too many share is split.
 3. Each bucket's suffixes are sorted, and equal neighbours give verdicts that go back to their documents.
 
-Records travel packed into one binary value per bucket and sender. Each bucket is one task, and buckets grow in
-number with the corpus.
+Records travel packed into one binary value per bucket and sender. Buckets grow in number with the corpus, and a
+task holds one at a time.
 """
 
 import math
@@ -24,11 +24,12 @@ from ordermill.llm.arrays import changes, runs
 from ordermill.llm.segments import PLACED_ANCHOR, VERDICT, Segments, in_several_documents
 from ordermill.llm.spans import gaps, let
 from ordermill.llm.texts import Texts, chunks
-from ordermill.session import preferring
+from ordermill.session import preferring, task_slots
 from ordermill.sources.scratch import materialize
 
 MIN_LENGTH = 50
 BYTES_PER_BUCKET = 8 << 20
+TASKS_PER_SLOT = 32
 # An anchor seen this often by one sender is taken to be shared, and only its count travels to its bucket.
 OFTEN = 16
 CROWD = 4096
@@ -73,7 +74,7 @@ def repeated_spans(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     texts = texts.where(f"doc_id IS NOT NULL AND octet_length(text) >= {min_length}")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = _prime_from(size // bytes_per_bucket + spark.sparkContext.defaultParallelism)
+    buckets = _prime_from(size // bytes_per_bucket + task_slots(spark))
     with preferring(spark, _FREE_SHUFFLES):
         shared = materialize(_shared_anchors(texts, segments, buckets, crowd))
         verdicts = materialize(_judge(_cut(texts, shared, segments, buckets), segments, buckets))
@@ -92,7 +93,8 @@ def _prime_from(number: int) -> int:
 
 
 def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
-    return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+    tasks = min(buckets, TASKS_PER_SLOT * task_slots(rows.sparkSession))
+    return rows.repartitionById(tasks, "bucket").groupBy("bucket")
 
 
 def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
