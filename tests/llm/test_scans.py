@@ -10,6 +10,7 @@ import pytest
 
 from ordermill.llm import crf, pii, queries, secrets, trigram_index
 from ordermill.llm.pii_examples import labelled_examples
+from ordermill.llm.spans import SPANS_TYPE
 from ordermill.llm.trigram_queries import ANY_TEXT, Query, derive
 from tests.llm import brute_force
 from tests.llm.corpus import corpus, prose, stored_texts
@@ -58,6 +59,16 @@ def test_the_field_is_accurate_on_held_out_lines(spark, tagger):
     assert len(truth & claimed) > 0.93 * max(len(truth), len(claimed))
 
 
+def test_a_table_of_ones_own_teaches_a_new_kind(spark):
+    draw = random.Random(5)
+    badges = [(f"ré {draw.randrange(10, 99)}/X {prose(draw, 4)}", [("badge", 3, 7, False)]) for _ in range(40)]
+    examples = spark.createDataFrame([*badges, (None, []), ("nothing here", None)], f"text string, spans {SPANS_TYPE}")
+    found = pii.find(corpus(spark, [(1, "ké ño 42/Q ba")]), pii.train(examples, max_examples=30))
+    assert tuples(found.selectExpr("inline(spans)")) == [("badge", 6, 10, False)]
+    with pytest.raises(ValueError, match="needs examples"):
+        pii.train(examples.where("text IS NULL"))
+
+
 def test_personal_data_patterns_equal_brute_force(spark, tagger):
     pieces = [*"a@@..--  +()é😀\n07", "255", "256", "1.2.3", "4111111111111111", "555 0100", "x.org", "0000"]
     texts = [*jumbles(pieces, 3000), None, "", prose(random.Random(2), 100_000).replace("\n", " ") + " a@b.cd"]
