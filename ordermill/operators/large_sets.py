@@ -14,6 +14,7 @@ from ordermill.sources.scratch import materialize
 # A pair that is only just alike agrees in some band with a chance of 1 - (1 - 2**-5)**128, which is 98%.
 BANDS = 128
 HASHES_PER_BAND = 5
+PARITY_WORDS = 16
 # A set is held in arrays, each with the items of one range of this many numbers.
 ITEMS_PER_SLICE = 1 << 16
 
@@ -25,25 +26,30 @@ _MUST_SHARE = "ceil((size + other_size) / 3)"
 def alike_pairs(sets: DataFrame, larger_than: int) -> DataFrame:
     """All alike pairs whose larger set, ``profile``, has more than ``larger_than`` items.
 
-    The larger set must share half of its items and the smaller two thirds, so they meet on an item of the rarer rest.
-    A pair is dropped if all that follows the last such item could not make up what is missing.
+    The larger set must share half of its items and the smaller two thirds, so they meet on an item of the rarer rest,
+    with enough items following in both. Each set also flips one bit of its ``parity`` per item. Two sets differ in at
+    least as many items as their parities do in bits, which rules out most chance meetings before any is shuffled.
     """
-    slices = _slices(sets)
+    slices, words = _slices(sets), range(PARITY_WORDS)
+    flips = f"if(pmod(xxhash64(item), {PARITY_WORDS}) = {{}}, shiftleft(1L, hash(item) & 63), 0)"
+    parities = sets.groupBy(*_SET).agg(F.array(*(F.bit_xor(F.expr(flips.format(n))) for n in words)).alias("parity"))
+    differing_bits = " + ".join(f"bit_count(parity[{n}] ^ other_parity[{n}])" for n in words)
     later = F.sum(F.size("items")).over(Window.partitionBy(*_SET).orderBy(F.desc("slice")))
-    placed = slices.select(*_SET, later.alias("later"), F.posexplode("items").alias("place", "item")).selectExpr(
-        *_SET, "item", "later - place - 1 AS rest"
+    placed = (
+        slices.join(parities, _SET)
+        .select(*_SET, "parity", later.alias("later"), F.posexplode("items").alias("place", "item"))
+        .selectExpr(*_SET, "parity", "later - place AS rest", "item")
     )
-    larger = placed.where(f"size > {larger_than} AND 2 * (rest + 1) >= size")
-    smaller = placed.where("3 * (rest + 1) >= 2 * size").toDF("group", "other", "other_size", "item", "other_rest")
-    candidates = (
+    larger = placed.where(f"size > {larger_than} AND 2 * rest >= size")
+    smaller = placed.where("3 * rest >= 2 * size")
+    smaller = smaller.toDF("group", "other", "other_size", "other_parity", "other_rest", "item")
+    met = (
         tiled_join(larger, smaller, ["item", "group"], "other")
-        .where("(other_size < size OR other_size = size AND other < profile) AND 2 * other_size >= size")
-        .where(f"least(rest, other_rest) + 1 >= {_MUST_SHARE}")
-        .groupBy(*_PAIR)
-        .agg(F.expr("count(*) + min(least(rest, other_rest)) AS at_most"))
-        .where(f"at_most >= {_MUST_SHARE}")
+        .where("3 * least(rest, other_rest) >= size + other_size")
+        .where("other_size < size OR other_size = size AND other < profile")
+        .where(f"3 * ({differing_bits}) <= size + other_size")
     )
-    return _confirmed(candidates, slices)
+    return _confirmed(met.select(*_PAIR).distinct(), slices)
 
 
 def some_alike_pairs(sets: DataFrame) -> DataFrame:
