@@ -58,7 +58,7 @@ def test_a_corpus_without_usable_documents_keeps_none(spark, rows):
     assert tuples(quality.judge(corpus(spark, rows)), "doc_id", "distance", "kept") == [(1, None, False)] * len(rows)
 
 
-def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark):
+def test_verdicts_agree_with_the_quality_labels(spark):
     folder = snapshot_folder("sf0.01")
     judged = queries.quality_verdicts(spark, folder).toPandas().merge(pd.read_parquet(f"{folder}/labels.parquet"))
     kept_share = judged[~judged.base_failed].groupby("quality").kept.mean()
