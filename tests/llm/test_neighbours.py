@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import neighbours, queries
+from ordermill.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING
 from tests.support import snapshot_folder, table, tuples
@@ -39,7 +40,7 @@ def test_inverted_files_give_the_footrule_distance():
 
 def test_recall_on_vectors_without_any_structure(spark):
     vectors = dict(enumerate(np.random.default_rng(1).normal(size=(12_000, 64))))
-    rows = embeddings(spark, vectors.items())
+    rows = materialize(embeddings(spark, vectors.items()))
     assert recall(neighbours.search(neighbours.build_index(rows), rows.where("vec_id % 50 = 0"), 5), vectors) >= 0.95
 
 
