@@ -14,6 +14,7 @@ SMALL_JOBS = {
     "spark.default.parallelism": "4",
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
 }
 
