@@ -49,8 +49,8 @@ FILLER_WORDS = frozenset(
 )
 CONDITION_WORDS = (
     r"""\w*\d\w*|["'][^"']+["']|(?:this|last|next|past) \w+|year|quarter|today|since|before|after|until|except|"""
-    "excluding|without|only|not|january|february|march|april|in may|june|july|august|september|october|november|"
-    "december|worst|bottom|lowest|least|fewest"
+    "excluding|without|only|not|january|february|march|april|june|july|august|september|october|november|december|"
+    r"worst|bottom|lowest|least|fewest|(?:in|at|for) (?!(?:the|each|revenue|sales|targeted)\b)\w+"
 )
 
 

@@ -64,6 +64,7 @@ def test_periods_are_understood(text, period):
         "How many days?",
         "Revenue by store and category",
         "Which products were trending this year?",
+        "Which products are trending in Kitchen?",
         "Top products by state by units",
         "Top 3 price tiers",
         "Show me all orders from store X on date Y",
