@@ -9,24 +9,19 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import lsh_forest
+from ordermill.llm.families import SHINGLES_PER_TILE, confirm, connect, tiles_needed
 from ordermill.llm.rows import drop_documents
 from ordermill.llm.shingles import ShingleSets
 from ordermill.llm.texts import Texts, map_texts
-from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup, sieve
-from ordermill.operators.partitioning import fan_out
 from ordermill.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-SHINGLES_PER_TILE = 1 << 20
-# A short set takes this much room in a tile, which bounds a tile's members as well.
-LEAST_ROOM = 256
 
 _DIGEST = ["digest_high", "digest_low"]
 
@@ -51,9 +46,9 @@ def components(
         .groupBy(*_DIGEST)
         .agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature", "sketch")))
     )
-    families = _connect(lsh_forest.candidate_links(distinct, threshold)).toDF("doc_id", "family")
+    families = connect(lsh_forest.candidate_links(distinct, threshold)).toDF("doc_id", "family")
     sets = _sets_of(texts, families.join(distinct.select("doc_id", "n_shingles"), "doc_id"), width, tile)
-    groups = _confirm(sets, Fraction(threshold).limit_denominator(10**6), tile)
+    groups = confirm(sets, Fraction(threshold).limit_denominator(10**6), tile)
     first_ids = distinct.select(*_DIGEST, F.col("doc_id").alias("node")).join(groups, "node", "left")
     component = "if(doc_id IS NULL, NULL, coalesce(component, node, doc_id))"
     return lookup(signed, first_ids, _DIGEST).selectExpr(
@@ -66,11 +61,6 @@ def deduplicate(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHIN
     return drop_documents(docs, components(docs, threshold, width).where("NOT kept"))
 
 
-def _connect(links: DataFrame) -> DataFrame:
-    # Two Python steps in one stage would double an executor's workers, and with them its memory.
-    return connected_components(materialize(links))
-
-
 def _sign(texts: Texts, width: int) -> list:
     sets = ShingleSets.of(texts, width)
     signatures = sets.min_hashes(lsh_forest.LABELS)
@@ -78,11 +68,6 @@ def _sign(texts: Texts, width: int) -> list:
     return [np.diff(sets.bounds), *sets.digests(), *packed]
 
 
-def _tiles_needed(members: DataFrame, tile: int, name: str) -> DataFrame:
-    needed = f"int(least(count(*), ceil(sum(greatest(n_shingles, {LEAST_ROOM})) / {tile})))"
-    return members.groupBy("family").agg(F.expr(needed).alias(name))
-
-
 def _sets_of(texts: DataFrame, members: DataFrame, width: int, tile: int) -> DataFrame:
     """The members with their full sets as ``shingles``, and the number of ``tiles`` that their family fills."""
 
@@ -90,63 +75,8 @@ def _sets_of(texts: DataFrame, members: DataFrame, width: int, tile: int) -> Dat
         shingles, bounds = ShingleSets.of(chunk, width)
         return [np.diff(bounds), np.split(shingles, bounds[1:-1])]
 
-    members = materialize(lookup(members, _tiles_needed(members, tile, "tiles"), ["family"]).drop("n_shingles"))
+    tiles = tiles_needed(members, ["family"], tile, "tiles")
+    members = materialize(lookup(members, tiles, ["family"]).drop("n_shingles"))
     member_texts = sieve(texts, members.select("doc_id")).join(members, "doc_id")
     sets = map_texts(member_texts, shingle, "n_shingles long, shingles array<long>")
     return materialize(sets.where("n_shingles > 0"))
-
-
-def _link_cells(cells: DataFrame, threshold: Fraction) -> DataFrame:
-    def link(cell: pa.Table) -> pa.Table:
-        sets = cell["shingles"].combine_chunks()
-        bounds = sets.offsets.to_numpy().astype(np.int64)
-        pairs = ShingleSets(sets.flatten().to_numpy(), bounds - bounds[0]).spanning_links(threshold)
-        return pa.table(list(cell["doc_id"].to_numpy()[pairs.T]), names=["doc_id", "other_id"])
-
-    keys = ("family", "block", "tile")
-    dealt = fan_out(cells.select(*keys, "doc_id", "shingles"), *keys)
-    return dealt.groupBy(*keys).applyInArrow(link, "doc_id long, other_id long")
-
-
-def _confirm(sets: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
-    """The components of the true links within each family.
-
-    A family too large for one tile is dealt into tiles in two ways, which joins up its bulk in linear work. Members
-    outside its largest component then meet every tile, unless they have too many shingles of their own to be linked.
-    """
-    dealt = sets.withColumn("block", F.expr("explode(sequence(1, least(tiles, 2)))"))
-    links = _link_cells(dealt.withColumn("tile", F.expr("pmod(hash(doc_id, block), tiles)")), threshold)
-    groups, large = _connect(links), sets.where("tiles > 1")
-    if large.isEmpty():
-        return groups
-    members = materialize(
-        _linkable(large, threshold)
-        .join(groups.toDF("doc_id", "component"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    sizes = members.groupBy("family", "component").count()
-    bulk = sizes.groupBy("family").agg(F.expr("max_by(component, (count, component)) AS bulk"))
-    strays = materialize(lookup(members, bulk, ["family"]).where("component <> bulk").drop("bulk"))
-    blocks = _tiles_needed(strays, tile, "blocks")
-    visitors = lookup(strays, blocks, ["family"]).selectExpr(
-        "*", "pmod(hash(doc_id), blocks) AS block", "explode(sequence(0, tiles - 1)) AS tile"
-    )
-    hosts = lookup(members, blocks, ["family"], "inner").selectExpr(
-        "*", "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(doc_id), tiles) AS tile"
-    )
-    return _connect(groups.union(_link_cells(visitors.unionByName(hosts), threshold)))
-
-
-def _linkable(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets of which a share of at least ``threshold`` occurs elsewhere in their family."""
-    sets = sets.withColumn("digest", F.xxhash64("shingles"))
-    own = (
-        sets.select("family", "digest", F.explode("shingles").alias("shingle"))
-        .groupBy("family", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("digest").alias("digest"))
-        .where("holders = 1")
-        .groupBy("family", "digest")
-        .agg(F.count("*").alias("own"))
-    )
-    enough = f"{threshold.denominator} * (n_shingles - coalesce(own, 0)) >= {threshold.numerator} * n_shingles"
-    return sets.join(own, ["family", "digest"], "left").where(enough).drop("digest", "own")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ordermill.llm.arrays import bounds_of, changes, ranges, scramble, sums
+from ordermill.llm.arrays import bounds_of, changes, ranges, runs, scramble, sums
 from ordermill.llm.texts import Texts, window_hashes
 
 
@@ -50,23 +50,49 @@ class ShingleSets(NamedTuple):
 
         A set that has been reached is compared only with those that have not, so a crowd of copies takes few steps.
         """
-        sizes = np.diff(self.bounds)
-        _, numbers, holders = np.unique(self.shingles, return_inverse=True, return_counts=True)
-        shared = holders[numbers] > 1
-        columns = (np.cumsum(holders > 1) - 1)[numbers[shared]].astype(np.uint64)
-        bits = np.zeros((len(sizes), np.count_nonzero(holders > 1) // 64 + 1), dtype=np.uint64)
-        np.bitwise_or.at(bits, (np.repeat(np.arange(len(sizes)), sizes)[shared], columns >> 6), 1 << (columns & 63))
+        sizes, overlaps = np.diff(self.bounds), Overlaps(self)
         above, below = threshold.as_integer_ratio()
-        unreached = np.flatnonzero(below * sums(shared, self.bounds) >= above * sizes)
+        unreached = np.flatnonzero(below * overlaps.with_any >= above * sizes)
         links, frontier = [], []
         while len(unreached):
             if not frontier:
                 frontier, unreached = [unreached[0]], unreached[1:]
             reached = frontier.pop()
-            used = np.flatnonzero(bits[reached])
-            common = np.bitwise_count(bits[np.ix_(unreached, used)] & bits[reached, used]).sum(axis=1, dtype=np.int64)
+            common = overlaps.between(reached, unreached)
             similar = below * common >= above * (sizes[unreached] + sizes[reached] - common)
             frontier += unreached[similar].tolist()
             links += [(reached, other) for other in unreached[similar].tolist()]
             unreached = unreached[~similar]
         return np.array(links, dtype=np.int64).reshape(-1, 2)
+
+
+class Overlaps:
+    """Counts the shingles that sets share, in memory proportional to the sets.
+
+    A shingle that more than one set in 64 holds gets a bit in every set. For a rarer one, its holders are listed.
+    """
+
+    def __init__(self, sets: ShingleSets):
+        count, order = len(sets.bounds) - 1, np.argsort(sets.shingles)
+        owners = np.repeat(np.arange(count), np.diff(sets.bounds))
+        starts, holders = runs(changes(sets.shingles[order]))
+        numbers = np.empty_like(order)
+        numbers[order] = np.repeat(np.arange(len(starts)), holders)
+        common = holders > max(1, count // 64)
+        as_bits = common[numbers]
+        places = (np.cumsum(common) - 1)[numbers[as_bits]].astype(np.uint64)
+        self._bits = np.zeros((np.count_nonzero(common) // 64 + 1, count), dtype=np.uint64)
+        np.bitwise_or.at(self._bits, (places >> 6, owners[as_bits]), 1 << (places & 63))
+        shared = holders[numbers] > 1
+        listed = shared & ~as_bits
+        self._holders, self._bounds = owners[order], bounds_of(listed)[sets.bounds]
+        self._list_starts, self._list_lengths = starts[numbers[listed]], holders[numbers[listed]]
+        self.with_any = sums(shared, sets.bounds)
+
+    def between(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles set number ``one`` shares with each of the ``others``."""
+        used = np.flatnonzero(self._bits[:, one])[:, None]
+        by_bits = np.bitwise_count(self._bits[used, others] & self._bits[used, one]).sum(axis=0, dtype=np.int64)
+        lists = slice(self._bounds[one], self._bounds[one + 1])
+        holders = self._holders[ranges(self._list_starts[lists], self._list_lengths[lists])]
+        return by_bits + np.bincount(holders, minlength=self._bits.shape[1])[others]
