@@ -3,7 +3,10 @@
 Each tree is one sorted order of the documents, by its own stretch of their signatures. Similar documents share a
 long prefix in some tree and so lie close together there. A document climbs from its leaf until its region holds
 enough others, so crowded regions are searched deep and sparse ones shallow. All trees are one range-partitioned
-sort, which cuts a region of any size over many tasks, and no document has more than a few partners per tree.
+sort, which cuts a region of any size over many tasks.
+
+Sketches are compared only between near neighbours, and a crowd can lie between two similar documents. So all rows
+of a crowded prefix are linked untested, which takes one link per row and leaves their pairs to the exact search.
 """
 
 import math
@@ -13,9 +16,12 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ordermill.llm.arrays import changes, ranges, runs
 from ordermill.llm.texts import Texts
 from ordermill.operators.components import stars
+from ordermill.sources.scratch import materialize
 
 TREES = 20
 DEPTH = 8
@@ -25,6 +31,8 @@ LABELS = TREES * DEPTH
 # A candidate is dropped only if its sketches agree less than the threshold predicts, by this many standard deviations.
 MARGIN = 5.5
 
+_LINKS_AND_ENDS = "doc_id long, other_id long, key binary, sketch binary"
+
 
 def sketches(signatures: np.ndarray) -> np.ndarray:
     """Two bits of every label. They travel with a document into each tree, to tell chance neighbours from real ones."""
@@ -34,31 +42,56 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
 def candidate_links(signed: DataFrame, threshold: float) -> DataFrame:
     """From rows of ``doc_id``, ``signature`` and ``sketch``: links that connect what all candidate pairs connect.
 
-    A pair of similarity ``s`` shares no prefix of ``MIN_DEPTH`` with chance ``(1 - s**3)**20``, 6e-7 at 0.8.
+    A pair of similarity ``s`` shares no prefix of ``MIN_DEPTH`` with chance ``(1 - s**3)**20``, 6e-7 at 0.8. Every
+    pair that shares one is connected, however many others share it too, unless its own sketches rule it out.
     """
     unequal = 0.75 * (1 - threshold)
     most_unequal = LABELS * unequal + MARGIN * math.sqrt(LABELS * unequal * (1 - unequal))
 
     def link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaves = None
+        """Links within a task's sorted rows, then its first and last rows, whose prefixes may go on in other tasks."""
+        names, head, leaves = ["doc_id", "other_id", "key", "sketch"], [], None
         for batch in batches:
             leaves = batch if leaves is None else pa.concat_batches([leaves[-NEIGHBOURS:], batch])
+            if len(head) < NEIGHBOURS:
+                head = leaves[:NEIGHBOURS]
             keys = Texts.of(leaves["key"]).data.reshape(-1, DEPTH + 1)
             first, second = neighbours(keys)
             sketch = Texts.of(leaves["sketch"]).data.reshape(len(keys), -1)
             differences = sketch[first] ^ sketch[second]
             alike = np.bitwise_count((differences | differences >> 1) & 0b01010101).sum(axis=1) <= most_unequal
-            ids = leaves["doc_id"].to_numpy()
-            yield pa.record_batch(list(stars(ids[first[alike]], ids[second[alike]])), names=["doc_id", "other_id"])
+            pairs = np.hstack([(first[alike], second[alike]), crowds(keys)])
+            ids, others = stars(*leaves["doc_id"].to_numpy()[pairs])
+            blank = pa.nulls(len(ids), leaves["key"].type)
+            yield pa.record_batch([ids, others, blank, blank], names=names)
+        if leaves is not None:
+            ends = pa.concat_batches([head, leaves[-NEIGHBOURS:]])
+            yield pa.record_batch([ends["doc_id"], ends["doc_id"], ends["key"], ends["sketch"]], names=names)
 
     key = f"concat(unhex(hex(tree)), substring(signature, tree * {DEPTH} + 1, {DEPTH})) AS key"
-    return (
+    within_tasks = materialize(
         signed.selectExpr("doc_id", "signature", "sketch", f"explode(sequence(0, {TREES - 1})) AS tree")
         .selectExpr(key, "hash(doc_id, tree) AS tie", "doc_id", "sketch")
         .repartitionByRange("key", "tie")
         .sortWithinPartitions("key", "tie")
-        .mapInArrow(link_neighbours, "doc_id long, other_id long")
+        .mapInArrow(link_neighbours, _LINKS_AND_ENDS)
+    )
+    across_tasks = (
+        within_tasks.where("key IS NOT NULL")
+        .distinct()
+        .repartition(F.substring("key", 1, MIN_DEPTH + 1))
+        .sortWithinPartitions("key")
+        .mapInArrow(link_neighbours, _LINKS_AND_ENDS)
     )
+    return within_tasks.union(across_tasks).where("key IS NULL").select("doc_id", "other_id")
+
+
+def crowds(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of sorted keys that chain up each prefix of ``MIN_DEPTH`` that has over ``NEIGHBOURS`` rows."""
+    starts, sizes = runs(changes(*keys[:, : MIN_DEPTH + 1].T))
+    crowded = sizes > NEIGHBOURS
+    firsts = ranges(starts[crowded], sizes[crowded] - 1)
+    return firsts, firsts + 1
 
 
 def neighbours(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

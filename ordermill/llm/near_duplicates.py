@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, by MinHash in an LSH forest with every link confirmed on full shingle sets.
 
 1. Documents with the same set stand in for each other, so any number of copies is one entry of the forest.
-2. The forest's candidate pairs connect the sets into families. Only the texts of their members are shuffled.
+2. The forest's candidate pairs and crowds connect the sets into families. Only the texts of their members are shuffled.
 3. Within a family, links are confirmed exactly. That also finds pairs that a crowd kept apart in every tree.
 """
 

@@ -5,10 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from ordermill.llm import lsh_forest, near_duplicates
+from ordermill.llm import families, lsh_forest, near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpus import corpus, prose
-from tests.support import tuples
+from tests.support import table, tuples
 
 
 def edited(draw: random.Random, text: str, edits: int) -> str:
@@ -38,6 +38,35 @@ def test_crowds_stars_and_chains_equal_brute_force(spark, tile):
     assert tuples(found) == brute_force.near_duplicate_groups(dict(enumerate(texts)), "0.85")
 
 
+def test_near_copies_are_found_in_a_crowd_that_shares_a_passage_with_them(spark):
+    def page(name: str, own_words: int) -> str:
+        return " ".join([f"shared{n}" for n in range(44)] + [f"{name}x{n}" for n in range(own_words)])
+
+    # The last two share 40 of 46 shingles and are neighbours in no tree. Any other two share at most 40 of 77.
+    texts = [page(f"page{n}", 34) for n in range(20_000)] + [page("copy11", 3), page("copy12", 3)]
+    found = near_duplicates.components(corpus(spark, enumerate(texts)), 0.85)
+    assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(20_001, 20_000)]
+
+
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_a_prefix_stays_connected_across_tasks_and_batches(spark, batch_rows):
+    draw, rows, expected = random.Random(3), [], []
+    for label, (size, alike) in enumerate([(60, False), (9, False), (8, False), (8, True), (2, True)]):
+        first, sketch = len(rows), draw.randbytes(lsh_forest.LABELS // 4)
+        for doc_id in range(first, first + size):
+            # Only the first tree holds the group together.
+            signature = bytes([label] * lsh_forest.MIN_DEPTH) + draw.randbytes(lsh_forest.LABELS - lsh_forest.MIN_DEPTH)
+            rows.append((doc_id, signature, sketch if alike else draw.randbytes(len(sketch))))
+            if alike or size > lsh_forest.NEIGHBOURS:
+                expected.append((doc_id, first))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 43)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    links = lsh_forest.candidate_links(table(session, "doc_id long, signature binary, sketch binary", rows), 0.85)
+    assert tuples(families.connect(table(spark, "doc_id long, other_id long", tuples(links)))) == expected
+
+
 def test_edges_of_the_rule(spark):
     draw = random.Random(2)
     words, others, long_text = prose(draw, 24).split(), prose(draw, 23).split(), prose(draw, 200_000)
