@@ -22,11 +22,14 @@ from ordermill.llm.texts import Texts, Words, byte_set, map_texts
 MIN_MATCH = 3
 MAX_GAP = 12
 MIN_COVERAGE = 0.85
+# So many matching words, about a whole grant of rights, name a licence however much of its template is missing.
+ENOUGH_WORDS = 60
 
 _WORD_BYTES = byte_set(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(0x80, 0x100)))
 _COLUMNS = (
     "n_words long, "
-    "findings array<struct<first_word: long, end_word: long, label: string, phrase: boolean, coverage: double>>"
+    "findings array<struct<first_word: long, end_word: long, label: string, phrase: boolean, coverage: double>>, "
+    "score double"
 )
 
 
@@ -40,12 +43,15 @@ class _Chain(NamedTuple):
 
 
 def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Each row's ``doc_id``, ``n_words`` and ``findings``, in the order of the text.
+    """Each row's ``doc_id``, ``n_words``, ``findings`` in the order of the text, and ``score``.
 
     A finding has the span of words from ``first_word`` up to ``end_word``, counted from 0, the template's ``label``
     and ``phrase``, and the ``coverage`` of the template's words. Every place of a phrase is a finding. Other templates
-    need ``min_coverage``; where they overlap, the one with most matching words wins, then the better covered, then
-    the earlier. Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case.
+    need ``min_coverage`` or ``ENOUGH_WORDS`` matching words. Where they overlap, one with ``min_coverage`` wins, then
+    the one with most matching words, then the better covered, then the earlier. Words are runs of digits, letters and
+    non-ASCII characters, with A to Z in lower case.
+
+    ``score`` is the best coverage of any whole phrase or chain of matches, be it a finding or not, and 0 without one.
 
     A null or empty text has no words and no findings. Null ids and repeated rows are kept, and no rows give no rows.
     """
@@ -86,25 +92,30 @@ class _Scanner:
                 if longest >= self._shortest:
                     for (number, place), length in self._automaton.occurrences(state, longest, self._shortest).items():
                         matches[owner][number][end - length, place - length] = length
-        findings = [self._findings(matches[owner]) for owner in range(len(texts.bounds) - 1)]
-        return [np.diff(words.bounds), findings]
+        assessed = [self._assess(matches[owner]) for owner in range(len(texts.bounds) - 1)]
+        return [np.diff(words.bounds), [findings for findings, _ in assessed], [score for _, score in assessed]]
 
-    def _findings(self, matches: dict[int, dict[tuple[int, int], int]]) -> list[tuple]:
-        """From one document's maximal matches, ``{template: {(start, start in the template): length}}``."""
-        findings, rivals = [], []
+    def _assess(self, matches: dict[int, dict[tuple[int, int], int]]) -> tuple[list[tuple], float]:
+        """Findings and score from a document's maximal matches, ``{template: {(start, template's start): length}}``."""
+        findings, rivals, score = [], [], 0.0
         for number, lengths in matches.items():
             (label, _, phrase), size = self._templates[number], self._sizes[number]
             if phrase:
                 findings += [(at, at + size, label, True, 1.0) for (at, _), length in lengths.items() if length == size]
             else:
-                covering = (chain for chain in _chains(lengths) if chain.covered >= self._min_coverage * size)
-                rivals += [(-chain.covered, size, chain.start, chain.end, label) for chain in covering]
+                for chain in _chains(lengths):
+                    score = max(score, chain.covered / size)
+                    excerpt = chain.covered < self._min_coverage * size
+                    if not excerpt or chain.covered >= ENOUGH_WORDS:
+                        rivals.append((excerpt, -chain.covered, size, chain.start, chain.end, label))
+        if findings:
+            score = 1.0
         claimed: set[int] = set()
-        for missing, size, start, end, label in sorted(rivals):
+        for _, missing, size, start, end, label in sorted(rivals):
             if claimed.isdisjoint(range(start, end)):
                 claimed.update(range(start, end))
                 findings.append((start, end, label, False, -missing / size))
-        return sorted(findings)
+        return sorted(findings), score
 
 
 def _chains(matches: dict[tuple[int, int], int]) -> Iterator[_Chain]:

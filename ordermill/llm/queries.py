@@ -53,7 +53,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
         "array_max(base.first_word) AS last_word",
         "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
         "array_join(sort_array(array_distinct(findings.label)), ',') AS labels",
-        "coalesce(array_max(findings.coverage), 0D) AS score",
+        "score",
     )
 
 

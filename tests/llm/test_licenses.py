@@ -48,6 +48,17 @@ def test_edited_licences_are_chained_and_the_fullest_rival_wins(spark):
     assert coverage == (end - first - 3) / (end - first - 1)
 
 
+def test_a_long_excerpt_is_labelled_and_any_excerpt_is_scored(spark, tmp_path):
+    grant = FULL_TEXTS["mit"].partition(":")[0]
+    # The three added words match the third BSD clause, which must not outweigh the complete two-clause licence.
+    texts = [grant, " ".join(grant.split()[:20]), FULL_TEXTS["bsd-2-clause"] + "The copyright holder", "CC BY-NC"]
+    texts += [prose(random.Random(3), 100), None]
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.license_findings(spark, str(tmp_path))
+    expected = [("mit", 67 / 87), ("", 20 / 87), ("bsd-2-clause", 1), ("cc-by-nc", 1), ("", 0), ("", 0)]
+    assert tuples(found, "doc_id", "labels", "score") == [(n, *row) for n, row in enumerate(expected)]
+
+
 def test_every_place_of_a_phrase_counts_and_none_crosses_documents(spark):
     rows = [(1, "CC_BY-nc, cc by\nNC; cc by ncé; cc by"), (2, "nc"), (None, "cc by nc"), (3, None), (4, ""), (4, "")]
     found = licenses.scan(corpus(spark, rows).coalesce(1)).selectExpr("doc_id", "n_words", "findings.first_word")
