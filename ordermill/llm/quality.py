@@ -30,9 +30,9 @@ FEATURES = {
     "sqrt(n_symbols / word_chars)": 0.035,
     "sqrt(n_capitals / word_chars)": 0.05,
     "sqrt(n_non_letters / word_chars)": 0.09,
-    "n_dup_lines / (n_lines + 1)": 0.08,
-    "n_repeat_words / n_words": 0.1,
-    "n_stutters / n_words": 0.04,
+    "n_dup_lines / (n_lines + 1)": 0.06,
+    "n_repeat_words / n_words": 0.06,
+    "n_stutters / n_words": 0.02,
 }
 
 _STATISTICS = (

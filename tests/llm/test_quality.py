@@ -53,6 +53,16 @@ def test_a_document_is_judged_against_its_own_language_and_source(spark):
     assert tuples(quality.keep_good(docs)) == tuples(docs.where("doc_id IS NULL OR doc_id < 200"))
 
 
+def test_duplicate_lines_or_doubled_words_alone_reject_a_document(spark):
+    draw = random.Random(4)
+    words = prose(draw, 350).split()
+    lines = [" ".join(words[at : at + 5]) for at in range(0, 350, 5)]
+    doubled = " ".join(f"{word} {word}" if n % 4 == 0 else word for n, word in enumerate(words))
+    texts = [prose(draw, 300) for _ in range(80)] + ["\n".join(lines + lines[::-1]), doubled]
+    rejected = quality.judge(corpus(spark, enumerate(texts))).where("NOT kept")
+    assert tuples(rejected, "doc_id", "n_repeat_words", "base_failed") == [(80, 0, False), (81, 0, False)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
 def test_a_corpus_without_usable_documents_keeps_none(spark, rows):
     assert tuples(quality.judge(corpus(spark, rows)), "doc_id", "distance", "kept") == [(1, None, False)] * len(rows)
