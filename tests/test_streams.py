@@ -116,6 +116,16 @@ def test_the_watcher_loads_files_that_spark_hides_or_cannot_name(spark, warehous
     assert tuples(warehouse.silver.read(), "order_id") == [("_late.csv",), ("export 09:30.csv",)]
 
 
+def test_the_watcher_hands_only_large_files_to_sparks_reader(landing, warehouse, monkeypatch):
+    small = {f"incoming/{n}.csv": csv_text({"order_id": str(n)}) for n in range(40)}
+    upload(landing, small | {"incoming/large.csv": csv_text({"shipping_city": "x" * (5 << 20)})})
+    handed_over, read = [], landing.lines
+    monkeypatch.setattr(landing, "lines", lambda folder, names: handed_over.extend(names) or read(folder, names))
+    files.watch(Loader(landing, warehouse, TODAY))
+    assert handed_over == ["incoming/large.csv"]
+    assert tuples(warehouse.silver.read(), "order_id") == sorted(zip(["A", *map(str, range(40))]))
+
+
 def test_screening_across_midnight_flags_no_order_of_the_new_day(spark, warehouse, tmp_path, monkeypatch):
     query = lines.screen(deliver(raw_frame(spark, []), tmp_path / "feed"), warehouse, interval="100 milliseconds")
     try:
