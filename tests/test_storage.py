@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ordermill.ingest import raw_table
 from ordermill.sources import paths, scratch
 from ordermill.sources.table import Layout
-from tests.support import data_files, december, settings, silver_frame, table, tuples
+from tests.support import data_files, december, raw_frame, settings, silver_frame, table, tuples
 
 STOCK = Layout("stock", {"day": "date", "item": "string", "units": "bigint"}, "day")
 
@@ -53,6 +54,22 @@ def test_a_locator_also_finds_rows_that_were_stored_without_one(spark, warehouse
     assert tuples(located.read_located(lambda places: places.where("item = 'tea'")), "units") == [(1,), (3,)]
 
 
+def test_the_rows_that_replace_a_file_are_computed_once(spark, warehouse):
+    warehouse.raw.append(raw_frame(spark, [{"order_id": "old"}, {"source_file": "kept.csv"}]))
+    new = raw_frame(spark, [{"order_id": "new"}, {"source_file": "b.csv", "load_date": december(2)}])
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    raw_table.replace_files(warehouse.raw, new.mapInArrow(counted, new.schema), new.select("source_file"))
+    assert computed.value == 2
+    stored = tuples(warehouse.raw.read(), "source_file", "order_id")
+    assert stored == [("a.csv", "new"), ("b.csv", "A"), ("kept.csv", "A")]
+
+
 def test_a_loop_frees_each_pass_and_nothing_else(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "given"))
     given = spark.read.parquet(str(tmp_path / "given"))
