@@ -1,6 +1,7 @@
 """Tables and the scratch folder."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.ingest import raw_table
 from ordermill.sources import paths, scratch
 from ordermill.sources.table import Layout
-from tests.support import data_files, december, raw_frame, settings, silver_frame, table, tuples
+from tests.support import data_files, december, object_names, raw_frame, settings, silver_frame, table, tuples, upload
 
 STOCK = Layout("stock", {"day": "date", "item": "string", "units": "bigint"}, "day")
 
@@ -70,6 +71,16 @@ def test_the_rows_that_replace_a_file_are_computed_once(spark, warehouse):
     assert stored == [("a.csv", "new"), ("b.csv", "A"), ("kept.csv", "A")]
 
 
+def test_a_move_in_the_runs_own_folder_copies_nothing_and_can_be_repeated(landing):
+    upload(landing, {"incoming/a.csv": "a"})
+    folder, listed = Path(landing.root.removeprefix("file:")), landing.objects()
+    original = (folder / "incoming/a.csv").stat().st_ino
+    for _ in range(2):
+        landing.move(listed, F.lit("archive/a.csv"))
+        assert object_names(landing) == ["archive/a.csv"]
+        assert (folder / "archive/a.csv").stat().st_ino == original
+
+
 def test_a_loop_frees_each_pass_and_nothing_else(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "given"))
     given = spark.read.parquet(str(tmp_path / "given"))
