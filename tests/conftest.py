@@ -1,9 +1,12 @@
 """One local Spark session for all tests, and an empty warehouse and landing folder for each."""
 
+import io
+import threading
 from collections.abc import Iterator
+from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ordermill.session import build_session
 from ordermill.sources import scratch
@@ -35,3 +38,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def landing(spark) -> LandingZone:
     return LandingZone(spark, scratch.new_path(spark, "landing"))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The formatted plan of every frame that is written during the test."""
+    plans, turn, frame_class = [], threading.Lock(), type(spark.range(0))
+    write = frame_class.write.fget
+
+    def noting(rows: DataFrame) -> DataFrameWriter:
+        with turn, redirect_stdout(io.StringIO()) as printed:
+            rows.explain("formatted")
+        plans.append(printed.getvalue())
+        return write(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(noting))
+    return plans

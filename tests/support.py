@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -111,6 +112,12 @@ def data_files(path: str) -> dict[str, int]:
     return {str(file.relative_to(root)): file.stat().st_mtime_ns for file in root.rglob("*.parquet")}
 
 
+def shuffled_columns(plans: Iterable[str]) -> list[set[str]]:
+    """The columns that pass through each shuffle of some formatted plans."""
+    inputs = re.findall(r"\) Exchange\nInput.*", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Session settings for the length of a block."""

@@ -11,7 +11,7 @@ import pytest
 from ordermill.analytics import customers, segments
 from ordermill.operators import joins, large_sets, set_similarity
 from tests.brute_force import best_k_means_cost, distances, smallest_linked
-from tests.support import TODAY, silver_frame, table, tuples
+from tests.support import TODAY, shuffled_columns, silver_frame, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,21 @@ def test_look_alikes_are_never_false_and_never_missing(purchases, alike):
     assert len({row[:2] for row in found}) == len(found) == len(alike)
 
 
+def test_sets_are_shuffled_before_their_signatures_are_listed(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(set_similarity, "FEW_SETS", 0)
+    profiles = set_similarity.build_profiles(spark.range(2).selectExpr("'CA'", "id", "explode(sequence(id, id + 11))"))
+    assert tuples(set_similarity.nearest(profiles, 1), "member", "match", "shared") == [(0, 1, 11), (1, 0, 11)]
+    shuffled = set().union(*shuffled_columns(written_plans))
+    assert "items" in shuffled and "signature" not in shuffled
+
+
+def test_busy_leads_lose_no_match(purchases, alike, monkeypatch):
+    monkeypatch.setattr(set_similarity, "BUSY_LEAD", 200)
+    best = {buyer: min(matches, key=lambda other: (-matches[other][1], other)) for buyer, matches in alike.items()}
+    expected = [(*buyer, 1, other, *alike[buyer][other]) for buyer, other in best.items()]
+    assert tuples(customers.most_similar(purchases, 1)) == sorted(expected)
+
+
 def test_large_sets_that_are_only_just_alike_are_all_found_exactly_and_nearly_all_by_sketches(spark, monkeypatch):
     monkeypatch.setattr(large_sets, "ITEMS_PER_SLICE", 200)
     rng = random.Random(14)
