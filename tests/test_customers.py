@@ -81,6 +81,14 @@ def test_sets_are_shuffled_before_their_signatures_are_listed(spark, monkeypatch
     assert "items" in shuffled and "signature" not in shuffled
 
 
+def test_small_sets_are_shuffled_before_their_subsets_are_listed(spark, written_plans):
+    chain = spark.range(3).selectExpr("'CA'", "string(id)", "explode(sequence(id, id + 3))")
+    found = set_similarity.communities(set_similarity.build_profiles(chain))
+    assert tuples(found, "member", "community", "size") == [(member, "0", 3) for member in "012"]
+    shuffled = set().union(*shuffled_columns(written_plans))
+    assert "items" in shuffled and "bucket_1" not in shuffled
+
+
 def test_busy_leads_lose_no_match(purchases, alike, monkeypatch):
     monkeypatch.setattr(set_similarity, "BUSY_LEAD", 200)
     best = {buyer: min(matches, key=lambda other: (-matches[other][1], other)) for buyer, matches in alike.items()}
