@@ -11,7 +11,7 @@ import pytest
 from ordermill.analytics import customers, segments
 from ordermill.operators import joins, large_sets, set_similarity
 from tests.brute_force import best_k_means_cost, distances, smallest_linked
-from tests.support import TODAY, shuffled_columns, silver_frame, table, tuples
+from tests.support import TODAY, settings, shuffled_columns, silver_frame, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +89,15 @@ def test_small_sets_are_shuffled_before_their_subsets_are_listed(spark, written_
     assert "items" in shuffled and "bucket_1" not in shuffled
 
 
+def test_products_are_numbered_before_they_are_shuffled_to_their_profiles(spark, written_plans):
+    bought = spark.range(2).selectExpr("'CA'", "string(id)", "explode(sequence(id, id + 69))")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        profiles = set_similarity.build_profiles(bought)
+    shuffles = shuffled_columns(written_plans)
+    assert {"group", "profile", "item"} in shuffles and not any({"name", "size"} <= columns for columns in shuffles)
+    assert tuples(set_similarity.look_alikes(profiles), "member", "match", "shared") == [("0", "1", 69), ("1", "0", 69)]
+
+
 def test_busy_leads_lose_no_match(purchases, alike, monkeypatch):
     monkeypatch.setattr(set_similarity, "BUSY_LEAD", 200)
     best = {buyer: min(matches, key=lambda other: (-matches[other][1], other)) for buyer, matches in alike.items()}
