@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from ordermill import schemas
@@ -14,7 +15,18 @@ from ordermill.operators.joins import lookup
 from ordermill.plans import monitoring, quality, sales
 from ordermill.plans.snapshot import Snapshot
 from ordermill.sources import csv_records, scratch
-from tests.support import TODAY, csv_text, december, settings, silver_frame, snapshot_folder, upload
+from tests.support import (
+    TODAY,
+    csv_text,
+    data_files,
+    december,
+    settings,
+    shuffled_columns,
+    silver_frame,
+    snapshot_folder,
+    tuples,
+    upload,
+)
 
 
 def explained(rows: DataFrame, capsys) -> str:
@@ -92,3 +104,13 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, capsys):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
     assert "skew=true" in explained(joined, capsys)
+
+
+@pytest.mark.parametrize(("day", "is_shuffled"), [("id div 7500", False), ("id % 40", True)])
+def test_a_large_write_is_shuffled_only_if_its_load_dates_are_mixed(spark, warehouse, written_plans, day, is_shuffled):
+    filled = {"load_date": f"date_add(DATE'2026-01-01', int({day}))", "row_ordinal": "id"}
+    columns = (f"{filled.get(name, 'NULL')} AS {name}" for name in schemas.DEAD_LETTER)
+    warehouse.dead_letter.append(spark.range(0, 300_000, 1, 8).selectExpr(*columns))
+    assert bool(shuffled_columns(written_plans)) == is_shuffled
+    assert len(data_files(warehouse.dead_letter.path)) == 40
+    assert tuples(warehouse.dead_letter.read().groupBy("load_date").count(), "count") == [(7500,)] * 40
