@@ -2,13 +2,15 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock, call
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ordermill.ingest import raw_table
-from ordermill.sources import paths, scratch
+from ordermill.sources import object_store, paths, scratch
 from ordermill.sources.table import Layout
 from tests.support import data_files, december, object_names, raw_frame, settings, silver_frame, table, tuples, upload
 
@@ -81,6 +83,15 @@ def test_a_move_in_the_runs_own_folder_copies_nothing_and_can_be_repeated(landin
         assert (folder / "archive/a.csv").stat().st_ino == original
 
 
+def test_a_task_makes_each_folder_once_however_many_files_land_in_it(tmp_path, monkeypatch):
+    folder = Mock(wraps=fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()))
+    monkeypatch.setattr(object_store, "_open", lambda root: folder)
+    objects = [(f"{parent}/{n}.csv", b"a") for n in range(5) for parent in ("incoming", "incoming/eu")]
+    object_store.put(tmp_path.as_uri(), objects)
+    assert folder.create_dir.call_args_list == [call("incoming"), call("incoming/eu")]
+    assert len(list(tmp_path.rglob("*.csv"))) == 10
+
+
 def test_a_loop_frees_each_pass_and_nothing_else(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "given"))
     given = spark.read.parquet(str(tmp_path / "given"))
