@@ -14,12 +14,15 @@ from ordermill.monitoring import loads
 from ordermill.operators.joins import lookup
 from ordermill.plans import monitoring, quality, sales
 from ordermill.plans.snapshot import Snapshot
+from ordermill.quality import screening
+from ordermill.quality.rules import REPEATED_LINE, SEEN_PREVIOUSLY
 from ordermill.sources import csv_records, scratch
 from tests.support import (
     TODAY,
     csv_text,
     data_files,
     december,
+    raw_frame,
     settings,
     shuffled_columns,
     silver_frame,
@@ -114,3 +117,16 @@ def test_a_large_write_is_shuffled_only_if_its_load_dates_are_mixed(spark, wareh
     assert bool(shuffled_columns(written_plans)) == is_shuffled
     assert len(data_files(warehouse.dead_letter.path)) == 40
     assert tuples(warehouse.dead_letter.read().groupBy("load_date").count(), "count") == [(7500,)] * 40
+
+
+def test_lines_that_neither_repeat_nor_return_pass_by_the_joins_of_a_screening(spark, monkeypatch, written_plans):
+    nameless = {"order_id": None, "product_name": None}
+    raw = raw_frame(spark, [{}, {}, {"load_date": december(2)}, {"order_id": "B"}, nameless, nameless])
+    expected = tuples(screening.screen(raw, silver_frame(spark, []), [], TODAY))
+    monkeypatch.setattr("ordermill.operators.joins.FEW_KEYS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        screened = scratch.materialize(screening.screen(raw, silver_frame(spark, []), [], TODAY))
+    assert tuples(screened) == expected
+    verdicts = tuples(screened, "row_ordinal", "failure_reasons")
+    assert verdicts[:4] == [(1, []), (2, [REPEATED_LINE]), (3, [SEEN_PREVIOUSLY]), (4, [])]
+    assert sum("BroadcastHashJoin LeftAnti" in plan for plan in written_plans) == 2
