@@ -11,7 +11,7 @@ from ordermill.functions.dates import distinct_dates
 from ordermill.functions.text import trim
 from ordermill.jobs import refresh
 from ordermill.monitoring.dead_letters import with_source_fields
-from ordermill.operators.joins import lookup, matching, sieve, sift, without
+from ordermill.operators.joins import matching, sieve, sparse_lookup, without
 from ordermill.schemas import PERSONAL_COLUMNS
 from ordermill.session import concurrently
 from ordermill.sources import scratch
@@ -67,17 +67,19 @@ def _blanks(rows: DataFrame) -> dict[str, Column]:
 
 def _erase(warehouse: Warehouse, name: str, table: Table, listed: DataFrame) -> DataFrame:
     # A stop within the swap of a partition can lose it, so the cleaned rows are stored until all are swapped in.
-    cleaned = warehouse.table(replace(table.layout, name=f"meta/erasing/{name}", partition=None, locator=None))
+    # They are stored as they come, load date by load date, and so need no shuffle on their way back.
+    unsorted = replace(table.layout, partition=None, cluster=(), locator=None, in_runs=False)
+    cleaned = warehouse.table(replace(unsorted, name=f"meta/erasing/{name}"))
     if not cleaned.read().isEmpty():
         table.overwrite_partitions(without(cleaned.read(), table.read().select("load_date").distinct()))
     theirs = matching(sieve(_with_personal_fields(table.read()), listed), listed)
     erased = scratch.materialize(theirs.groupBy("load_date").agg(F.count("*").alias("rows_erased")))
     if load_dates := distinct_dates(erased):
-        suspects, others = sift(_with_personal_fields(table.read(load_dates)), listed)
-        marked = lookup(suspects, listed.withColumn("_listed", F.lit(True)), ["_customer"])
+        rows = _with_personal_fields(table.read(load_dates))
+        marked = sparse_lookup(rows, listed.withColumn("_listed", F.lit(True)), ["_customer"], "load_date")
         is_listed = F.col("_listed")
         blanked = {field: F.when(is_listed, blank).otherwise(F.col(field)) for field, blank in _blanks(marked).items()}
-        cleaned.overwrite(marked.withColumns(blanked).drop("_listed").unionByName(others))
+        cleaned.overwrite(marked.withColumns(blanked))
         table.overwrite_partitions(cleaned.read())
     cleaned.truncate()
     left = F.expr(" + ".join(f"count({field})" for field in ERASED)).alias("personal_values_left")

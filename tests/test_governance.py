@@ -102,6 +102,14 @@ def test_erasure_survives_a_stop_within_a_swap_and_leaves_all_else(spark, wareho
     assert data_files(f"{warehouse.raw.path}/load_date=2026-12-02") == untouched
 
 
+def test_the_cleaned_copy_of_an_erasure_takes_one_scan_and_no_sort(spark, warehouse, written_plans):
+    warehouse.silver.append(silver_frame(spark, [{}, {"customer_id": "C2"}]))
+    erasure.erase_customers(warehouse, erasure.id_table(spark, ["C1"]))
+    (cleaning,) = [plan for plan in written_plans if "_listed" in plan]
+    assert ") Sort" not in cleaning and ") Union" not in cleaning
+    assert tuples(warehouse.silver.read(), "customer_id") == [(None,), ("C2",)]
+
+
 def test_drift_shows_even_where_a_days_totals_agree(spark):
     steady = [{"order_date": december(1), "category": None}]
     then = silver_frame(spark, [*steady, {"category": None}, {}, {"order_date": december(2)}])
